@@ -56,8 +56,9 @@ PAIR_HIT_COLUMNS = ["hit_id", "visitor_id", "visit_id", "hit_date", "hit_type",
 # Labels of the paired hit that the consumption reports group by.
 HIT_LABELS = ["device_os", "tracking_arena", "alert_text_ascii", "has_emojis"]
 # What an alert without hits shows for those labels.
-HITLESS_LABELS = {"device_os": F.lit("Other"), "tracking_arena": F.lit("na"),
-                  "alert_text_ascii": F.lit(None).cast("string"), "has_emojis": F.lit(False)}
+def hitless_labels() -> dict:
+    return {"device_os": F.lit("Other"), "tracking_arena": F.lit("na"),
+            "alert_text_ascii": F.lit(None).cast("string"), "has_emojis": F.lit(False)}
 
 
 def _alert_keyed(alerts: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def consumption_report(
         .groupBy(*alert_keys)
         .agg(*alert_counters())
         .select(
-            *alert_keys, *[v.alias(k) for k, v in HITLESS_LABELS.items()],
+            *alert_keys, *[v.alias(k) for k, v in hitless_labels().items()],
             F.lit(None).cast("string").alias("send_timestamp"),
             "opens", "deliveries", "open_rate_pct",
             *[F.lit(0).cast("long").alias(c) for c in

@@ -15,6 +15,7 @@ from pushlens.functions import duckdb_sql as q
 from pushlens.operators.attribution import consumption_report
 from pushlens.operators.filters import (
     DateLike,
+    as_date,
     filter_date_range,
     filter_previous_day,
     previous_day,
@@ -73,17 +74,18 @@ def consumption_daily(hits: DataFrame, alerts: DataFrame, run_date: DateLike, su
     return report.select(*METRICS_COLUMNS)
 
 
-def consumption_days(hits: DataFrame, alerts: DataFrame, day_from: DateLike, day_to: DateLike,
-                     suite: str = MAIN_SUITE) -> DataFrame:
-    """The daily report for every day of a range in one job.
+def consumption_for_days(hits: DataFrame, alerts: DataFrame, days: list[DateLike], suite: str = MAIN_SUITE) -> DataFrame:
+    """The daily report for a set of days in one job.
 
     The daily report groups by ``send_date`` and pairs hits only with alerts
-    of their own day, so the rows for a range are exactly the union of the
-    single-day reports.
+    of their own day, so the rows for several days are exactly the union of
+    the single-day reports.  The day list reaches both scans as an ``IN``
+    filter.
     """
+    wanted = sorted({as_date(d) for d in days})
     report = consumption_report(
-        filter_date_range(alerts, "send_date", day_from, day_to),
-        push_app_hits(hits, suite, day_from, day_to),
+        alerts.where(F.col("send_date").isin(wanted)),
+        push_app_hits(hits, suite, wanted[0], wanted[-1]).where(F.col("hit_date").isin(wanted)),
         DAILY_ALERT_KEYS,
     )
     return report.select(*METRICS_COLUMNS)
@@ -117,7 +119,8 @@ def _hit_measures_sql() -> str:
     CAST(coalesce(sum({q.event_seconds('h.event_list', '725')}), 0) AS DOUBLE) / 60 AS video_ad_time_spent_mins"""
 
 
-def consumption_sql(alerts_where: str, hits_from: str, hits_to: str, daily: bool, suite: str = MAIN_SUITE) -> str:
+def consumption_sql(alerts_where: str, hits_from: str, hits_to: str, daily: bool, suite: str = MAIN_SUITE,
+                    hits_where: str = "TRUE") -> str:
     """The report as one left join and one GROUP BY over views ``hits`` and ``alerts``."""
     hms = q.send_time_hms("a.send_time")
     keys = [
@@ -138,7 +141,7 @@ def consumption_sql(alerts_where: str, hits_from: str, hits_to: str, daily: bool
     select = ",\n    ".join(f"{expr} AS {name}" for name, expr in keys)
     group = ", ".join(str(i + 1) for i in range(len(keys)))
     return f"""
-WITH h AS ({q.push_app_hits(suite, hits_from, hits_to)}),
+WITH h AS ({q.push_app_hits(suite, hits_from, hits_to)} AND {hits_where}),
 a AS (SELECT * FROM alerts WHERE {alerts_where})
 SELECT
     {select}{_hit_measures_sql()}
@@ -153,6 +156,7 @@ GROUP BY {group}
 CONSUMPTION_BACKFILL_SQL = consumption_sql(
     "send_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'", "2024-03-15", "2024-06-30", daily=False)
 CONSUMPTION_DAILY_SQL = consumption_sql("send_date = DATE '2024-05-15'", "2024-05-15", "2024-05-15", daily=True)
+APPROX_CONSUMPTION_BACKFILL_SQL = CONSUMPTION_BACKFILL_SQL
 
 
 def consumption_daily_sql(day: str) -> str:
@@ -163,3 +167,9 @@ def consumption_daily_sql(day: str) -> str:
 def consumption_days_sql(day_from: str, day_to: str) -> str:
     """Reference SQL for the daily report over a range of days."""
     return consumption_sql(f"send_date BETWEEN DATE '{day_from}' AND DATE '{day_to}'", day_from, day_to, daily=True)
+
+
+def consumption_day_set_sql(day_set: str, day_from: str, day_to: str) -> str:
+    """Reference SQL for the daily report over the days a subquery ``day_set`` lists (column ``d``)."""
+    return consumption_sql(f"send_date IN (SELECT d FROM {day_set})", day_from, day_to, daily=True,
+                           hits_where=f"hit_date IN (SELECT d FROM {day_set})")
