@@ -109,64 +109,80 @@ def alert_report_columns() -> dict:
             "send_weekday": weekday_name("send_date")}
 
 
-def consumption_report(
-    alerts: DataFrame,
-    hits: DataFrame,
-    alert_keys: list[str],
-    distinct_count=F.count_distinct,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Delivery counters and consumption per report group.
+def group_alerts(alerts: DataFrame, alert_keys: list[str]) -> DataFrame:
+    """Alerts collapsed to report groups, with counters, row counts and the attribution key.
 
-    ``alerts`` and ``hits`` are already limited to the wanted days and
-    traffic.  ``alert_keys`` are the alert-side report columns (among the raw
-    alert columns and ``category_arena``, ``send_time_hms``,
-    ``send_weekday``); they must include ``send_date``, ``message`` and
-    ``alert_platform``, which determine the join key.  The result has the
-    alert keys, the four hit labels, ``send_timestamp``, the three counters
-    and the seven measures.  ``distinct_count`` may be an approximate count
-    for dashboards.
+    ``send_time_hms`` always joins the grouping, because it decides the
+    ``send_timestamp`` of the group's matched rows.
     """
     group = list(dict.fromkeys([*alert_keys, "send_time_hms"]))
-    grouped_alerts = _alert_keyed(
+    return _alert_keyed(
         alerts.withColumns(alert_report_columns())
         .groupBy(*group)
         .agg(*alert_counters(), F.count(F.lit(1)).alias("alert_rows"))
     )
 
-    # Keep only hits whose key some alert carries, before any per-hit parsing.
+
+HIT_TOTAL_KEYS = ["_h_key", "hit_date", "_h_plat"]
+
+
+def attributable_hit_rows(hits: DataFrame, grouped_alerts: DataFrame,
+                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hits whose attribution key some alert carries, with their labels and event values.
+
+    The key test runs first, as a broadcast semi-join, so the text and event
+    parsing only touch hits that can be credited.
+    """
     keyed = _hit_keyed(hits, "hit_date", "visitor_id", "visit_id", "hit_type", "app_id", "tracking_code",
                        "alert_text", "event_list")
     alert_key_set = broadcast_if_small(grouped_alerts.select("_a_key", "send_date", "_a_plat").distinct(),
                                        max_broadcast_rows)
     keyed = keyed.join(alert_key_set, _match(keyed, alert_key_set), "left_semi")
-    hit_totals = (
-        keyed.withColumns({
-            "device_os": device_os("app_id"),
-            "tracking_arena": tracking_arena("tracking_code"),
-            "alert_text_ascii": ascii_text("alert_text"),
-            "has_emojis": has_non_ascii("alert_text"),
-            "is_video_play": has_event("event_list", VIDEO_PLAY),
-            "is_ad_play": has_event("event_list", AD_PLAY),
-            "video_seconds": event_seconds("event_list", VIDEO_SECONDS),
-            "ad_seconds": event_seconds("event_list", AD_SECONDS),
-        })
-        .groupBy("_h_key", "hit_date", "_h_plat", *HIT_LABELS)
-        .agg(
-            distinct_count(F.col("visitor_id")).alias("uniques"),
-            distinct_count(F.col("visit_id")).alias("visits"),
-            F.count_if(F.coalesce(F.col("hit_type") == 0, F.lit(False))).alias("page_views"),
-            F.count_if("is_video_play").alias("video_plays"),
-            F.count_if("is_ad_play").alias("video_ad_plays"),
-            F.sum("video_seconds").alias("video_seconds"),
-            F.sum("ad_seconds").alias("ad_seconds"),
-        )
+    return keyed.select(
+        *HIT_TOTAL_KEYS, "visitor_id", "visit_id",
+        device_os("app_id").alias("device_os"),
+        tracking_arena("tracking_code").alias("tracking_arena"),
+        ascii_text("alert_text").alias("alert_text_ascii"),
+        has_non_ascii("alert_text").alias("has_emojis"),
+        F.coalesce(F.col("hit_type") == 0, F.lit(False)).alias("is_page_view"),
+        has_event("event_list", VIDEO_PLAY).alias("is_video_play"),
+        has_event("event_list", AD_PLAY).alias("is_ad_play"),
+        event_seconds("event_list", VIDEO_SECONDS).alias("video_seconds"),
+        event_seconds("event_list", AD_SECONDS).alias("ad_seconds"),
     )
 
+
+def additive_hit_totals() -> list[Column]:
+    """The hit totals that add up across any split of the hits."""
+    return [
+        F.count_if("is_page_view").alias("page_views"),
+        F.count_if("is_video_play").alias("video_plays"),
+        F.count_if("is_ad_play").alias("video_ad_plays"),
+        F.sum("video_seconds").alias("video_seconds"),
+        F.sum("ad_seconds").alias("ad_seconds"),
+    ]
+
+
+def hit_totals(rows: DataFrame, hit_labels: list[str] = HIT_LABELS, distinct_count=F.count_distinct) -> DataFrame:
+    """Per attribution key and hit labels: distinct visitors and visits and the additive totals."""
+    return rows.groupBy(*HIT_TOTAL_KEYS, *hit_labels).agg(
+        distinct_count(F.col("visitor_id")).alias("uniques"),
+        distinct_count(F.col("visit_id")).alias("visits"),
+        *additive_hit_totals(),
+    )
+
+
+def combine_report(grouped_alerts: DataFrame, totals: DataFrame, alert_keys: list[str],
+                   hit_labels: list[str] = HIT_LABELS, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join alert groups to hit totals; additive measures scale with the group's alert rows.
+
+    Alert groups whose key has no hits come back once per report group with
+    the hitless labels and zero measures.
+    """
     small = broadcast_if_small(grouped_alerts, max_broadcast_rows)
     n = F.col("alert_rows")
-    matched = hit_totals.join(small, _match(hit_totals, small), "inner").select(
-        *alert_keys, *HIT_LABELS,
+    matched = totals.join(small, _match(totals, small), "inner").select(
+        *alert_keys, *hit_labels,
         send_timestamp("hit_date", "send_time_hms").alias("send_timestamp"),
         "opens", "deliveries", "open_rate_pct",
         F.col("uniques").cast("long").alias("uniques"),
@@ -177,14 +193,14 @@ def consumption_report(
         ((F.col("video_seconds") * n) / 60.0).alias("video_time_spent_mins"),
         ((F.col("ad_seconds") * n) / 60.0).alias("video_ad_time_spent_mins"),
     )
-
-    hit_keys = hit_totals.select("_h_key", "hit_date", "_h_plat").distinct()
+    hit_keys = totals.select(*HIT_TOTAL_KEYS).distinct()
+    labels = hitless_labels()
     hitless = (
         grouped_alerts.join(hit_keys, _match(hit_keys, grouped_alerts), "left_anti")
         .groupBy(*alert_keys)
         .agg(*alert_counters())
         .select(
-            *alert_keys, *[v.alias(k) for k, v in hitless_labels().items()],
+            *alert_keys, *[labels[k].alias(k) for k in hit_labels],
             F.lit(None).cast("string").alias("send_timestamp"),
             "opens", "deliveries", "open_rate_pct",
             *[F.lit(0).cast("long").alias(c) for c in
@@ -193,3 +209,29 @@ def consumption_report(
         )
     )
     return matched.unionByName(hitless)
+
+
+def consumption_report(
+    alerts: DataFrame,
+    hits: DataFrame,
+    alert_keys: list[str],
+    distinct_count=F.count_distinct,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hit_labels: list[str] = HIT_LABELS,
+) -> DataFrame:
+    """Delivery counters and consumption per report group.
+
+    ``alerts`` and ``hits`` are already limited to the wanted days and
+    traffic.  ``alert_keys`` are the alert-side report columns (among the raw
+    alert columns and ``category_arena``, ``send_time_hms``,
+    ``send_weekday``); they must include ``send_date``, ``message`` and
+    ``alert_platform``, which determine the join key.  The result has the
+    alert keys, the hit labels, ``send_timestamp``, the three counters and
+    the seven measures.  ``distinct_count`` may be an approximate count for
+    dashboards; ``hit_labels`` may be narrowed (to none, for one row per
+    alert group and send time).
+    """
+    grouped_alerts = group_alerts(alerts, alert_keys)
+    rows = attributable_hit_rows(hits, grouped_alerts, max_broadcast_rows)
+    totals = hit_totals(rows, hit_labels, distinct_count)
+    return combine_report(grouped_alerts, totals, alert_keys, hit_labels, max_broadcast_rows)
