@@ -156,7 +156,6 @@ GROUP BY {group}
 CONSUMPTION_BACKFILL_SQL = consumption_sql(
     "send_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'", "2024-03-15", "2024-06-30", daily=False)
 CONSUMPTION_DAILY_SQL = consumption_sql("send_date = DATE '2024-05-15'", "2024-05-15", "2024-05-15", daily=True)
-APPROX_CONSUMPTION_BACKFILL_SQL = CONSUMPTION_BACKFILL_SQL
 
 
 def consumption_daily_sql(day: str) -> str:
