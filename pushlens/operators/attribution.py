@@ -173,42 +173,43 @@ def hit_totals(rows: DataFrame, hit_labels: list[str] = HIT_LABELS, distinct_cou
 
 
 def combine_report(grouped_alerts: DataFrame, totals: DataFrame, alert_keys: list[str],
-                   hit_labels: list[str] = HIT_LABELS, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   hit_labels: list[str] = HIT_LABELS) -> DataFrame:
     """Join alert groups to hit totals; additive measures scale with the group's alert rows.
 
-    Alert groups whose key has no hits come back once per report group with
-    the hitless labels and zero measures.
+    One left join from the alert groups keeps the groups whose key has no
+    hits; they take the hitless labels and zero measures.  The joined rows are
+    then grouped by the report key: a matched report group holds exactly one
+    joined row (its alert group and hit labels decide every key column), so
+    the maxima and sums return that row, while hitless groups that differ only
+    in send time merge, with their counters' maxima.  Hits are scanned once,
+    and the join and regrouping work on aggregates, not on hits.
     """
-    small = broadcast_if_small(grouped_alerts, max_broadcast_rows)
+    joined = grouped_alerts.join(totals, _match(totals, grouped_alerts), "left")
+    hit = F.col("_h_key").isNotNull()
     n = F.col("alert_rows")
-    matched = totals.join(small, _match(totals, small), "inner").select(
-        *alert_keys, *hit_labels,
-        send_timestamp("hit_date", "send_time_hms").alias("send_timestamp"),
+    labels = hitless_labels()
+
+    def scaled(c: str):
+        return F.coalesce(F.col(c) * n, F.lit(0)).alias(c)
+
+    rows = joined.select(
+        *alert_keys,
+        *[F.when(hit, F.col(k)).otherwise(labels[k]).alias(k) for k in hit_labels],
+        F.when(hit, send_timestamp("hit_date", "send_time_hms")).alias("send_timestamp"),
         "opens", "deliveries", "open_rate_pct",
-        F.col("uniques").cast("long").alias("uniques"),
-        F.col("visits").cast("long").alias("visits"),
-        (F.col("page_views") * n).alias("page_views"),
-        (F.col("video_plays") * n).alias("video_plays"),
-        (F.col("video_ad_plays") * n).alias("video_ad_plays"),
-        ((F.col("video_seconds") * n) / 60.0).alias("video_time_spent_mins"),
-        ((F.col("ad_seconds") * n) / 60.0).alias("video_ad_time_spent_mins"),
+        F.coalesce(F.col("uniques").cast("long"), F.lit(0).cast("long")).alias("uniques"),
+        F.coalesce(F.col("visits").cast("long"), F.lit(0).cast("long")).alias("visits"),
+        scaled("page_views"), scaled("video_plays"), scaled("video_ad_plays"),
+        scaled("video_seconds"), scaled("ad_seconds"),
     )
-    hit_keys = totals.select(*HIT_TOTAL_KEYS).distinct()
-    labels = hitless_labels()
-    hitless = (
-        grouped_alerts.join(hit_keys, _match(hit_keys, grouped_alerts), "left_anti")
-        .groupBy(*alert_keys)
-        .agg(*alert_counters())
-        .select(
-            *alert_keys, *[labels[k].alias(k) for k in hit_labels],
-            F.lit(None).cast("string").alias("send_timestamp"),
-            "opens", "deliveries", "open_rate_pct",
-            *[F.lit(0).cast("long").alias(c) for c in
-              ["uniques", "visits", "page_views", "video_plays", "video_ad_plays"]],
-            F.lit(0.0).alias("video_time_spent_mins"), F.lit(0.0).alias("video_ad_time_spent_mins"),
-        )
+    return rows.groupBy(*alert_keys, *hit_labels, "send_timestamp").agg(
+        *alert_counters(),
+        F.max("uniques").alias("uniques"), F.max("visits").alias("visits"),
+        F.sum("page_views").alias("page_views"), F.sum("video_plays").alias("video_plays"),
+        F.sum("video_ad_plays").alias("video_ad_plays"),
+        (F.sum("video_seconds") / 60.0).alias("video_time_spent_mins"),
+        (F.sum("ad_seconds") / 60.0).alias("video_ad_time_spent_mins"),
     )
-    return matched.unionByName(hitless)
 
 
 def consumption_report(
@@ -234,4 +235,4 @@ def consumption_report(
     grouped_alerts = group_alerts(alerts, alert_keys)
     rows = attributable_hit_rows(hits, grouped_alerts, max_broadcast_rows)
     totals = hit_totals(rows, hit_labels, distinct_count)
-    return combine_report(grouped_alerts, totals, alert_keys, hit_labels, max_broadcast_rows)
+    return combine_report(grouped_alerts, totals, alert_keys, hit_labels)
