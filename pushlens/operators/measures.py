@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pushlens.functions import qualifies_web_visit
+from pushlens.functions import event_seconds, has_event, qualifies_web_visit
 
 
 def alert_counters() -> list[Column]:
@@ -56,3 +56,13 @@ def consumption_measures() -> list[Column]:
         count_flag("is_video_play", "video_plays"), count_flag("is_ad_play", "video_ad_plays"),
         minutes("video_seconds", "video_time_spent_mins"), minutes("ad_seconds", "video_ad_time_spent_mins"),
     ]
+
+
+def event_plays(code: str, name: str, events: str = "event_list") -> Column:
+    """Hits whose event ids contain ``code`` as a substring, each hit counted once."""
+    return F.count_if(has_event(events, code)).alias(name)
+
+
+def event_minutes(code: str, name: str, events: str = "event_list") -> Column:
+    """Whole seconds of event ``code`` summed, then divided once by 60."""
+    return (F.coalesce(F.sum(event_seconds(events, code)), F.lit(0)) / 60.0).alias(name)

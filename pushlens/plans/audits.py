@@ -20,6 +20,7 @@ from pushlens.operators.filters import (
     segment_app,
 )
 from pushlens.operators.joins import broadcast_if_small
+from pushlens.operators.reports import distinct_rows, join_on_text
 from pushlens.plans.consumption import MAIN_SUITE
 from pushlens.sources import load_tables
 
@@ -33,13 +34,10 @@ def _keyword_hits(hits: DataFrame, suite: str, word: str, run_date: DateLike) ->
 def match_audit(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE, word: str = "final",
                 run_date: DateLike = "2024-05-16") -> DataFrame:
     """Distinct (day, app, tracking code, hit text, message) matching on the strict ASCII key."""
-    h = _keyword_hits(hits, suite, word, run_date).select(
-        "hit_date", "app_id", "tracking_code", "alert_text", ascii_key("alert_text").alias("_key"))
-    a = search_keyword(filter_previous_day(alerts, "send_date", run_date), "message", word).select(
-        "message", ascii_key("message").alias("_key"))
-    a = broadcast_if_small(a.distinct())
-    return h.join(a, "_key", "inner").select("hit_date", "app_id", "tracking_code", "alert_text",
-                                             "message").distinct()
+    h = _keyword_hits(hits, suite, word, run_date).select("hit_date", "app_id", "tracking_code", "alert_text")
+    a = search_keyword(filter_previous_day(alerts, "send_date", run_date), "message", word).select("message")
+    return distinct_rows(join_on_text(h, a.distinct()),
+                         ["hit_date", "app_id", "tracking_code", "alert_text", "message"])
 
 
 def encoding_audit(hits: DataFrame, suite: str = MAIN_SUITE, word: str = "final",
@@ -150,21 +148,36 @@ def top_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) --------------------------------------------------------------------
 
-_KEYWORD_HITS = ("SELECT * FROM hits WHERE suite = 'scorelineglobal' AND hit_date = DATE '2024-05-15' "
-                 "AND app_id LIKE '%app%' AND contains(lower(alert_text), 'final')")
-MATCH_AUDIT_SQL = f"""
+def _keyword_hits_sql(day: str, word: str) -> str:
+    return ("SELECT * FROM hits WHERE suite = 'scorelineglobal' "
+            f"AND hit_date = DATE '{day}' AND app_id LIKE '%app%' AND contains(lower(alert_text), '{word}')")
+
+
+def match_audit_sql(day: str = "2024-05-15", word: str = "final") -> str:
+    return f"""
 SELECT DISTINCT h.hit_date, h.app_id, h.tracking_code, h.alert_text, a.message
-FROM ({_KEYWORD_HITS}) h
-JOIN (SELECT * FROM alerts WHERE send_date = DATE '2024-05-15' AND contains(lower(message), 'final')) a
+FROM ({_keyword_hits_sql(day, word)}) h
+JOIN (SELECT * FROM alerts WHERE send_date = DATE '{day}' AND contains(lower(message), '{word}')) a
   ON {q.ascii_key('a.message')} = {q.ascii_key('h.alert_text')}"""
-ENCODING_AUDIT_SQL = f"""
+
+
+def encoding_audit_sql(day: str = "2024-05-15", word: str = "final") -> str:
+    return f"""
 SELECT hit_date, app_id, tracking_code, alert_text, encode(alert_text) AS text_bytes,
        {q.utf8_hex('alert_text')} AS text_hex, {q.ascii_text('alert_text')} AS sans_ascii
-FROM (SELECT DISTINCT hit_date, app_id, tracking_code, alert_text FROM ({_KEYWORD_HITS}))"""
-HIT_DRILLDOWN_SQL = f"""
+FROM (SELECT DISTINCT hit_date, app_id, tracking_code, alert_text FROM ({_keyword_hits_sql(day, word)}))"""
+
+
+def hit_drilldown_sql(day: str = "2024-05-15", word: str = "final") -> str:
+    return f"""
 SELECT DISTINCT hit_id, hit_date, hit_ts, visitor_id, visit_id, app_id, tracking_code, alert_text,
        {q.utf8_hex('alert_text')} AS text_hex, {q.ascii_text('alert_text')} AS sans_ascii
-FROM ({_KEYWORD_HITS})"""
+FROM ({_keyword_hits_sql(day, word)})"""
+
+
+MATCH_AUDIT_SQL = match_audit_sql()
+ENCODING_AUDIT_SQL = encoding_audit_sql()
+HIT_DRILLDOWN_SQL = hit_drilldown_sql()
 ALERT_ENCODING_AUDIT_SQL = f"""
 SELECT message, {q.utf8_hex('message')} AS message_hex, {q.ascii_text('message')} AS message_ascii,
        count(*) AS rows

@@ -19,6 +19,7 @@ from pushlens.operators.filters import (
     search_ordered_terms,
     segment_app,
 )
+from pushlens.operators.reports import filter_report, group_metrics, sort_report
 from pushlens.operators.measures import consumption_measures, count_flag, minutes, page_views, platform_visits
 from pushlens.plans.consumption import MAIN_SUITE
 from pushlens.sources import load_tables
@@ -43,8 +44,8 @@ def engagement_report(hits: DataFrame, suite: str = MAIN_SUITE, terms: tuple[str
     keys = ENGAGEMENT_COLUMNS[:7]
     measures = consumption_measures()
     measures[1] = platform_visits("platform")
-    report = tagged.groupBy(*keys).agg(*measures).where(F.col("project") == "total")
-    return report.orderBy(F.col("page_views").desc(), *[F.col(k).asc_nulls_first() for k in keys[:5]])
+    report = filter_report(group_metrics(tagged, keys, measures), F.col("project") == "total")
+    return sort_report(report, [F.col("page_views").desc(), *[F.col(k).asc_nulls_first() for k in keys[:5]]])
 
 
 def engagement_report_web(hits: DataFrame, suite: str = MAIN_SUITE, run_date: DateLike = "2024-05-16") -> DataFrame:
@@ -178,14 +179,18 @@ _WEB_VISITS = ("count(DISTINCT CASE WHEN platform IN ('desktop', 'mweb', 'amp')
                "CASE WHEN hit_type IN (0, 10, 11, 12) OR page_name IS NOT NULL THEN visit_id END "
                "ELSE visit_id END)")
 
-ENGAGEMENT_REPORT_SQL = f"""
+def engagement_report_sql(day: str = "2024-05-15", pattern: str = "%Top%th%") -> str:
+    return f"""
 SELECT hit_date AS ds, 'scorelineglobal' AS brand, 'app' AS platform, {q.device_os('app_id')} AS device_os,
        tracking_code, {q.ascii_text('alert_text')} AS alert_text_ascii, 'total' AS project,
        {_measures_sql()}
 FROM hits
-WHERE suite = 'scorelineglobal' AND hit_date = DATE '2024-05-15' AND alert_text LIKE '%Top%th%'
+WHERE suite = 'scorelineglobal' AND hit_date = DATE '{day}' AND alert_text LIKE '{pattern}'
   AND app_id LIKE '%app%' AND app_id NOT LIKE '%fantasy_app%'
 GROUP BY 1, 2, 3, 4, 5, 6, 7"""
+
+
+ENGAGEMENT_REPORT_SQL = engagement_report_sql()
 ENGAGEMENT_REPORT_WEB_SQL = f"""
 WITH h AS (SELECT *, {_WEB} AS platform FROM hits WHERE suite = 'scorelineglobal' AND hit_date = DATE '2024-05-15')
 SELECT hit_date AS ds, platform, {q.device_os('app_id')} AS device_os,

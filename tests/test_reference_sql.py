@@ -89,3 +89,32 @@ def test_matches_reference_sql(spark, sf01, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+# The default days of the keyword reports hold no matching hits in the smaller tables, so these
+# cases move the run date to days that do.
+KEYWORD_CASES = {
+    "match_audit": (lambda sp, d: audits.match_audit(*_hits_alerts(sp, d), run_date="2024-06-30"),
+                    audits.match_audit_sql("2024-06-29")),
+    "encoding_audit": (lambda sp, d: audits.encoding_audit(_hits_alerts(sp, d)[0], run_date="2024-06-30"),
+                       audits.encoding_audit_sql("2024-06-29")),
+    "hit_drilldown": (lambda sp, d: audits.hit_drilldown(_hits_alerts(sp, d)[0], run_date="2024-06-30"),
+                      audits.hit_drilldown_sql("2024-06-29")),
+    "engagement_report": (lambda sp, d: engagement.engagement_report(_hits_alerts(sp, d)[0], run_date="2024-06-15"),
+                          engagement.engagement_report_sql("2024-06-14")),
+}
+
+
+def _hits_alerts(spark, tables_dir):
+    from pushlens.sources import load_tables
+
+    return load_tables(spark, tables_dir, "hits", "alerts")
+
+
+@pytest.mark.parametrize("name", sorted(KEYWORD_CASES))
+def test_keyword_reports_on_days_with_matches(spark, sf01, odd, name):
+    run, sql = KEYWORD_CASES[name]
+    for tables in (sf01, odd):
+        df = run(spark, tables)
+        assert df.count() > 0
+        assert_matches_sql(df, tables, sql)
