@@ -17,8 +17,8 @@ Two plans are offered:
   that key.  Hits are therefore aggregated first, per join key and hit labels,
   alerts per report key, and the two aggregates are joined: additive measures
   are the hit totals times the group's alert rows, distinct counts and maxima
-  carry over unchanged.  This is the left-join-then-group-by of the original
-  job, with the fan-out computed by a multiplication instead of materialised,
+  carry over unchanged.  The result equals a left join of alerts to hits
+  followed by GROUP BY, with the fan-out computed by a multiplication instead of materialised,
   and with hot alert texts spread by partial aggregation instead of landing
   in one join task.
 """

@@ -106,7 +106,7 @@ def consumption_daily_job(spark: SparkSession, tables_dir: str, run_date: DateLi
     return consumption_daily(hits, alerts, run_date)
 
 
-# --- Reference SQL (DuckDB): the original left join followed by GROUP BY -----------------------
+# --- Reference SQL (DuckDB): a left join followed by GROUP BY -----------------------
 
 def _hit_measures_sql() -> str:
     return f""",

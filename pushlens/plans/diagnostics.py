@@ -202,6 +202,31 @@ def next_day_spillover(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUI
         F.count_distinct(F.when(spill, F.col("visitor_id"))).alias("spillover_visitors"))
 
 
+def daily_open_funnel(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE,
+                      day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30") -> DataFrame:
+    """Per send day and platform: merged sends, deliveries, opens, and the attributed visitors, visits and page views.
+
+    Visitors and visits are distinct over every hit that some alert of that
+    day and platform is credited with, so a hit shared by several sends
+    counts once; nothing is multiplied by resends.
+    """
+    h, a = _range(hits, alerts, suite, day_from, day_to)
+    sends = alert_keyed(alert_counters_latest(a), "opens", "deliveries")
+    delivered = sends.groupBy("day", "plat").agg(
+        F.count(F.lit(1)).alias("sends"), F.coalesce(F.sum("deliveries"), F.lit(0)).alias("deliveries"),
+        F.coalesce(F.sum("opens"), F.lit(0)).alias("opens"))
+    credited = hit_keyed(h, "visitor_id", "visit_id", "hit_type").join(alert_key_set(a), KEY, "left_semi")
+    engaged = credited.groupBy("day", "plat").agg(
+        F.count_distinct("visitor_id").alias("visitors"), F.count_distinct("visit_id").alias("visits"),
+        F.count_if(F.coalesce(F.col("hit_type") == 0, F.lit(False))).alias("page_views"))
+    out = delivered.join(engaged, ["day", "plat"], "left")
+    return out.select(
+        F.col("day").alias("send_date"), F.col("plat").alias("platform_key"), "sends", "deliveries", "opens",
+        F.when(F.col("deliveries") != 0, 100.0 * F.col("opens") / F.col("deliveries")).alias("open_rate_pct"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ["visitors", "visits", "page_views"]],
+        F.when(F.col("opens") != 0, F.coalesce("visits", F.lit(0)) / F.col("opens")).alias("visits_per_open"))
+
+
 def _job(fn):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         hits, alerts = load_tables(spark, tables_dir, "hits", "alerts")
@@ -220,6 +245,7 @@ double_credited_hits_job = _job(double_credited_hits)
 minutes_after_send_job = _job(minutes_after_send)
 send_hour_profile_job = _job(send_hour_profile)
 next_day_spillover_job = _job(next_day_spillover)
+daily_open_funnel_job = _job(daily_open_funnel)
 
 
 # --- Reference SQL (DuckDB): built from the pairs, as the definitions read -------------------
@@ -322,3 +348,20 @@ SELECT hit_date, count(DISTINCT hit_id) FILTER (WHERE credited) AS credited_hits
        count(DISTINCT hit_id) FILTER (WHERE NOT credited AND prev) AS spillover_hits,
        count(DISTINCT visitor_id) FILTER (WHERE NOT credited AND prev) AS spillover_visitors
 FROM f GROUP BY 1"""
+DAILY_OPEN_FUNNEL_SQL = f"""
+WITH h AS ({q.push_app_hits(MAIN_SUITE, '2024-03-15', '2024-06-30')}),
+a AS (SELECT * FROM alerts WHERE send_date BETWEEN DATE '2024-03-15' AND DATE '2024-06-30'),
+s AS (SELECT send_date, lower(alert_platform) AS platform_key, max(opens) AS opens, max(deliveries) AS deliveries
+      FROM a GROUP BY send_date, send_time, message, alert_platform, category, audience, send_week),
+d AS (SELECT send_date, platform_key, count(*) AS sends, {q.long_sum('deliveries')} AS deliveries,
+        {q.long_sum('opens')} AS opens FROM s GROUP BY 1, 2),
+c AS (SELECT h.* FROM h WHERE EXISTS (SELECT 1 FROM a WHERE a.send_date = h.hit_date
+        AND {q.letters_key('a.message')} = {q.letters_key('h.alert_text')}
+        AND lower(a.alert_platform) = {q.platform_key('h.app_id')})),
+e AS (SELECT hit_date, {q.platform_key('app_id')} AS platform_key, count(DISTINCT visitor_id) AS visitors,
+        count(DISTINCT visit_id) AS visits, {q.count_where('hit_type = 0')} AS page_views FROM c GROUP BY 1, 2)
+SELECT d.send_date, d.platform_key, sends, deliveries, opens,
+       CASE WHEN deliveries <> 0 THEN 100.0 * CAST(opens AS DOUBLE) / deliveries END AS open_rate_pct,
+       coalesce(visitors, 0) AS visitors, coalesce(visits, 0) AS visits, coalesce(page_views, 0) AS page_views,
+       CASE WHEN opens <> 0 THEN CAST(coalesce(visits, 0) AS DOUBLE) / opens END AS visits_per_open
+FROM d LEFT JOIN e ON d.send_date = e.hit_date AND d.platform_key = e.platform_key"""

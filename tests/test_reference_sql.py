@@ -1,7 +1,7 @@
 """Every library job against its reference SQL in DuckDB, on the regular and the odd tables.
 
-The reference SQL states each result in the plain row-at-a-time form (the
-original left join then GROUP BY); the Spark plans reach it by other routes
+The reference SQL states each result in the plain row-at-a-time form (a
+left join then GROUP BY); the Spark plans reach it by other routes
 (aggregating before joining, anti-joins for hitless alerts, range-partitioned
 numbering), so agreement checks the rewrites.
 """
@@ -71,6 +71,7 @@ CASES = {
     "minutes_after_send": (diagnostics.minutes_after_send_job, diagnostics.MINUTES_AFTER_SEND_SQL),
     "send_hour_profile": (diagnostics.send_hour_profile_job, diagnostics.SEND_HOUR_PROFILE_SQL),
     "next_day_spillover": (diagnostics.next_day_spillover_job, diagnostics.NEXT_DAY_SPILLOVER_SQL),
+    "daily_open_funnel": (diagnostics.daily_open_funnel_job, diagnostics.DAILY_OPEN_FUNNEL_SQL),
     "weekly_consumption": (metrics_reports.weekly_consumption_job, metrics_reports.WEEKLY_CONSUMPTION_SQL),
     "weekday_profile": (metrics_reports.weekday_profile_job, metrics_reports.WEEKDAY_PROFILE_SQL),
     "resum_metrics": (metrics_reports.resum_metrics_job, metrics_reports.RESUM_METRICS_SQL),
