@@ -158,8 +158,9 @@ def minutes_after_send(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUI
         .groupBy(*KEY, "hms").agg(F.count(F.lit(1)).alias("_rows")))
     paired = hit_keyed(h.where(F.col("hit_ts").isNotNull()), "hit_id", "visitor_id", "hit_ts").join(sends, KEY)
     sent_at = F.to_timestamp_ntz(F.concat(F.col("day").cast("string"), F.lit(" "), F.col("hms")))
-    seconds = F.unix_micros(paired["hit_ts"].cast("timestamp")) - F.unix_micros(sent_at.cast("timestamp"))
-    delay = F.floor(seconds / F.lit(60_000_000))
+    # Both times carry no zone, so the difference is exact whatever the session's time zone.
+    micros = F.timestamp_diff("MICROSECOND", sent_at, paired["hit_ts"])
+    delay = F.floor(micros / F.lit(60_000_000))
     bucket = F.when(delay < -60, -61).when(delay > 239, 240).otherwise(delay).cast("int")
     return paired.withColumn("bucket", bucket).groupBy(F.col("plat").alias("platform_key"), "bucket").agg(
         F.sum("_rows").cast("long").alias("pairs"), F.count_distinct("hit_id").alias("hits"),

@@ -25,18 +25,21 @@ def duplicate_hits_audit(hits: DataFrame) -> DataFrame:
 def daily_hit_volume(hits: DataFrame) -> DataFrame:
     """Per day and property: rows, distinct hits, visitors and the busiest visitor's share.
 
-    Rows are first counted per visitor, so the hot fallback cookie is one
-    pre-aggregated row per task before any shuffle.
+    One scan feeds three chained aggregates: copies per hit, then rows and
+    distinct hits per visitor, then the day.  Rows sharing a hit id are copies,
+    so a hit id belongs to one visitor and distinct hits add up across
+    visitors.  Each level aggregates map-side first, so the hot fallback
+    cookie reaches the shuffle as one partial row per task.
     """
-    per_visitor = hits.groupBy("hit_date", "suite", "visitor_id").agg(F.count(F.lit(1)).alias("_rows"))
-    volume = per_visitor.groupBy("hit_date", "suite").agg(
+    per_hit = hits.groupBy("hit_date", "suite", "visitor_id", "hit_id").agg(F.count(F.lit(1)).alias("_copies"))
+    per_visitor = per_hit.groupBy("hit_date", "suite", "visitor_id").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_hits"))
+    return per_visitor.groupBy("hit_date", "suite").agg(
         F.sum("_rows").cast("long").alias("rows"),
+        F.sum("_hits").cast("long").alias("distinct_hits"),
         F.count("visitor_id").alias("visitors"),
-        F.max("_rows").alias("top_visitor_rows"))
-    distinct_hits = hits.groupBy("hit_date", "suite").agg(F.count_distinct("hit_id").alias("distinct_hits"))
-    return volume.join(distinct_hits, ["hit_date", "suite"]).select(
-        "hit_date", "suite", "rows", "distinct_hits", "visitors", "top_visitor_rows",
-        (F.col("top_visitor_rows") / F.col("rows")).alias("top_visitor_share"))
+        F.max(F.when(F.col("visitor_id").isNotNull(), F.col("_rows"))).alias("top_visitor_rows"),
+    ).withColumn("top_visitor_share", F.col("top_visitor_rows") / F.col("rows"))
 
 
 def _bad_seconds(events: str, code: str):
@@ -79,15 +82,25 @@ def event_value_quality(hits: DataFrame) -> DataFrame:
 
 
 def visit_summary(hits: DataFrame, suite: str = MAIN_SUITE) -> DataFrame:
-    """Each visit of one property: visitor, first day, time span, depth, page views, push origin."""
-    return hits.where(F.col("suite") == suite).groupBy("visit_id").agg(
+    """Each visit of one property: visitor, first day, time span, depth, page views, push origin.
+
+    Repeated deliveries collapse per (visit, hit) first; the visit totals are
+    then plain counts, so no expansion for distinct counts is needed and a
+    huge visit is spread by hit id before its final aggregate.
+    """
+    per_hit = hits.where(F.col("suite") == suite).groupBy("visit_id", "hit_id").agg(
+        F.min("visitor_id").alias("visitor_id"), F.min("hit_date").alias("hit_date"),
+        F.min("hit_ts").alias("t0"), F.max("hit_ts").alias("t1"),
+        F.max(F.col("hit_type") == 0).alias("is_page_view"),
+        F.max(F.col("tracking_code").startswith("push|")).alias("push"))
+    return per_hit.groupBy("visit_id").agg(
         F.min("visitor_id").alias("visitor_id"),
         F.min("hit_date").alias("first_date"),
-        F.min("hit_ts").alias("first_hit_ts"),
-        F.max("hit_ts").alias("last_hit_ts"),
-        F.count_distinct("hit_id").alias("hit_count"),
-        F.count_distinct(F.when(F.col("hit_type") == 0, F.col("hit_id"))).alias("page_views"),
-        F.coalesce(F.max(F.col("tracking_code").startswith("push|")), F.lit(False)).alias("from_push"),
+        F.min("t0").alias("first_hit_ts"),
+        F.max("t1").alias("last_hit_ts"),
+        F.count("hit_id").alias("hit_count"),
+        F.count_if(F.coalesce(F.col("is_page_view"), F.lit(False))).alias("page_views"),
+        F.coalesce(F.max("push"), F.lit(False)).alias("from_push"),
     )
 
 
