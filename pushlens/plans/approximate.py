@@ -17,7 +17,7 @@ from pushlens.sources import load_tables
 
 # Relative standard deviation of the HyperLogLog++ estimates.  Daily groups are few
 # (days x properties x OS), so a fine sketch costs little memory per group.
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.008
 # Accuracy of percentile_approx: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
