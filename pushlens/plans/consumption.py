@@ -25,6 +25,9 @@ from pushlens.sources import METRICS_COLUMNS, load_tables
 
 # The main analytics property.
 MAIN_SUITE = "scorelineglobal"
+# Relative standard deviation of the approximate backfill's visitor and visit counts: HyperLogLog++
+# precision 13, about 4 standard deviations inside a 5% error, at 5 KiB per group and counter.
+BACKFILL_DISTINCT_RSD = 0.014
 
 BACKFILL_COLUMNS = [
     "ds", "device_os", "tracking_arena", "alert_text_ascii", "has_emojis", "category", "category_arena",
@@ -58,7 +61,8 @@ def consumption_backfill(
         filter_date_range(alerts, "send_date", alerts_from, last),
         push_app_hits(hits, suite, hits_from, last),
         BACKFILL_ALERT_KEYS,
-        distinct_count=(lambda c: F.approx_count_distinct(c, 0.01)) if approximate else F.count_distinct,
+        distinct_count=(lambda c: F.approx_count_distinct(c, BACKFILL_DISTINCT_RSD)) if approximate
+        else F.count_distinct,
     )
     return report.withColumnRenamed("send_date", "ds").select(*BACKFILL_COLUMNS)
 
