@@ -31,3 +31,34 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def latest_before(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    left_time: str,
+    right_time: str,
+    window: Column,
+    left_id: str,
+    right_fields: list[str],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """As-of join: for each left row, the right row with equal ``on`` keys and the latest time in the window.
+
+    A right row qualifies when ``right_time <= left_time < right_time + window``.  The right side is
+    the small one and is broadcast after a size check; the latest candidate per ``left_id`` is a
+    ``max`` over a struct led by the time, a mergeable aggregate, so no left key is sorted whole.
+    Ties on time go to the largest remaining fields.  Left rows without a candidate are dropped.
+    """
+    small = broadcast_if_small(right.select(*on, right_time, *right_fields), max_broadcast_rows)
+    cond = None
+    for c in on:
+        term = left[c] == small[c]
+        cond = term if cond is None else cond & term
+    cond = cond & (small[right_time] <= left[left_time]) & (left[left_time] < small[right_time] + window)
+    candidates = left.select(left_id, *on, left_time).join(small, cond, "inner").select(
+        left[left_id].alias(left_id), F.struct(small[right_time].alias(right_time),
+                                               *[small[f].alias(f) for f in right_fields]).alias("_m"))
+    best = candidates.groupBy(left_id).agg(F.max("_m").alias("_m"))
+    return best.select(left_id, *[F.col(f"_m.{f}").alias(f) for f in [right_time, *right_fields]])

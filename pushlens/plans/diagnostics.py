@@ -14,9 +14,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushlens.functions import ascii_key, duckdb_sql as q, letters_key, platform_key, send_hour, send_time_hms
+from pushlens.functions import (
+    VIDEO_SECONDS,
+    ascii_key,
+    duckdb_sql as q,
+    event_seconds,
+    letters_key,
+    platform_key,
+    send_hour,
+    send_time_hms,
+)
 from pushlens.operators.filters import DateLike, as_date, filter_date_range, push_app_hits
-from pushlens.operators.joins import broadcast_if_small
+from pushlens.operators.joins import broadcast_if_small, latest_before
 from pushlens.plans.alert_reports import alert_counters_latest
 from pushlens.plans.consumption import MAIN_SUITE
 from pushlens.sources import load_tables
@@ -366,3 +375,99 @@ SELECT d.send_date, d.platform_key, sends, deliveries, opens,
        coalesce(visitors, 0) AS visitors, coalesce(visits, 0) AS visits, coalesce(page_views, 0) AS page_views,
        CASE WHEN opens <> 0 THEN CAST(coalesce(visits, 0) AS DOUBLE) / opens END AS visits_per_open
 FROM d LEFT JOIN e ON d.send_date = e.hit_date AND d.platform_key = e.platform_key"""
+
+
+# --- Attribution by time window ----------------------------------------------------------------
+
+SEND_FIELDS = ["send_date", "send_time", "message", "alert_platform", "category", "audience", "send_week"]
+
+
+def visit_window_attribution(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE,
+                             day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30",
+                             window_hours: int = 6) -> DataFrame:
+    """Credit each push-opened visit to the latest matching send in the hours before it opened.
+
+    A visit opens at its earliest hit with a known time (ties by hit id).  It is credited to the
+    merged send with the same letters key and platform whose send time lies at most
+    ``window_hours`` before the opening hit and not after it; the latest such send wins, so
+    resends take the visits that follow them, visits after midnight still count and hits before
+    the send do not.  Hits run to the day after ``day_to`` so late-evening sends keep their
+    visits.  One row per merged send in range with its highest opens and the visits, visitors,
+    hits, page views and video minutes of the visits credited to it (distinct hits; repeated
+    deliveries count once).
+    """
+    last_hit_day = as_date(day_to) + dt.timedelta(days=1)
+    h = push_app_hits(hits, suite, day_from, last_hit_day)
+    per_hit = h.groupBy("visit_id", "hit_id").agg(
+        F.min("visitor_id").alias("visitor_id"), F.min("hit_ts").alias("hit_ts"),
+        F.min(letters_key("alert_text")).alias("key"), F.min(platform_key("app_id")).alias("plat"),
+        F.max(F.col("hit_type") == 0).alias("pv"),
+        F.max(event_seconds("event_list", VIDEO_SECONDS)).alias("secs"))
+    opening = F.min(F.struct(F.col("hit_ts").isNull().alias("_no_ts"), "hit_ts", "hit_id", "key", "plat"))
+    visits = per_hit.groupBy("visit_id").agg(
+        opening.alias("_open"), F.min("visitor_id").alias("visitor_id"), F.count("hit_id").alias("hits"),
+        F.count_if(F.coalesce(F.col("pv"), F.lit(False))).alias("page_views"), F.sum("secs").alias("secs"))
+    visits = visits.select("visit_id", "visitor_id", "hits", "page_views", "secs",
+                           F.col("_open.hit_ts").alias("open_ts"), F.col("_open.key").alias("key"),
+                           F.col("_open.plat").alias("plat")).where(F.col("open_ts").isNotNull())
+    sends = alert_keyed(alert_counters_latest(filter_date_range(alerts, "send_date", day_from, day_to)),
+                        *SEND_FIELDS, "opens", send_time_hms("send_time").alias("_hms"))
+    sends = sends.where(F.col("_hms").isNotNull() & F.col("key").isNotNull()).withColumn(
+        "send_ts", F.to_timestamp_ntz(F.concat(F.col("day").cast("string"), F.lit(" "), F.col("_hms"))))
+    credited = latest_before(visits, sends, ["key", "plat"], "open_ts", "send_ts",
+                             F.make_dt_interval(F.lit(0), F.lit(window_hours)), "visit_id", SEND_FIELDS)
+    per_send = credited.join(visits.select("visit_id", "visitor_id", "hits", "page_views", "secs"), "visit_id") \
+        .groupBy(*SEND_FIELDS).agg(
+            F.count(F.lit(1)).alias("credited_visits"), F.count_distinct("visitor_id").alias("visitors"),
+            F.sum("hits").cast("long").alias("hits"), F.sum("page_views").cast("long").alias("page_views"),
+            (F.sum("secs") / 60.0).alias("video_mins"))
+    all_sends = alert_counters_latest(filter_date_range(alerts, "send_date", day_from, day_to))
+    on = None
+    for c in SEND_FIELDS:
+        term = all_sends[c].eqNullSafe(per_send[c])
+        on = term if on is None else on & term
+    return all_sends.join(per_send, on, "left").select(
+        *[all_sends[c] for c in SEND_FIELDS], all_sends["opens"],
+        *[F.coalesce(per_send[c], F.lit(0)).alias(c) for c in
+          ["credited_visits", "visitors", "hits", "page_views"]],
+        F.coalesce(per_send["video_mins"], F.lit(0.0)).alias("video_mins"))
+
+
+visit_window_attribution_job = _job(visit_window_attribution)
+
+_SEND_COLS = ", ".join(SEND_FIELDS)
+VISIT_WINDOW_ATTRIBUTION_SQL = f"""
+WITH h AS ({q.push_app_hits(MAIN_SUITE, '2024-03-15', '2024-07-01')}),
+ph AS (SELECT visit_id, hit_id, min(visitor_id) AS visitor_id, min(hit_ts) AS hit_ts,
+         min({q.letters_key('alert_text')}) AS key, min({q.platform_key('app_id')}) AS plat,
+         bool_or(hit_type = 0) AS pv, max({q.event_seconds('event_list', '722')}) AS secs
+       FROM h GROUP BY visit_id, hit_id),
+o AS (SELECT visit_id, hit_ts AS open_ts, key, plat FROM (
+        SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY hit_ts IS NULL, hit_ts, hit_id) AS r FROM ph)
+      WHERE r = 1 AND hit_ts IS NOT NULL),
+v AS (SELECT o.visit_id, o.open_ts, o.key, o.plat, min(ph.visitor_id) AS visitor_id, count(*) AS hits,
+        count(*) FILTER (WHERE ph.pv) AS page_views, sum(ph.secs) AS secs
+      FROM o JOIN ph ON o.visit_id = ph.visit_id GROUP BY o.visit_id, o.open_ts, o.key, o.plat),
+s AS (SELECT {_SEND_COLS}, max(opens) AS opens FROM alerts
+      WHERE send_date BETWEEN DATE '2024-03-15' AND DATE '2024-06-30' GROUP BY {_SEND_COLS}),
+k AS (SELECT *, {q.letters_key('message')} AS key, lower(alert_platform) AS plat,
+        CAST(strftime(send_date, '%Y-%m-%d') || ' ' || {q.send_time_hms('send_time')} AS TIMESTAMP) AS send_ts
+      FROM s WHERE {q.send_time_hms('send_time')} IS NOT NULL),
+c AS (SELECT v.*, k.send_date AS c_date, k.send_time AS c_time, k.message AS c_message,
+        k.alert_platform AS c_platform, k.category AS c_category, k.audience AS c_audience, k.send_week AS c_week,
+        row_number() OVER (PARTITION BY v.visit_id ORDER BY k.send_ts DESC, k.send_date DESC NULLS LAST,
+          k.send_time DESC NULLS LAST, k.message DESC NULLS LAST, k.alert_platform DESC NULLS LAST,
+          k.category DESC NULLS LAST, k.audience DESC NULLS LAST, k.send_week DESC NULLS LAST) AS r
+      FROM v JOIN k ON v.key = k.key AND v.plat = k.plat
+       AND k.send_ts <= v.open_ts AND v.open_ts < k.send_ts + INTERVAL 6 HOUR),
+p AS (SELECT c_date, c_time, c_message, c_platform, c_category, c_audience, c_week, count(*) AS credited_visits,
+        count(DISTINCT visitor_id) AS visitors, CAST(sum(hits) AS BIGINT) AS hits,
+        CAST(sum(page_views) AS BIGINT) AS page_views, CAST(sum(secs) AS DOUBLE) / 60 AS video_mins
+      FROM c WHERE r = 1 GROUP BY ALL)
+SELECT s.send_date, s.send_time, s.message, s.alert_platform, s.category, s.audience, s.send_week, s.opens,
+       coalesce(credited_visits, 0) AS credited_visits, coalesce(visitors, 0) AS visitors,
+       coalesce(p.hits, 0) AS hits, coalesce(p.page_views, 0) AS page_views, coalesce(video_mins, 0.0) AS video_mins
+FROM s LEFT JOIN p ON s.send_date IS NOT DISTINCT FROM c_date AND s.send_time IS NOT DISTINCT FROM c_time
+ AND s.message IS NOT DISTINCT FROM c_message AND s.alert_platform IS NOT DISTINCT FROM c_platform
+ AND s.category IS NOT DISTINCT FROM c_category AND s.audience IS NOT DISTINCT FROM c_audience
+ AND s.send_week IS NOT DISTINCT FROM c_week"""
