@@ -62,3 +62,31 @@ def test_scan_rejects_missing_and_mistyped_columns(spark, sf001, tmp_path):
         scan_hits(spark, str(tmp_path / "missing"))
     with pytest.raises(SchemaMismatch, match="hit_id"):
         scan_hits(spark, str(tmp_path / "mistyped"))
+
+
+def test_latest_before_matches_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from pushlens.operators.joins import latest_before
+
+    # Made-up visits and sends: one hot key holds most visits, sends tie on time, windows edge-aligned.
+    rng = random.Random(3)
+    base = dt.datetime(2024, 5, 1)
+    sends = [(k, base + dt.timedelta(minutes=rng.randint(0, 600)), f"m{i}") for i, k in
+             enumerate(rng.choice(["hot", "hot", "a", "b"]) for _ in range(60))]
+    sends.append(("hot", sends[0][1], "tie"))
+    visits = [(f"v{i}", rng.choice(["hot"] * 6 + ["a", "b", "c"]), base + dt.timedelta(minutes=rng.randint(-60, 900)))
+              for i in range(500)]
+    visits.append(("edge_in", "hot", sends[0][1]))
+    visits.append(("edge_out", "hot", sends[0][1] + dt.timedelta(hours=2)))
+    s_df = spark.createDataFrame(sends, "k string, t timestamp_ntz, m string")
+    v_df = spark.createDataFrame(visits, "id string, k string, vt timestamp_ntz")
+    got = {r.id: (r.t, r.m) for r in latest_before(v_df, s_df, ["k"], "vt", "t", F.make_dt_interval(
+        F.lit(0), F.lit(2)), "id", ["m"]).collect()}
+    want = {}
+    for vid, k, vt in visits:
+        cands = [(t, m) for sk, t, m in sends if sk == k and t <= vt < t + dt.timedelta(hours=2)]
+        if cands:
+            want[vid] = max(cands)
+    assert got == want
