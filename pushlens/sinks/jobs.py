@@ -10,16 +10,25 @@ from pyspark.sql import functions as F
 from pushlens.functions import late_cutoff
 from pushlens.operators.filters import DateLike, as_date, previous_day, push_app_hits
 from pushlens.plans.consumption import MAIN_SUITE, consumption_daily, consumption_for_days
+from pushlens.session import fresh_work_dir
 from pushlens.sinks.metrics_table import (
     append_metrics,
     delete_day,
     read_metrics,
     refresh_day,
     replace_days,
+    stage,
     stored_days,
 )
 
 
+def stage_report(report: DataFrame, spark: SparkSession) -> DataFrame:
+    """Write a small report to the shared work folder and read it back, fixing it before tables change."""
+    path = fresh_work_dir(spark, "report")
+    report.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _days(day_from: DateLike, day_to: DateLike) -> list[dt.date]:
     lo, hi = as_date(day_from), as_date(day_to)
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
@@ -95,3 +104,32 @@ def late_hits_rerun(spark: SparkSession, hits: DataFrame, alerts: DataFrame, tab
     if days:
         replace_days(spark, consumption_for_days(hits, alerts, days, suite), table, days)
     return report
+
+
+def metrics_table_repair(spark: SparkSession, hits: DataFrame, alerts: DataFrame, table: str,
+                         day_from: DateLike, day_to: DateLike, suite: str = MAIN_SUITE) -> DataFrame:
+    """Compare every day of a range with a fresh computation and replace only the days that differ.
+
+    Rows are compared as whole rows, repeats counted: a day differs when the stored and fresh
+    multisets are not equal (a missing day, a day loaded twice, changed values).  The fresh rows are
+    staged first, so the comparison and the replacement read the same computation.  Returns, per
+    day present on either side, the stored and fresh row counts, the rows in the symmetric
+    difference and whether the day was replaced.
+    """
+    days = _days(day_from, day_to)
+    fresh = stage(consumption_for_days(hits, alerts, days, suite), spark, "repair")
+    stored = read_metrics(spark, table).where(F.col("send_date").isin(days))
+    differing = stored.exceptAll(fresh).unionByName(fresh.exceptAll(stored)).groupBy("send_date").agg(
+        F.count(F.lit(1)).alias("differing_rows"))
+    counts = (stored.groupBy("send_date").agg(F.count(F.lit(1)).alias("stored_rows"))
+              .join(fresh.groupBy("send_date").agg(F.count(F.lit(1)).alias("fresh_rows")), "send_date", "full"))
+    report = counts.join(differing, "send_date", "left").select(
+        "send_date", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+        F.coalesce("fresh_rows", F.lit(0)).alias("fresh_rows"),
+        F.coalesce("differing_rows", F.lit(0)).alias("differing_rows"),
+        (F.coalesce("differing_rows", F.lit(0)) > 0).alias("repaired"))
+    report = stage_report(report, spark)
+    to_replace = [r[0] for r in report.where("repaired").select("send_date").collect()]
+    if to_replace:
+        replace_days(spark, fresh.where(F.col("send_date").isin(to_replace)), table, to_replace)
+    return report
