@@ -74,3 +74,18 @@ def test_late_hit_rerun_refreshes_the_listed_days(spark):
             assert spark_rows(stored) == spark_rows(consumption_daily(hits, alerts, day + dt.timedelta(days=1)))
         else:
             assert [r.message for r in stored.collect()] == ["stale"]
+
+
+def test_repair_replaces_only_days_that_differ(spark):
+    hits, alerts = made_up_hits(spark), made_up_alerts(spark)
+    good_day = consumption_daily(hits, alerts, DAYS[0] + dt.timedelta(days=1)).collect()
+    stale = _stored_row(DAYS[1], "stale")
+    table = _table(spark, [tuple(r) for r in good_day] + [stale, stale, _stored_row(OLD_DAY, "outside")])
+    report = {r.send_date: r for r in jobs.metrics_table_repair(spark, hits, alerts, table, DAYS[0], DAYS[-1])
+              .collect()}
+    assert not report[DAYS[0]].repaired and report[DAYS[0]].differing_rows == 0
+    assert report[DAYS[1]].repaired and report[DAYS[1]].stored_rows == 2
+    assert report[DAYS[2]].repaired and report[DAYS[2]].stored_rows == 0
+    want = consumption_for_days(hits, alerts, DAYS).unionByName(
+        spark.createDataFrame([_stored_row(OLD_DAY, "outside")], METRICS_SCHEMA))
+    assert spark_rows(read_metrics(spark, table)) == spark_rows(want)
