@@ -471,3 +471,50 @@ FROM s LEFT JOIN p ON s.send_date IS NOT DISTINCT FROM c_date AND s.send_time IS
  AND s.message IS NOT DISTINCT FROM c_message AND s.alert_platform IS NOT DISTINCT FROM c_platform
  AND s.category IS NOT DISTINCT FROM c_category AND s.audience IS NOT DISTINCT FROM c_audience
  AND s.send_week IS NOT DISTINCT FROM c_week"""
+
+
+# --- One story over its resends ----------------------------------------------------------------
+
+def alert_send_history(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE,
+                       day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30") -> DataFrame:
+    """Per message (exact text): its merged sends across days and platforms and who it brought in.
+
+    Opens and deliveries add up over the message's merged sends.  Visitors and visits are distinct
+    over every hit credited to any of its sends (same day, letters key and platform), so a visitor
+    who opened two resends counts once.  Hits are first reduced to distinct (key, visitor, visit)
+    rows, then meet the message's broadcast send keys.
+    """
+    h, a = _range(hits, alerts, suite, day_from, day_to)
+    sends = alert_keyed(alert_counters_latest(a), "send_date", "message", "opens", "deliveries")
+    totals = sends.groupBy("message").agg(
+        F.count(F.lit(1)).alias("sends"), F.count_distinct("send_date").alias("send_days"),
+        F.count_distinct("plat").alias("platforms"), F.min("send_date").alias("first_send_date"),
+        F.max("send_date").alias("last_send_date"),
+        F.coalesce(F.sum("opens"), F.lit(0)).alias("opens"),
+        F.coalesce(F.sum("deliveries"), F.lit(0)).alias("deliveries"))
+    message_keys = broadcast_if_small(sends.where(F.col("key").isNotNull()).select("message", *KEY).distinct())
+    people = hit_keyed(h, "visitor_id", "visit_id").where(F.col("key").isNotNull()).distinct()
+    reached = people.join(message_keys, KEY).groupBy("message").agg(
+        F.count_distinct("visitor_id").alias("visitors"), F.count_distinct("visit_id").alias("visits"))
+    return totals.join(reached, totals["message"].eqNullSafe(reached["message"]), "left").select(
+        totals["message"], "sends", "send_days", "platforms", "first_send_date", "last_send_date", "opens",
+        "deliveries", F.coalesce("visitors", F.lit(0)).alias("visitors"),
+        F.coalesce("visits", F.lit(0)).alias("visits"))
+
+
+alert_send_history_job = _job(alert_send_history)
+
+ALERT_SEND_HISTORY_SQL = f"""
+WITH h AS ({q.push_app_hits(MAIN_SUITE, '2024-03-15', '2024-06-30')}),
+s AS (SELECT send_date, message, lower(alert_platform) AS plat, max(opens) AS opens, max(deliveries) AS deliveries
+      FROM alerts WHERE send_date BETWEEN DATE '2024-03-15' AND DATE '2024-06-30'
+      GROUP BY send_date, send_time, message, alert_platform, category, audience, send_week),
+t AS (SELECT message, count(*) AS sends, count(DISTINCT send_date) AS send_days, count(DISTINCT plat) AS platforms,
+        min(send_date) AS first_send_date, max(send_date) AS last_send_date,
+        {q.long_sum('opens')} AS opens, {q.long_sum('deliveries')} AS deliveries FROM s GROUP BY message),
+r AS (SELECT s.message, count(DISTINCT h.visitor_id) AS visitors, count(DISTINCT h.visit_id) AS visits
+      FROM s JOIN h ON s.send_date = h.hit_date AND {q.letters_key('s.message')} = {q.letters_key('h.alert_text')}
+       AND s.plat = {q.platform_key('h.app_id')} GROUP BY s.message)
+SELECT t.message, sends, send_days, platforms, first_send_date, last_send_date, opens, deliveries,
+       coalesce(visitors, 0) AS visitors, coalesce(visits, 0) AS visits
+FROM t LEFT JOIN r ON t.message IS NOT DISTINCT FROM r.message"""
