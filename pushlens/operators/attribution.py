@@ -90,19 +90,6 @@ def attribute_hits(alerts: DataFrame, hits: DataFrame, max_broadcast_rows: int =
     return pairs.unionByName(lonely)
 
 
-def credited_pairs(alerts: DataFrame, hits: DataFrame, hit_cols: list[str],
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Only the (alert row, hit) pairs, with the chosen hit columns; no hitless alerts.
-
-    Alerts are broadcast after a size check so the hits stream through the
-    join without a shuffle.
-    """
-    a = _alert_keyed(alerts)
-    h = _hit_keyed(hits, *hit_cols)
-    small = broadcast_if_small(a, max_broadcast_rows)
-    return h.join(small, _match(h, small), "inner").drop("_h_key", "_h_plat", "_a_key", "_a_plat")
-
-
 def alert_report_columns() -> dict:
     """Alert-side report columns derived from the raw alert columns."""
     return {"category_arena": category_arena("category"), "send_time_hms": send_time_hms("send_time"),

@@ -17,12 +17,10 @@ from pushlens.functions import (
     device_os,
     event_ids_text,
     event_seconds,
-    event_value,
     has_event,
     has_non_ascii,
     is_page_event,
     letters_key,
-    parse_whole_number,
     platform_key,
     send_time_hms,
     send_timestamp,
@@ -153,10 +151,3 @@ def with_event_ids(hits: DataFrame) -> DataFrame:
 def with_event_value(hits: DataFrame, code: str, name: str | None = None) -> DataFrame:
     """The value of event ``code`` as a whole number; missing or malformed gives 0."""
     return hits.withColumn(name or f"event_{code}", event_seconds("event_list", code))
-
-
-def with_event_raw_value(hits: DataFrame, code: str, name: str | None = None) -> DataFrame:
-    """The value text of event ``code`` and its whole-number reading (NULL when not one)."""
-    value = event_value("event_list", code)
-    return hits.withColumns({name or f"event_{code}_text": value,
-                             f"{name or f'event_{code}'}_number": parse_whole_number(value)})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from pushlens.functions import ascii_key
 from pushlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small

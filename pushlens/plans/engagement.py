@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushlens.functions import ascii_text, device_os, duckdb_sql as q, platform_key, tracking_arena, web_platform
-from pushlens.operators.enrich import hit_event_columns, with_event_values
+from pushlens.operators.enrich import hit_event_columns, tag_segment, with_event_values
 from pushlens.operators.filters import (
     DateLike,
     filter_previous_day,
@@ -34,13 +34,13 @@ def engagement_report(hits: DataFrame, suite: str = MAIN_SUITE, terms: tuple[str
     """Yesterday's app consumption for alert texts holding ``terms`` in order (case-sensitive)."""
     kept = segment_app(search_ordered_terms(filter_previous_day(filter_suite(hits, suite), "hit_date", run_date),
                                             "alert_text", list(terms), ignore_case=False))
-    tagged = with_event_values(kept).select(
-        F.col("hit_date").alias("ds"), F.lit(suite).alias("brand"), F.lit(platform).alias("platform"),
-        device_os("app_id").alias("device_os"), "tracking_code",
-        ascii_text("alert_text").alias("alert_text_ascii"), F.lit("total").alias("project"),
+    narrowed = with_event_values(kept).select(
+        F.col("hit_date").alias("ds"), device_os("app_id").alias("device_os"), "tracking_code",
+        ascii_text("alert_text").alias("alert_text_ascii"),
         "visitor_id", "visit_id", "hit_type", "page_name", "is_video_play", "is_ad_play", "video_seconds",
         "ad_seconds",
     )
+    tagged = tag_segment(narrowed, narrowed.columns, brand=suite, platform=platform, project="total")
     keys = ENGAGEMENT_COLUMNS[:7]
     measures = consumption_measures()
     measures[1] = platform_visits("platform")
@@ -74,15 +74,11 @@ def platform_visits_report(hits: DataFrame, suite: str = MAIN_SUITE) -> DataFram
     )
 
 
-def _push_hits(hits: DataFrame, suite: str, date_from: DateLike, date_to: DateLike) -> DataFrame:
-    return push_app_hits(hits, suite, date_from, date_to)
-
-
 def arena_consumption(hits: DataFrame, suite: str = MAIN_SUITE, date_from: DateLike = "2024-03-01",
                       date_to: DateLike = "2024-07-01") -> DataFrame:
     """Daily push app consumption per tracking arena, without the alert join."""
     return (
-        with_event_values(_push_hits(hits, suite, date_from, date_to))
+        with_event_values(push_app_hits(hits, suite, date_from, date_to))
         .withColumn("tracking_arena", tracking_arena("tracking_code"))
         .groupBy("hit_date", "tracking_arena")
         .agg(*consumption_measures())
@@ -93,7 +89,7 @@ def device_os_split(hits: DataFrame, suite: str = MAIN_SUITE, date_from: DateLik
                     date_to: DateLike = "2024-07-01") -> DataFrame:
     """Daily attributable traffic per OS label and platform key."""
     return (
-        _push_hits(hits, suite, date_from, date_to)
+        push_app_hits(hits, suite, date_from, date_to)
         .withColumns({"device_os": device_os("app_id"), "platform_key": platform_key("app_id")})
         .groupBy("hit_date", "device_os", "platform_key")
         .agg(F.count(F.lit(1)).alias("hit_rows"), F.count_distinct("visitor_id").alias("visitors"),
@@ -106,7 +102,7 @@ def media_starts(hits: DataFrame, suite: str = MAIN_SUITE, date_from: DateLike =
     """Media starts next to video plays, per day and OS."""
     ev = hit_event_columns()
     return (
-        _push_hits(hits, suite, date_from, date_to)
+        push_app_hits(hits, suite, date_from, date_to)
         .select("hit_date", device_os("app_id").alias("device_os"),
                 ev["is_video_play"].alias("is_video_play"), ev["is_media_start"].alias("is_media_start"))
         .groupBy("hit_date", "device_os")
