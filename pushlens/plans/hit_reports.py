@@ -72,7 +72,10 @@ def hits_quality_report(hits: DataFrame) -> DataFrame:
 
 def event_value_quality(hits: DataFrame) -> DataFrame:
     """Entries of the duration events by value class, with the seconds each class contributes."""
-    entries = hits.select(F.explode("event_list").alias("e")).where(F.col("e.id").isin(VIDEO_SECONDS, AD_SECONDS))
+    # Keep only the duration entries inside each list before exploding, so one row is made per
+    # duration entry rather than per event.
+    durations = F.filter("event_list", lambda e: e["id"].isin(VIDEO_SECONDS, AD_SECONDS))
+    entries = hits.select(F.explode(durations).alias("e"))
     classified = entries.select(F.col("e.id").alias("event_id"), value_class("e.value").alias("value_class"),
                                 parse_whole_number("e.value").alias("_seconds"))
     return classified.groupBy("event_id", "value_class").agg(
