@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pushlens.functions import (
     VIDEO_SECONDS,
     ascii_key,
+    category_arena,
     duckdb_sql as q,
     event_seconds,
     letters_key,
@@ -518,3 +519,53 @@ r AS (SELECT s.message, count(DISTINCT h.visitor_id) AS visitors, count(DISTINCT
 SELECT t.message, sends, send_days, platforms, first_send_date, last_send_date, opens, deliveries,
        coalesce(visitors, 0) AS visitors, coalesce(visits, 0) AS visits
 FROM t LEFT JOIN r ON t.message IS NOT DISTINCT FROM r.message"""
+
+
+# --- Weekly consumption per category arena -------------------------------------------------------
+
+def arena_week_consumption(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE,
+                           day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30") -> DataFrame:
+    """Per ISO week and category arena: merged sends, opens, deliveries and the hits they were credited.
+
+    Visitors, visits and page views are distinct over the hits credited to any send of that week
+    and arena, so, unlike sums of stored daily counts, a visitor who came back on two days
+    counts once.  A hit whose text matches sends of several arenas counts in each of them.
+    """
+    h, a = _range(hits, alerts, suite, day_from, day_to)
+    sends = alert_keyed(alert_counters_latest(a), "send_week", "opens", "deliveries",
+                        category_arena("category").alias("category_arena"))
+    totals = sends.groupBy("send_week", "category_arena").agg(
+        F.count(F.lit(1)).alias("sends"), F.coalesce(F.sum("opens"), F.lit(0)).alias("opens"),
+        F.coalesce(F.sum("deliveries"), F.lit(0)).alias("deliveries"))
+    groups = broadcast_if_small(sends.where(F.col("key").isNotNull())
+                                .select(*KEY, "send_week", "category_arena").distinct())
+    credited = hit_keyed(h, "hit_id", "visitor_id", "visit_id",
+                         F.coalesce(F.col("hit_type") == 0, F.lit(False)).alias("is_page_view")).join(groups, KEY)
+    reached = credited.groupBy("send_week", "category_arena").agg(
+        F.count_distinct("visitor_id").alias("visitors"), F.count_distinct("visit_id").alias("visits"),
+        F.count_distinct(F.when(F.col("is_page_view"), F.col("hit_id"))).alias("page_views"))
+    on = totals["send_week"].eqNullSafe(reached["send_week"]) & (
+        totals["category_arena"] == reached["category_arena"])
+    return totals.join(reached, on, "left").select(
+        totals["send_week"], totals["category_arena"], "sends", "opens", "deliveries",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ["visitors", "visits", "page_views"]])
+
+
+arena_week_consumption_job = _job(arena_week_consumption)
+
+ARENA_WEEK_CONSUMPTION_SQL = f"""
+WITH h AS ({q.push_app_hits(MAIN_SUITE, '2024-03-15', '2024-06-30')}),
+s AS (SELECT send_date, send_week, message, lower(alert_platform) AS plat, {q.category_arena('category')} AS arena,
+        max(opens) AS opens, max(deliveries) AS deliveries
+      FROM alerts WHERE send_date BETWEEN DATE '2024-03-15' AND DATE '2024-06-30'
+      GROUP BY send_date, send_time, message, alert_platform, category, audience, send_week),
+t AS (SELECT send_week, arena, count(*) AS sends, {q.long_sum('opens')} AS opens,
+        {q.long_sum('deliveries')} AS deliveries FROM s GROUP BY 1, 2),
+g AS (SELECT DISTINCT send_date, {q.letters_key('message')} AS key, plat, send_week, arena FROM s),
+r AS (SELECT g.send_week, g.arena, count(DISTINCT h.visitor_id) AS visitors, count(DISTINCT h.visit_id) AS visits,
+        count(DISTINCT CASE WHEN h.hit_type = 0 THEN h.hit_id END) AS page_views
+      FROM g JOIN h ON g.send_date = h.hit_date AND g.key = {q.letters_key('h.alert_text')}
+       AND g.plat = {q.platform_key('h.app_id')} GROUP BY 1, 2)
+SELECT t.send_week, t.arena AS category_arena, sends, opens, deliveries, coalesce(visitors, 0) AS visitors,
+       coalesce(visits, 0) AS visits, coalesce(page_views, 0) AS page_views
+FROM t LEFT JOIN r ON t.send_week IS NOT DISTINCT FROM r.send_week AND t.arena = r.arena"""
