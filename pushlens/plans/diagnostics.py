@@ -383,22 +383,13 @@ FROM d LEFT JOIN e ON d.send_date = e.hit_date AND d.platform_key = e.platform_k
 SEND_FIELDS = ["send_date", "send_time", "message", "alert_platform", "category", "audience", "send_week"]
 
 
-def visit_window_attribution(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE,
-                             day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30",
-                             window_hours: int = 6) -> DataFrame:
-    """Credit each push-opened visit to the latest matching send in the hours before it opened.
+def opened_visits(hits: DataFrame, suite: str, day_from: DateLike, day_to: DateLike) -> DataFrame:
+    """Push-tracked app visits with their opening hit (earliest known time, then hit id) and totals.
 
-    A visit opens at its earliest hit with a known time (ties by hit id).  It is credited to the
-    merged send with the same letters key and platform whose send time lies at most
-    ``window_hours`` before the opening hit and not after it; the latest such send wins, so
-    resends take the visits that follow them, visits after midnight still count and hits before
-    the send do not.  Hits run to the day after ``day_to`` so late-evening sends keep their
-    visits.  One row per merged send in range with its highest opens and the visits, visitors,
-    hits, page views and video minutes of the visits credited to it (distinct hits; repeated
-    deliveries count once).
+    Repeated deliveries collapse per (visit, hit) first; the opening hit is a mergeable minimum,
+    so no visit is sorted in one task.  Visits without any timed hit are left out.
     """
-    last_hit_day = as_date(day_to) + dt.timedelta(days=1)
-    h = push_app_hits(hits, suite, day_from, last_hit_day)
+    h = push_app_hits(hits, suite, day_from, day_to)
     per_hit = h.groupBy("visit_id", "hit_id").agg(
         F.min("visitor_id").alias("visitor_id"), F.min("hit_ts").alias("hit_ts"),
         F.min(letters_key("alert_text")).alias("key"), F.min(platform_key("app_id")).alias("plat"),
@@ -408,13 +399,35 @@ def visit_window_attribution(hits: DataFrame, alerts: DataFrame, suite: str = MA
     visits = per_hit.groupBy("visit_id").agg(
         opening.alias("_open"), F.min("visitor_id").alias("visitor_id"), F.count("hit_id").alias("hits"),
         F.count_if(F.coalesce(F.col("pv"), F.lit(False))).alias("page_views"), F.sum("secs").alias("secs"))
-    visits = visits.select("visit_id", "visitor_id", "hits", "page_views", "secs",
-                           F.col("_open.hit_ts").alias("open_ts"), F.col("_open.key").alias("key"),
-                           F.col("_open.plat").alias("plat")).where(F.col("open_ts").isNotNull())
+    return visits.select("visit_id", "visitor_id", "hits", "page_views", "secs",
+                         F.col("_open.hit_ts").alias("open_ts"), F.col("_open.key").alias("key"),
+                         F.col("_open.plat").alias("plat")).where(F.col("open_ts").isNotNull())
+
+
+def timed_sends(alerts: DataFrame, day_from: DateLike, day_to: DateLike) -> DataFrame:
+    """Merged sends of a date range with a valid send time, their attribution key and send timestamp."""
     sends = alert_keyed(alert_counters_latest(filter_date_range(alerts, "send_date", day_from, day_to)),
                         *SEND_FIELDS, "opens", send_time_hms("send_time").alias("_hms"))
-    sends = sends.where(F.col("_hms").isNotNull() & F.col("key").isNotNull()).withColumn(
+    return sends.where(F.col("_hms").isNotNull() & F.col("key").isNotNull()).withColumn(
         "send_ts", F.to_timestamp_ntz(F.concat(F.col("day").cast("string"), F.lit(" "), F.col("_hms"))))
+
+
+def visit_window_attribution(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE,
+                             day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30",
+                             window_hours: int = 6) -> DataFrame:
+    """Credit each push-opened visit to the latest matching send in the hours before it opened.
+
+    A visit opens at its earliest hit with a known time (ties by hit id).  It is credited to the
+    merged send with the same letters key and platform whose send time lies at most
+    ``window_hours`` before the opening hit and not after it; the latest such send wins, so
+    resends take the visits that follow them, visits after midnight still count and hits before
+    the send do not.  Hits run to the day after ``day_to`` so late-evening sends keep their
+    visits.  One row per merged send in range with its highest opens and the visits, visitors,
+    hits, page views and video minutes of the visits credited to it (distinct hits; repeated
+    deliveries count once).
+    """
+    visits = opened_visits(hits, suite, day_from, as_date(day_to) + dt.timedelta(days=1))
+    sends = timed_sends(alerts, day_from, day_to)
     credited = latest_before(visits, sends, ["key", "plat"], "open_ts", "send_ts",
                              F.make_dt_interval(F.lit(0), F.lit(window_hours)), "visit_id", SEND_FIELDS)
     per_send = credited.join(visits.select("visit_id", "visitor_id", "hits", "page_views", "secs"), "visit_id") \
@@ -436,9 +449,51 @@ def visit_window_attribution(hits: DataFrame, alerts: DataFrame, suite: str = MA
 
 visit_window_attribution_job = _job(visit_window_attribution)
 
+# Windows, in hours, compared by the sweep.
+SWEEP_WINDOWS = [1, 3, 6, 12, 24]
+
+
+def visit_window_sweep(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE,
+                       day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30",
+                       windows: list[int] = SWEEP_WINDOWS) -> DataFrame:
+    """Window attribution for several window lengths side by side, per platform, against direct opens.
+
+    The latest matching send before a visit opened is the same whatever the window, so one as-of
+    join with the widest window finds it; a narrower window credits the visit only when the gap is
+    shorter.  Per window and platform: credited visits, their visitors, the direct opens of the
+    range's merged sends and credited visits per open.
+    """
+    widest = max(windows)
+    visits = opened_visits(hits, suite, day_from, as_date(day_to) + dt.timedelta(days=widest // 24 + 1))
+    sends = timed_sends(alerts, day_from, day_to)
+    credited = latest_before(visits, sends, ["key", "plat"], "open_ts", "send_ts",
+                             F.make_dt_interval(F.lit(0), F.lit(widest)), "visit_id", ["alert_platform"])
+    gaps = credited.join(visits.select("visit_id", "visitor_id", "open_ts"), "visit_id").select(
+        "visitor_id", F.lower("alert_platform").alias("platform_key"),
+        F.timestamp_diff("MICROSECOND", F.col("send_ts"), F.col("open_ts")).alias("_gap"))
+    per_window = gaps.withColumn("window_hours", F.explode(F.array(*[F.lit(w) for w in windows]))).where(
+        F.col("_gap") < F.col("window_hours").cast("long") * F.lit(3_600_000_000)).groupBy(
+        "window_hours", "platform_key").agg(F.count(F.lit(1)).alias("credited_visits"),
+                                            F.count_distinct("visitor_id").alias("visitors"))
+    opens = alert_keyed(alert_counters_latest(filter_date_range(alerts, "send_date", day_from, day_to)),
+                        "opens").groupBy(F.col("plat").alias("platform_key")).agg(
+        F.coalesce(F.sum("opens"), F.lit(0)).alias("opens"))
+    grid = opens.withColumn("window_hours", F.explode(F.array(*[F.lit(w) for w in windows])))
+    out = grid.join(per_window, ["window_hours", "platform_key"], "left")
+    return out.select("window_hours", "platform_key",
+                      F.coalesce("credited_visits", F.lit(0)).alias("credited_visits"),
+                      F.coalesce("visitors", F.lit(0)).alias("visitors"), "opens",
+                      F.when(F.col("opens") != 0, F.coalesce("credited_visits", F.lit(0)) / F.col("opens"))
+                      .alias("visits_per_open"))
+
+
+visit_window_sweep_job = _job(visit_window_sweep)
+
 _SEND_COLS = ", ".join(SEND_FIELDS)
-VISIT_WINDOW_ATTRIBUTION_SQL = f"""
-WITH h AS ({q.push_app_hits(MAIN_SUITE, '2024-03-15', '2024-07-01')}),
+def _window_ctes(hits_to: str) -> str:
+    """CTEs h (hits), ph (per hit), o (opening hits), v (visits), s (merged sends), k (timed sends)."""
+    return f"""
+WITH h AS ({q.push_app_hits(MAIN_SUITE, '2024-03-15', hits_to)}),
 ph AS (SELECT visit_id, hit_id, min(visitor_id) AS visitor_id, min(hit_ts) AS hit_ts,
          min({q.letters_key('alert_text')}) AS key, min({q.platform_key('app_id')}) AS plat,
          bool_or(hit_type = 0) AS pv, max({q.event_seconds('event_list', '722')}) AS secs
@@ -453,7 +508,10 @@ s AS (SELECT {_SEND_COLS}, max(opens) AS opens FROM alerts
       WHERE send_date BETWEEN DATE '2024-03-15' AND DATE '2024-06-30' GROUP BY {_SEND_COLS}),
 k AS (SELECT *, {q.letters_key('message')} AS key, lower(alert_platform) AS plat,
         CAST(strftime(send_date, '%Y-%m-%d') || ' ' || {q.send_time_hms('send_time')} AS TIMESTAMP) AS send_ts
-      FROM s WHERE {q.send_time_hms('send_time')} IS NOT NULL),
+      FROM s WHERE {q.send_time_hms('send_time')} IS NOT NULL),"""
+
+
+VISIT_WINDOW_ATTRIBUTION_SQL = f"""{_window_ctes('2024-07-01')}
 c AS (SELECT v.*, k.send_date AS c_date, k.send_time AS c_time, k.message AS c_message,
         k.alert_platform AS c_platform, k.category AS c_category, k.audience AS c_audience, k.send_week AS c_week,
         row_number() OVER (PARTITION BY v.visit_id ORDER BY k.send_ts DESC, k.send_date DESC NULLS LAST,
@@ -569,3 +627,20 @@ r AS (SELECT g.send_week, g.arena, count(DISTINCT h.visitor_id) AS visitors, cou
 SELECT t.send_week, t.arena AS category_arena, sends, opens, deliveries, coalesce(visitors, 0) AS visitors,
        coalesce(visits, 0) AS visits, coalesce(page_views, 0) AS page_views
 FROM t LEFT JOIN r ON t.send_week IS NOT DISTINCT FROM r.send_week AND t.arena = r.arena"""
+VISIT_WINDOW_SWEEP_SQL = f"""{_window_ctes('2024-07-02')}
+c AS (SELECT v.visit_id, v.visitor_id, v.open_ts, k.plat, k.send_ts,
+        row_number() OVER (PARTITION BY v.visit_id ORDER BY k.send_ts DESC) AS r
+      FROM v JOIN k ON v.key = k.key AND v.plat = k.plat
+       AND k.send_ts <= v.open_ts AND v.open_ts < k.send_ts + INTERVAL 24 HOUR),
+w AS (SELECT * FROM (VALUES (1), (3), (6), (12), (24)) t(window_hours)),
+p AS (SELECT w.window_hours, c.plat AS platform_key, count(*) AS credited_visits,
+        count(DISTINCT c.visitor_id) AS visitors
+      FROM c CROSS JOIN w WHERE c.r = 1 AND c.open_ts < c.send_ts + w.window_hours * INTERVAL 1 HOUR GROUP BY 1, 2),
+o2 AS (SELECT plat AS platform_key, {q.long_sum('opens')} AS opens FROM (
+         SELECT lower(alert_platform) AS plat, max(opens) AS opens FROM alerts
+         WHERE send_date BETWEEN DATE '2024-03-15' AND DATE '2024-06-30'
+         GROUP BY send_date, send_time, message, alert_platform, category, audience, send_week) GROUP BY 1)
+SELECT CAST(w.window_hours AS INTEGER) AS window_hours, o2.platform_key,
+       coalesce(credited_visits, 0) AS credited_visits, coalesce(visitors, 0) AS visitors, opens,
+       CASE WHEN opens <> 0 THEN CAST(coalesce(credited_visits, 0) AS DOUBLE) / opens END AS visits_per_open
+FROM o2 CROSS JOIN w LEFT JOIN p ON p.window_hours = w.window_hours AND p.platform_key = o2.platform_key"""

@@ -76,6 +76,7 @@ CASES = {
                                  diagnostics.VISIT_WINDOW_ATTRIBUTION_SQL),
     "alert_send_history": (diagnostics.alert_send_history_job, diagnostics.ALERT_SEND_HISTORY_SQL),
     "arena_week_consumption": (diagnostics.arena_week_consumption_job, diagnostics.ARENA_WEEK_CONSUMPTION_SQL),
+    "visit_window_sweep": (diagnostics.visit_window_sweep_job, diagnostics.VISIT_WINDOW_SWEEP_SQL),
     "weekly_consumption": (metrics_reports.weekly_consumption_job, metrics_reports.WEEKLY_CONSUMPTION_SQL),
     "weekday_profile": (metrics_reports.weekday_profile_job, metrics_reports.WEEKDAY_PROFILE_SQL),
     "resum_metrics": (metrics_reports.resum_metrics_job, metrics_reports.RESUM_METRICS_SQL),
