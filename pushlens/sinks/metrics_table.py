@@ -133,5 +133,10 @@ def refresh_day(spark: SparkSession, df: DataFrame, table: str, day: DateLike) -
 
 
 def stored_days(spark: SparkSession, table: str) -> set[dt.date]:
-    """The days that hold at least one row."""
+    """The days that hold at least one row.
+
+    Read from the rows themselves rather than the catalog's partition list: an overwrite that
+    empties a day can leave its partition registered.  Only the partition column is projected, so
+    no data column is read.
+    """
     return {r[0] for r in read_metrics(spark, table).select(PARTITION).distinct().collect()}

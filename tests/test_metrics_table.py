@@ -19,6 +19,7 @@ from pushlens.sinks.metrics_table import (
     delete_day,
     read_metrics,
     refresh_day,
+    stored_days,
 )
 from pushlens.sources import METRICS_SCHEMA
 
@@ -67,6 +68,7 @@ def test_refresh_twice_holds_new_rows_once(spark, table):
 def test_refresh_with_no_rows_empties_the_day(spark, table):
     refresh_day(spark, _rows(spark), table, B)
     assert _content(spark, table) == [(A, "a1", 1), (A, "a2", 2)]
+    assert stored_days(spark, table) == {A}
 
 
 def test_failed_computation_keeps_the_table(spark, table):
