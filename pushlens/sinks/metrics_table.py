@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def append_metrics(df: DataFrame, table: str) -> None:
 
 
 def _empty_day_view(spark: SparkSession) -> str:
-    name = "pushlens_no_metrics_rows"
+    name = f"pushlens_no_metrics_rows_{uuid.uuid4().hex[:12]}"
     spark.createDataFrame([], METRICS_SCHEMA).select(*DATA_COLUMNS).createOrReplaceTempView(name)
     return name
 
@@ -75,10 +76,13 @@ def _empty_day_view(spark: SparkSession) -> str:
 def delete_day(spark: SparkSession, table: str, day: DateLike) -> None:
     """Remove one day's partition and keep every other day; deleting twice equals deleting once."""
     view = _empty_day_view(spark)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION} = DATE '{as_date(day).isoformat()}') "
-        f"SELECT * FROM {view}"
-    )
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION} = DATE '{as_date(day).isoformat()}') "
+            f"SELECT * FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 @contextlib.contextmanager
@@ -115,13 +119,16 @@ def replace_days(spark: SparkSession, df: DataFrame, table: str, days: list[Date
         raise ForeignDayError(f"rows dated outside {wanted[0]}..{wanted[-1]}; table left unchanged")
     filled = {r[0] for r in staged.select(PARTITION).distinct().collect()}
     if filled:
-        view = "pushlens_staged_metrics_rows"
+        view = f"pushlens_staged_metrics_rows_{uuid.uuid4().hex[:12]}"
         staged.createOrReplaceTempView(view)
-        with _dynamic_overwrite(spark):
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION}) "
-                f"SELECT {', '.join(DATA_COLUMNS)}, {PARTITION} FROM {view}"
-            )
+        try:
+            with _dynamic_overwrite(spark):
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION}) "
+                    f"SELECT {', '.join(DATA_COLUMNS)}, {PARTITION} FROM {view}"
+                )
+        finally:
+            spark.catalog.dropTempView(view)
     for day in wanted:
         if day not in filled:
             delete_day(spark, table, day)
