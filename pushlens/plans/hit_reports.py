@@ -48,7 +48,10 @@ def _bad_seconds(events: str, code: str):
 
 
 def hits_quality_report(hits: DataFrame) -> DataFrame:
-    """Per day: rows and counts of each known defect, dropping nothing."""
+    """Per day: rows and counts of each known defect, dropping nothing.
+
+    Hit ids are never NULL, so the distinct hits of a day are its (day, hit id) groups.
+    """
     tc = F.col("tracking_code")
     bad_tracking = tc.isNotNull() & ((F.size(F.split(tc, r"\|", -1)) < 5) | tc.contains("\n"))
     flags = hits.select(
@@ -63,10 +66,15 @@ def hits_quality_report(hits: DataFrame) -> DataFrame:
     )
     names = ["null_ts", "null_hit_type", "bad_tracking", "null_events", "empty_events", "bad_video_seconds",
              "late_rows"]
-    return flags.groupBy("hit_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct("hit_id")).alias("repeated_rows"),
-        *[F.count_if(F.coalesce(F.col(n), F.lit(False))).alias(n) for n in names],
+    # Rows are first counted per (day, hit id), with each defect counted per row, so repeats are
+    # neither lost nor expanded; the day totals then add these up.
+    per_hit = flags.groupBy("hit_date", "hit_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.coalesce(F.col(n), F.lit(False))).alias(n) for n in names])
+    return per_hit.groupBy("hit_date").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+        *[F.sum(n).cast("long").alias(n) for n in names],
     )
 
 
