@@ -206,10 +206,15 @@ def next_day_spillover(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUI
     prev_day = broadcast_if_small(
         key_rows.select(F.date_add("day", 1).alias("day"), "key", "plat").withColumn("_prev", F.lit(True)))
     flagged = h.join(same_day, KEY, "left").join(prev_day, KEY, "left")
-    spill = F.col("_credited").isNull() & F.col("_prev").isNotNull()
-    return flagged.groupBy(F.col("day").alias("hit_date")).agg(
-        F.count_distinct(F.when(F.col("_credited"), F.col("hit_id"))).alias("credited_hits"),
-        F.count_distinct(F.when(spill, F.col("hit_id"))).alias("spillover_hits"),
+    # Repeated deliveries of a hit are copies, so one row per (day, hit) carries its flags; only
+    # the visitor count stays distinct.
+    per_hit = flagged.groupBy("day", "hit_id").agg(
+        F.max(F.col("_credited").isNotNull()).alias("_credited"), F.max(F.col("_prev").isNotNull()).alias("_prev"),
+        F.min("visitor_id").alias("visitor_id"))
+    spill = ~F.col("_credited") & F.col("_prev")
+    return per_hit.groupBy(F.col("day").alias("hit_date")).agg(
+        F.count_if("_credited").alias("credited_hits"),
+        F.count_if(spill).alias("spillover_hits"),
         F.count_distinct(F.when(spill, F.col("visitor_id"))).alias("spillover_visitors"))
 
 
