@@ -15,7 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pushlens.plans.alert_reports import LATEST_COLUMNS, SEND_KEY
 from pushlens.sources import ALERTS_SCHEMA
-from pushlens.streaming.common import batch_days, read_staged, stage_batch, write_partitions
+from pushlens.streaming.common import (
+    FOLD_AFTER_BATCHES,
+    batch_days,
+    fold_days,
+    read_staged,
+    stage_batch,
+    write_partitions,
+)
 
 VERSION_COLUMNS = [*SEND_KEY, "opens", "deliveries", "open_rate_pct"]
 
@@ -27,7 +34,7 @@ def alert_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
 
 
 def alert_counters(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, fold_after: int = FOLD_AFTER_BATCHES) -> StreamingQuery:
     """Merge arriving alert rows into one row per send with its highest counters."""
     partials = f"{state_dir}/versions"
     result = f"{state_dir}/sends"
@@ -48,6 +55,7 @@ def alert_counters(spark: SparkSession, landing_dir: str, state_dir: str, files_
             F.max("opens").alias("opens"), F.max("deliveries").alias("deliveries"),
             F.max("open_rate_pct").alias("open_rate_pct"), F.count(F.lit(1)).alias("versions"))
         write_partitions(sends, result, ["send_date"])
+        fold_days(spark, partials, "send_date", days, batch_id, lambda df: df.distinct(), fold_after)
 
     writer = (alert_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
