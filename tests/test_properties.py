@@ -90,3 +90,18 @@ def test_latest_before_matches_brute_force(spark):
         if cands:
             want[vid] = max(cands)
     assert got == want
+
+
+def test_results_do_not_depend_on_the_broadcast_limit(spark, odd):
+    from pushlens.operators.attribution import attribute_hits, consumption_report
+    from pushlens.operators.filters import filter_date_range, push_app_hits
+    from pushlens.operators.joins import fits_broadcast
+    from pushlens.plans.consumption import DAILY_ALERT_KEYS
+
+    hits, alerts = load_tables(spark, odd, "hits", "alerts")
+    h = push_app_hits(hits, "scorelineglobal", "2024-05-01", "2024-05-20")
+    a = filter_date_range(alerts, "send_date", "2024-05-01", "2024-05-20")
+    assert not fits_broadcast(a, max_rows=1)
+    for build in (lambda n: consumption_report(a, h, DAILY_ALERT_KEYS, max_broadcast_rows=n),
+                  lambda n: attribute_hits(a, h, max_broadcast_rows=n)):
+        assert spark_rows(build(1)) == spark_rows(build(2_000_000))
