@@ -190,3 +190,14 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
     smallest = grouped.where("root IS NOT NULL").groupBy("root").agg(F.min(key).alias("component_id"))
     return grouped.join(smallest, "root", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, in their columns, with one of each group of near duplicates: the smallest doc_id.
+
+    Of rows that share id and text, one stays. Documents without words are all kept.
+    """
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("key"), "text", F.struct(*docs.columns).alias("row"))
+    groups = near_duplicates(keyed, "key", size, percent)
+    kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return keyed.select("key", "row").join(kept, "key").dropDuplicates(["key"]).select("row.*")

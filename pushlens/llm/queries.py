@@ -11,6 +11,7 @@ from pushlens.llm.line_templates import without_recurring_lines
 from pushlens.llm.near_duplicates import near_duplicates
 from pushlens.llm.outliers import STATISTICS, quality_verdicts
 from pushlens.llm.packing import pack_documents
+from pushlens.llm.site_templates import main_texts
 from pushlens.llm.storage import fresh_folder
 from pushlens.llm.token_counts import count_tokens
 from pushlens.llm.wavelet import read_documents, write_token_shards
@@ -67,3 +68,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return without_recurring_lines(documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_texts(spark.read.parquet(f"{tables_dir}/pages.parquet"))
