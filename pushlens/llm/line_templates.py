@@ -54,8 +54,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     sizes = lines.groupBy("leaf").agg(F.count("*").alias("lines"))
     words = lines.select("leaf", F.posexplode("words").alias("at", "word")).where(F.col("word") != FIELD)
     fixed = words.groupBy("leaf", "at", "word").agg(F.count("*").alias("n")).join(sizes, "leaf").where(F.col("n") >= MIN_SHARE * F.col("lines"))
-    fixed = fixed.groupBy("leaf").agg(F.collect_list(F.struct("at", "word")).alias("fixed"))  # at most 1 / MIN_SHARE for each place
-    template = F.transform("words", lambda w, i: F.when(F.array_contains("fixed", F.struct(i.alias("at"), w.alias("word"))), w).otherwise(FIELD))
+    fixed = fixed.groupBy("leaf", "at").agg(F.collect_list("word").alias("words"))  # at most 1 / MIN_SHARE
+    fixed = fixed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "words"))).alias("fixed"))
+    template = F.transform("words", lambda w, i: F.when(F.array_contains(F.try_element_at("fixed", i), w), w).otherwise(FIELD))
     lines = lines.join(fixed, "leaf").withColumn("template", template)
     lines = lines.where(2 * F.size(F.array_remove("template", FIELD)) >= F.size("template"))
     lines = stored(lines.select("doc_id", "text_hash", "place", F.xxhash64("leaf", "template").alias("template")), "templates")

@@ -62,7 +62,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mixture by source weights takes, in the order of training."""
     mixed = mix_sources(documents(spark, tables_dir), ["doc_id"])
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("row.doc_id", "size", "source_size", "target", taken, "position").orderBy("position")
+    return mixed.select("row.doc_id", "size", "source_size", "target", taken, "position").orderBy("position", "doc_id")
 
 
 def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
