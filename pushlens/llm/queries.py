@@ -11,6 +11,7 @@ from pushlens.llm.line_templates import without_recurring_lines
 from pushlens.llm.near_duplicates import near_duplicates
 from pushlens.llm.outliers import STATISTICS, quality_verdicts
 from pushlens.llm.packing import pack_documents
+from pushlens.llm.shared_passages import without_shared_passages
 from pushlens.llm.site_templates import main_texts
 from pushlens.llm.storage import fresh_folder
 from pushlens.llm.token_counts import count_tokens
@@ -73,3 +74,8 @@ def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> D
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_texts(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one holds."""
+    return without_shared_passages(documents(spark, tables_dir)).drop("kept")
