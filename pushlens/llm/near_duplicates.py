@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
         drawn = F.xxhash64("set_id", "band", F.lit(rounds))
         pairs = star_pairs(buckets, F.struct(-F.col("company"), "set_id") if rounds == 0 else drawn)
         large, small = F.greatest("n_shingles", "n_hub"), F.least("n_shingles", "n_hub")
-        pairs = pairs.where(100 * small >= percent * large).select("a", "b").distinct()
+        # Stored, so that Spark knows how few the pairs of later rounds are and leaves the sets in place.
+        pairs = stored(pairs.where(100 * small >= percent * large).select("a", "b").distinct(), "pairs")
         found = stored(confirmed(pairs, candidates, percent), "links")
         rounds, quiet = rounds + 1, quiet + 1
         if found.isEmpty():
