@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from helpers import spark_rows
 from pushlens.operators.windows import number_within
 from pushlens.plans.consumption import consumption_backfill
 from pushlens.sources import SchemaMismatch, load_tables, scan_hits, table_path

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from helpers import assert_matches_sql
 from pushlens.plans import (
     alert_reports,
     audits,

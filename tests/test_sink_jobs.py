@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from helpers import spark_rows
 from made_up_tables import DAYS, made_up_alerts, made_up_hits
 from pushlens.plans.consumption import consumption_daily, consumption_for_days
 from pushlens.session import fresh_work_dir
