@@ -66,3 +66,8 @@ def event_plays(code: str, name: str, events: str = "event_list") -> Column:
 def event_minutes(code: str, name: str, events: str = "event_list") -> Column:
     """Whole seconds of event ``code`` summed, then divided once by 60."""
     return (F.coalesce(F.sum(event_seconds(events, code)), F.lit(0)) / 60.0).alias(name)
+
+
+def estimated_distinct(column: str, lg_k: int) -> Column:
+    """Estimated count of distinct non-NULL values, from a sketch that grows with the group up to 2**lg_k registers."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0))

@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 
 from pushlens.functions import VIDEO_SECONDS, device_os, event_seconds
 from pushlens.operators.filters import DateLike, push_app_hits
+from pushlens.operators.measures import estimated_distinct
 from pushlens.plans.consumption import MAIN_SUITE
 from pushlens.sources import load_tables
 
-# Relative standard deviation of the HyperLogLog++ estimates.  Daily groups are few
-# (days x properties x OS), so a fine sketch costs little memory per group.
-DISTINCT_RSD = 0.008
+# Size of the distinct-count sketches, for a relative standard error of about 0.7%.
+# Small groups take small sketches.
+DISTINCT_LG_K = 14
 # Accuracy of percentile_approx: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_uniques(hits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_uniques(hits: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per day, property and OS: exact rows and estimated distinct visitors and visits."""
     return hits.withColumn("device_os", device_os("app_id")).groupBy("hit_date", "suite", "device_os").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("visitor_id", rsd).alias("approx_visitors"),
-        F.approx_count_distinct("visit_id", rsd).alias("approx_visits"))
+        estimated_distinct("visitor_id", lg_k).alias("approx_visitors"),
+        estimated_distinct("visit_id", lg_k).alias("approx_visits"))
 
 
 def top_alert_texts(hits: DataFrame, suite: str = MAIN_SUITE, date_from: DateLike = "2024-03-01",

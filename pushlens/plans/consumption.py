@@ -21,13 +21,13 @@ from pushlens.operators.filters import (
     previous_day,
     push_app_hits,
 )
+from pushlens.operators.measures import estimated_distinct
 from pushlens.sources import METRICS_COLUMNS, load_tables
 
 # The main analytics property.
 MAIN_SUITE = "scorelineglobal"
-# Relative standard deviation of the approximate backfill's visitor and visit counts: HyperLogLog++
-# precision 13, about 4 standard deviations inside a 5% error, at 5 KiB per group and counter.
-BACKFILL_DISTINCT_RSD = 0.014
+# Size of the approximate backfill's visitor and visit sketches, for a relative standard error of about 1%.
+BACKFILL_DISTINCT_LG_K = 13
 
 BACKFILL_COLUMNS = [
     "ds", "device_os", "tracking_arena", "alert_text_ascii", "has_emojis", "category", "category_arena",
@@ -61,7 +61,7 @@ def consumption_backfill(
         filter_date_range(alerts, "send_date", alerts_from, last),
         push_app_hits(hits, suite, hits_from, last),
         BACKFILL_ALERT_KEYS,
-        distinct_count=(lambda c: F.approx_count_distinct(c, BACKFILL_DISTINCT_RSD)) if approximate
+        distinct_count=(lambda c: estimated_distinct(c, BACKFILL_DISTINCT_LG_K)) if approximate
         else F.count_distinct,
     )
     return report.withColumnRenamed("send_date", "ds").select(*BACKFILL_COLUMNS)

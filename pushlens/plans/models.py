@@ -53,9 +53,11 @@ def open_rate_model(alerts: DataFrame, train_before: DateLike = "2024-06-01",
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+    index = indexer.fit(train)
+    most_categories = max(map(len, index.labelsArray)) + 1  # one more for values not seen in training
     gbt = GBTRegressor(labelCol="open_rate_pct", featuresCol="features", lossType="absolute",
-                       maxIter=max_iter, maxDepth=5, maxBins=128, stepSize=0.1, seed=seed)
-    model = Pipeline(stages=[indexer, assembler, gbt]).fit(train)
+                       maxIter=max_iter, maxDepth=5, maxBins=max(128, most_categories), stepSize=0.1, seed=seed)
+    model = Pipeline(stages=[index, assembler, gbt]).fit(train)
     return model.transform(scoring).select(
         *["send_date", "send_time", "message", "alert_platform", "category", "audience", "send_week"],
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_open_rate_pct"))
