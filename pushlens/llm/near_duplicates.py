@@ -111,44 +111,50 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """`node` and `root` (the smallest node reachable) for all nodes of the links (a, b).
+    """`node` and `root`, the smallest node reachable over the links (a, b), for all nodes but the roots themselves.
 
     Alternates large-star and small-star steps, each of which hangs nodes on smaller neighbours, until
-    nothing changes. Every step is a few shuffles of the links; each is stored.
+    every node hangs on its root alone. Every step is a few shuffles of the links; each is stored.
     """
-    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     while True:
+        edges = stored(edges, "edges")
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above")).union(edges.select("b", F.lit(0)))
+        chained = ends.groupBy("node").agg(F.sum("above").alias("above"), F.min("above").alias("least")).where("above > 1 OR above = 1 AND least = 0")
+        if chained.isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = stored(large.where("a != b").distinct(), "edges")
+        large = stored(large, "edges")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m"))
-        edges = stored(small.where("a != b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            roots = edges.groupBy("a").agg(F.min("b").alias("root"))
-            return roots.select(F.col("a").alias("node"), "root").union(edges.select("b", "b").distinct())
-        before = now
+        edges = small.where("a != b").distinct()
 
 
 def star_pairs(buckets: DataFrame, rank: Column) -> DataFrame:
     """Pairs (a, b) of each bucket's members with its hub, the member of least `rank`, if in another group."""
     hubs = buckets.groupBy("band", "bucket").agg(F.min_by(F.struct("set_id", "root", "n_shingles"), rank).alias("hub"))
     pairs = buckets.join(hubs, ["band", "bucket"]).where("root != hub.root")
-    return pairs.select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"),
-                        "n_shingles", F.col("hub.n_shingles").alias("n_hub"))
+    member, hub = F.struct("set_id", "root"), F.struct("hub.set_id", "hub.root")
+    return pairs.select(F.least(member, hub).alias("a"), F.greatest(member, hub).alias("b"), "n_shingles", F.col("hub.n_shingles").alias("n_hub"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets share `percent` of their union."""
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    sizes = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"), (F.size("of_a") + F.size("of_b")).alias("sum"))
+    """The groups (a, b) of the pairs whose full shingle sets share `percent` of their union."""
+    both = (pairs.join(sets.select(F.col("set_id").alias("id_a"), F.col("shingles").alias("of_a")), F.col("a.set_id") == F.col("id_a"))
+            .join(sets.select(F.col("set_id").alias("id_b"), F.col("shingles").alias("of_b")), F.col("b.set_id") == F.col("id_b")))
+    sizes = both.select(F.col("a.root").alias("a"), F.col("b.root").alias("b"), F.size(F.array_intersect("of_a", "of_b")).alias("common"),
+                        (F.size("of_a") + F.size("of_b")).alias("sum"))
     return sizes.where(100 * F.col("common") >= percent * (F.col("sum") - F.col("common"))).select("a", "b")
 
 
+def regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows with each `root` that is a node of `merged` replaced by that node's root."""
+    merged = merged.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    return rows.join(merged, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+
+
 def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80) -> DataFrame:
     """Each row's `key`, n_shingles and component_id, the smallest key reachable over links.
 
@@ -168,27 +174,26 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
     candidates = full_sets(texts, size).join(buckets.select("set_id").distinct(), "set_id", "left_semi")
     candidates = stored(candidates.dropDuplicates(["set_id"]), "shingle-sets")
 
-    roots = buckets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).distinct()
-    links, rounds, quiet = None, 0, 0
+    grouped, rounds, quiet = signed.select(key, "n_shingles", "set_id", F.col("set_id").alias("root")), 0, 0
     while quiet < 2:
         drawn = F.xxhash64("set_id", "band", F.lit(rounds))
         pairs = star_pairs(buckets, F.struct(-F.col("company"), "set_id") if rounds == 0 else drawn)
         large, small = F.greatest("n_shingles", "n_hub"), F.least("n_shingles", "n_hub")
         # Stored, so that Spark knows how few the pairs of later rounds are and leaves the sets in place.
         pairs = stored(pairs.where(100 * small >= percent * large).select("a", "b").distinct(), "pairs")
-        found = stored(confirmed(pairs, candidates, percent), "links")
         rounds, quiet = rounds + 1, quiet + 1
+        if pairs.isEmpty():
+            continue
+        found = stored(confirmed(pairs, candidates, percent), "links")
         if found.isEmpty():
             continue
-        links, quiet = found if links is None else links.union(found), 0
-        roots = stored(connected(links), "roots")
-        known = roots.select(F.col("node").alias("set_id"), F.col("root").alias("new_root"))
-        buckets = buckets.drop("root").join(known, "set_id", "left").withColumn("root", F.coalesce("new_root", "set_id")).drop("new_root")
+        # Links join whole groups, so that each round works on the groups that the last one left.
+        merged, quiet = connected(found), 0
+        grouped, buckets = regrouped(grouped, merged), regrouped(buckets, merged)
         mixed = buckets.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         buckets = stored(buckets.join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi"), "buckets")
 
-    grouped = signed.select(key, "n_shingles", "set_id").join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
+    grouped = stored(grouped, "groups")
     smallest = grouped.where("root IS NOT NULL").groupBy("root").agg(F.min(key).alias("component_id"))
     return grouped.join(smallest, "root", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
 
