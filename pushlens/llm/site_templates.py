@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: A subtree is template from so many different texts of a host on, if they are this share of them at least.
 MIN_TEXTS, MIN_SHARE = 5, 0.1
+#: Tasks that a host's pages are spread over; its templates are sent to each.
+SALTS = 32
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -141,4 +143,6 @@ def main_texts(pages: DataFrame) -> DataFrame:
                                   names=["page_id", "url", "text", "n_chars"])
 
     schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, text string, n_chars bigint"
-    return with_host(pages).join(site_templates(pages), "host", "left").select("page_id", "url", "html", "templates").mapInArrow(extract, schema)
+    salted = with_host(pages).withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
+    templates = site_templates(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(templates, ["host", "salt"], "left").select("page_id", "url", "html", "templates").mapInArrow(extract, schema)
