@@ -3,7 +3,8 @@
 Texts are equal when identical after lower-casing A-Z. Each task first reduces its own copies to one
 row, so a text that a third of the corpus repeats reaches the shuffle a few times per task; salts spread
 those rows over tasks, and one row per salt meets at the end. Every stage groups by the content itself,
-never by a digest alone. Texts whose digest occurs once have no equal and skip these stages.
+never by a digest alone. Contents travel compressed: compression is lossless and always gives the same
+bytes for the same text, so comparing the compressed bytes compares the texts.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def local_copies(docs: DataFrame, key: str) -> DataFrame:
                 group[1] += 1
             if found:
                 yield pa.record_batch([
-                    pa.array([hashlib.sha256(t).digest() for t in found], pa.binary()), pa.array(list(found), pa.binary()),
+                    pa.array([hashlib.sha256(t).digest() for t in found], pa.binary()), pa.array([pa.compress(t, "zstd", asbytes=True) for t in found], pa.binary()),
                     pa.array([g[0] for g in found.values()], batch.column(key).type), pa.array([g[1] for g in found.values()], pa.int64()),
                 ], names=["digest", "content", "keep", "copies"])
 
@@ -57,14 +58,12 @@ def local_copies(docs: DataFrame, key: str) -> DataFrame:
     return docs.select(key, "text").mapInArrow(combine, schema)
 
 
-def equal_texts(docs: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
-    """digest, content, largest key and group size of the texts whose digest is in `repeated`."""
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+def equal_texts(docs: DataFrame, key: str) -> DataFrame:
+    """The digest, largest key and group size of every different text."""
     salted = local_copies(docs, key).withColumn("salt", F.pmod(F.xxhash64("keep", "copies"), F.lit(SALTS)).cast("int"))
     totals = F.max("keep").alias("keep"), F.sum("copies").alias("copies")
-    return (salted.join(repeated.select("digest", salts), ["digest", "salt"], "left_semi")
-            .groupBy("digest", "salt", "content").agg(*totals)
-            .groupBy("digest", "content").agg(*totals))
+    combined = salted.groupBy("digest", "salt", "content").agg(*totals)
+    return combined.groupBy("digest", "content").agg(*totals).drop("content")
 
 
 def exact_copies(docs: DataFrame, key: str) -> DataFrame:
@@ -75,12 +74,11 @@ def exact_copies(docs: DataFrame, key: str) -> DataFrame:
     gives no rows.
     """
     ids = stored(digests(docs, key).groupBy("digest", key).agg(F.count("*").alias("rows")), "text-digests")
-    repeated = stored(ids.groupBy("digest").agg(F.sum("rows").alias("rows")).where("rows > 1").select("digest"), "repeated-digests")
-    groups = stored(equal_texts(docs, key, repeated).withColumn("content", F.sha2("content", 512)), "equal-texts")
+    groups = stored(equal_texts(docs, key), "equal-texts")
     if not groups.groupBy("digest").count().where("count > 1").isEmpty():
         raise ValueError("different texts share a SHA-256 digest")
     same = ids[key].eqNullSafe(F.coalesce("keep", ids[key]))
-    copies = ids.join(groups.drop("content"), "digest", "left").select(
+    copies = ids.join(groups.where("copies > 1"), "digest", "left").select(
         key, "digest", F.coalesce("keep", key).alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"),
         same.alias("largest"), F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row"))
     return copies.select(key, "keep_id", "group_size", (F.col("largest") & (F.col("row") == 1)).alias("kept"),
