@@ -6,7 +6,8 @@ estimate unbiased (optimal densification). Sets that agree on a band of ROWS bin
 
 Within a bucket, members are compared with hubs only, never all with all. The first hub is the member that
 shares most buckets overall: copies edited from one original link to that original, not always to one
-another. Later rounds draw other hubs where a bucket still spans several groups, until two in a row find no link.
+another. Where a bucket still spans several groups, later rounds draw DRAWS groups of it and one hub of each,
+until a round finds no link. Drawing groups, not members, lets a lone text meet every member of a large group.
 Links are confirmed on the full shingle sets. Equal sets are handled as one.
 """
 
@@ -25,6 +26,7 @@ from pushlens.llm.text_arrays import Block, blocks, grouped_order, mix, shingle_
 #: A pair at the limit of 80% shares a given band with probability 0.41, and none of the 24 in three cases of a million.
 ROWS, BANDS = 4, 24
 BINS = ROWS * BANDS
+DRAWS = 3
 LOAN_ORDERS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), 1)
 
 
@@ -132,10 +134,11 @@ def connected(links: DataFrame) -> DataFrame:
         edges = small.where("a != b").distinct()
 
 
-def star_pairs(buckets: DataFrame, rank: Column) -> DataFrame:
-    """Pairs (a, b) of each bucket's members with its hub, the member of least `rank`, if in another group."""
-    hubs = buckets.groupBy("band", "bucket").agg(F.min_by(F.struct("set_id", "root", "n_shingles"), rank).alias("hub"))
-    pairs = buckets.join(hubs, ["band", "bucket"]).where("root != hub.root")
+def star_pairs(buckets: DataFrame, ranks: list[Column]) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with its hubs, the members of least rank by each of `ranks`, if in another group."""
+    hubs = buckets.groupBy("band", "bucket").agg(F.array_distinct(F.array(
+        *[F.min_by(F.struct("set_id", "root", "n_shingles"), rank) for rank in ranks])).alias("hubs"))
+    pairs = buckets.join(hubs, ["band", "bucket"]).withColumn("hub", F.explode("hubs")).where("root != hub.root")
     member, hub = F.struct("set_id", "root"), F.struct("hub.set_id", "hub.root")
     return pairs.select(F.least(member, hub).alias("a"), F.greatest(member, hub).alias("b"), "n_shingles", F.col("hub.n_shingles").alias("n_hub"))
 
@@ -174,21 +177,20 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
     candidates = full_sets(texts, size).join(buckets.select("set_id").distinct(), "set_id", "left_semi")
     candidates = stored(candidates.dropDuplicates(["set_id"]), "shingle-sets")
 
-    grouped, rounds, quiet = signed.select(key, "n_shingles", "set_id", F.col("set_id").alias("root")), 0, 0
-    while quiet < 2:
-        drawn = F.xxhash64("set_id", "band", F.lit(rounds))
-        pairs = star_pairs(buckets, F.struct(-F.col("company"), "set_id") if rounds == 0 else drawn)
+    grouped, draw = signed.select(key, "n_shingles", "set_id", F.col("set_id").alias("root")), 0
+    ranks = [F.struct(-F.col("company"), "set_id")]
+    while True:
+        pairs = star_pairs(buckets, ranks)
         large, small = F.greatest("n_shingles", "n_hub"), F.least("n_shingles", "n_hub")
         # Stored, so that Spark knows how few the pairs of later rounds are and leaves the sets in place.
         pairs = stored(pairs.where(100 * small >= percent * large).select("a", "b").distinct(), "pairs")
-        rounds, quiet = rounds + 1, quiet + 1
-        if pairs.isEmpty():
-            continue
         found = stored(confirmed(pairs, candidates, percent), "links")
-        if found.isEmpty():
-            continue
+        if draw and found.isEmpty():
+            break
+        ranks = [F.struct(F.xxhash64("root", "band", F.lit(i)), F.xxhash64("set_id", "band", F.lit(i))) for i in range(draw, draw + DRAWS)]
+        draw += DRAWS
         # Links join whole groups, so that each round works on the groups that the last one left.
-        merged, quiet = connected(found), 0
+        merged = connected(found)
         grouped, buckets = regrouped(grouped, merged), regrouped(buckets, merged)
         mixed = buckets.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         buckets = stored(buckets.join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi"), "buckets")
