@@ -46,7 +46,6 @@ from pushlens.functions import (
     tracking_arena,
     weekday_name,
 )
-from pushlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from pushlens.operators.measures import alert_counters
 from pushlens.sources.schemas import ALERTS_SCHEMA
 
@@ -77,12 +76,11 @@ def _match(hits: DataFrame, alerts: DataFrame) -> Column:
     )
 
 
-def attribute_hits(alerts: DataFrame, hits: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attribute_hits(alerts: DataFrame, hits: DataFrame) -> DataFrame:
     """Every alert row with each hit it is credited with; alerts without hits keep NULL hit columns."""
     a = _alert_keyed(alerts.select(*ALERT_COLUMNS))
     h = _hit_keyed(hits, *PAIR_HIT_COLUMNS)
-    small = broadcast_if_small(a, max_broadcast_rows)
-    pairs = h.join(small, _match(h, small), "inner").select(*ALERT_COLUMNS, *PAIR_HIT_COLUMNS)
+    pairs = h.join(a, _match(h, a), "inner").select(*ALERT_COLUMNS, *PAIR_HIT_COLUMNS)
     hit_keys = h.select("_h_key", "hit_date", "_h_plat").distinct()
     lonely = a.join(hit_keys, _match(hit_keys, a), "left_anti")
     hit_types = {f.name: f.dataType for f in hits.schema.fields}
@@ -113,17 +111,15 @@ def group_alerts(alerts: DataFrame, alert_keys: list[str]) -> DataFrame:
 HIT_TOTAL_KEYS = ["_h_key", "hit_date", "_h_plat"]
 
 
-def attributable_hit_rows(hits: DataFrame, grouped_alerts: DataFrame,
-                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attributable_hit_rows(hits: DataFrame, grouped_alerts: DataFrame) -> DataFrame:
     """Hits whose attribution key some alert carries, with their labels and event values.
 
-    The key test runs first, as a broadcast semi-join, so the text and event
-    parsing only touch hits that can be credited.
+    The key test runs first, as a semi-join (a broadcast one while the keys are few), so the text
+    and event parsing only touch hits that can be credited.
     """
     keyed = _hit_keyed(hits, "hit_date", "visitor_id", "visit_id", "hit_type", "app_id", "tracking_code",
                        "alert_text", "event_list")
-    alert_key_set = broadcast_if_small(grouped_alerts.select("_a_key", "send_date", "_a_plat").distinct(),
-                                       max_broadcast_rows)
+    alert_key_set = grouped_alerts.select("_a_key", "send_date", "_a_plat").distinct()
     keyed = keyed.join(alert_key_set, _match(keyed, alert_key_set), "left_semi")
     return keyed.select(
         *HIT_TOTAL_KEYS, "visitor_id", "visit_id",
@@ -204,7 +200,6 @@ def consumption_report(
     hits: DataFrame,
     alert_keys: list[str],
     distinct_count=F.count_distinct,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hit_labels: list[str] = HIT_LABELS,
 ) -> DataFrame:
     """Delivery counters and consumption per report group.
@@ -220,6 +215,6 @@ def consumption_report(
     alert group and send time).
     """
     grouped_alerts = group_alerts(alerts, alert_keys)
-    rows = attributable_hit_rows(hits, grouped_alerts, max_broadcast_rows)
+    rows = attributable_hit_rows(hits, grouped_alerts)
     totals = hit_totals(rows, hit_labels, distinct_count)
     return combine_report(grouped_alerts, totals, alert_keys, hit_labels)

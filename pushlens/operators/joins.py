@@ -1,28 +1,10 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join helpers. Which side is broadcast is left to Spark, by bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may hold and still be broadcast.  Alert tables hold one row per
-# send, platform and audience: their size follows editorial volume, not traffic.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most one row more."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is checked to be small, else ``df`` unchanged.
-
-    Beyond the limit the join falls back to a shuffle join, which AQE may
-    still convert or split for skew at run time.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def latest_before(
     left: DataFrame,
@@ -33,20 +15,20 @@ def latest_before(
     window: Column,
     left_id: str,
     right_fields: list[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """As-of join: for each left row, the right row with equal ``on`` keys and the latest time in the window.
 
-    A right row qualifies when ``right_time <= left_time < right_time + window``.  The right side is
-    the small one and is broadcast after a size check; the latest candidate per ``left_id`` is a
+    A right row qualifies when ``right_time <= left_time < right_time + window``.  It is listed under
+    every day that its window touches and the join includes the day, so a key that recurs through
+    all history meets only the right rows of its own days.  The latest candidate per ``left_id`` is a
     ``max`` over a struct led by the time, a mergeable aggregate, so no left key is sorted whole.
     Ties on time go to the largest remaining fields.  Left rows without a candidate are dropped.
     """
-    small = broadcast_if_small(right.select(*on, right_time, *right_fields), max_broadcast_rows)
-    cond = None
+    days = F.sequence(F.to_date(right_time), F.to_date(F.col(right_time) + window))
+    small = right.select(*on, right_time, *right_fields, F.explode(days).alias("_day"))
+    cond = F.to_date(left[left_time]) == small["_day"]
     for c in on:
-        term = left[c] == small[c]
-        cond = term if cond is None else cond & term
+        cond = cond & (left[c] == small[c])
     cond = cond & (small[right_time] <= left[left_time]) & (left[left_time] < small[right_time] + window)
     candidates = left.select(left_id, *on, left_time).join(small, cond, "inner").select(
         left[left_id].alias(left_id), F.struct(small[right_time].alias(right_time),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from pushlens.functions import ascii_key
-from pushlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -38,11 +37,8 @@ def limit_rows(df: DataFrame, n: int, order: list[Column] | None = None) -> Data
     return (df.orderBy(*order) if order else df).limit(n)
 
 
-def join_on_text(hits: DataFrame, alerts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Many-to-many inner join of hits to alerts on the strict ASCII key of their texts alone.
-
-    Alerts are the small side and are broadcast after a size check.
-    """
+def join_on_text(hits: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Many-to-many inner join of hits to alerts on the strict ASCII key of their texts alone."""
     h = hits.withColumn("_text_key", ascii_key("alert_text"))
-    a = broadcast_if_small(alerts.withColumn("_text_key", ascii_key("message")), max_broadcast_rows)
+    a = alerts.withColumn("_text_key", ascii_key("message"))
     return h.join(a, "_text_key", "inner").drop("_text_key")

@@ -2,12 +2,9 @@
 
 ``row_number().over(Window.partitionBy(key))`` sorts every row of a key in a
 single task, so one huge visit (a shared fallback cookie, a bot) stalls the
-stage.  ``number_within`` instead range-partitions on (key, order), so a hot
-key is cut into several contiguous slices, numbers rows inside each
-(partition, key) slice, and adds to each slice the row count of the same
-key's earlier slices.  Only the first and last key of a range partition can
-have slices elsewhere, so the offsets table holds at most two rows per
-partition and is broadcast with that bound.
+stage.  ``number_within`` cuts each key into slices by a value that follows
+the order, such as the hour, numbers rows inside each slice, and adds the row
+count of the key's earlier slices.
 """
 
 from __future__ import annotations
@@ -16,35 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_within(
-    df: DataFrame,
-    key: str,
-    order: list[Column],
-    name: str = "row_num",
-    num_partitions: int | None = None,
-) -> DataFrame:
+def number_within(df: DataFrame, key: str, order: list[Column], slices: Column, name: str = "row_num") -> DataFrame:
     """Add ``name``: 1, 2, 3 ... within each non-NULL ``key`` in ``order`` (a total order).
 
-    ``order`` holds sort expressions such as ``F.col('ts').asc_nulls_first()``.
+    ``order`` holds sort expressions such as ``F.col('ts').asc_nulls_first()``.  ``slices`` is never
+    NULL and never falls along that order.  The rows are shuffled once, by key and slice; the counts
+    come from a second scan of those two columns, one row per slice after partial aggregation.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", key).orderBy(*order))
-    )
-    edges = local.groupBy("_slice").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    edge_keys = edges.select(F.col("_lo").alias(key)).union(edges.select(F.col("_hi").alias(key))).distinct()
-    slice_sizes = (
-        local.join(F.broadcast(edge_keys), key, "left_semi")
-        .groupBy("_slice", key)
-        .agg(F.max("_local").alias("_size"))
-    )
+    sliced = df.withColumn("_slice", slices)
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_sizes.select("_slice", key, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size")).select(
+        key, "_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order)))
     return (
-        local.join(F.broadcast(offsets), ["_slice", key], "left")
+        local.join(offsets, [key, "_slice"], "left")
         .withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
         .drop("_slice", "_local", "_offset")
     )

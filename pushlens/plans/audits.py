@@ -19,7 +19,6 @@ from pushlens.operators.filters import (
     search_ordered_terms,
     segment_app,
 )
-from pushlens.operators.joins import broadcast_if_small
 from pushlens.operators.reports import distinct_rows, join_on_text
 from pushlens.plans.consumption import MAIN_SUITE
 from pushlens.sources import load_tables
@@ -83,7 +82,6 @@ def text_match_pairs(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE
     a = (alerts.where(F.col("message").isNotNull())
          .groupBy("send_date", "message").agg(F.count(F.lit(1)).alias("alert_rows"))
          .withColumn("_key", ascii_key("message")))
-    a = broadcast_if_small(a)
     return h.join(a, (h["_key"] == a["_key"]) & (h["hit_date"] == a["send_date"])).select(
         F.col("hit_date").alias("match_date"), "alert_text", "message", "hit_rows", "alert_rows")
 

@@ -26,7 +26,7 @@ from pushlens.functions import (
     send_time_hms,
 )
 from pushlens.operators.filters import DateLike, as_date, filter_date_range, push_app_hits
-from pushlens.operators.joins import broadcast_if_small, latest_before
+from pushlens.operators.joins import latest_before
 from pushlens.plans.alert_reports import alert_counters_latest
 from pushlens.plans.consumption import MAIN_SUITE
 from pushlens.sources import load_tables
@@ -47,9 +47,8 @@ def alert_keyed(alerts: DataFrame, *cols: str) -> DataFrame:
 
 
 def alert_key_set(alerts: DataFrame) -> DataFrame:
-    """Distinct non-NULL attribution keys of the alerts, broadcast when their number is checked small."""
-    keys = alert_keyed(alerts).where(F.col("key").isNotNull() & F.col("day").isNotNull()).distinct()
-    return broadcast_if_small(keys)
+    """Distinct non-NULL attribution keys of the alerts."""
+    return alert_keyed(alerts).where(F.col("key").isNotNull() & F.col("day").isNotNull()).distinct()
 
 
 def _range(hits, alerts, suite, day_from, day_to):
@@ -108,7 +107,7 @@ def hit_text_variants(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUIT
     h, a = _range(hits, alerts, suite, day_from, day_to)
     texts = hit_keyed(h, "alert_text", "hit_id").groupBy(*KEY, "alert_text").agg(
         F.count_distinct("hit_id").alias("_hits"))
-    sends = broadcast_if_small(alert_keyed(a, "message").where(F.col("key").isNotNull()).distinct())
+    sends = alert_keyed(a, "message").where(F.col("key").isNotNull()).distinct()
     pairs = texts.join(sends, KEY, "inner").groupBy(F.col("day").alias("send_date"), "message", "alert_text").agg(
         F.sum("_hits").cast("long").alias("hits"))
     return pairs.select(
@@ -133,7 +132,7 @@ def key_match_comparison(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_S
         for k in keys:
             present = present & F.col(k).isNotNull()
         per_key = hk.where(present).groupBy("day", "plat", *keys).agg(F.count_distinct("hit_id").alias("_hits"))
-        msgs = broadcast_if_small(messages.groupBy("day", "plat", *keys).agg(F.count(F.lit(1)).alias("_msgs")))
+        msgs = messages.groupBy("day", "plat", *keys).agg(F.count(F.lit(1)).alias("_msgs"))
         return per_key.join(msgs, ["day", "plat", *keys]).groupBy("day").agg(
             F.sum(F.col("_hits") * F.col("_msgs")).cast("long").alias(name))
 
@@ -147,8 +146,7 @@ def double_credited_hits(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_S
                          day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30") -> DataFrame:
     """Per day, hits credited to more than one distinct send (message, time, audience, platform)."""
     h, a = _range(hits, alerts, suite, day_from, day_to)
-    credits = broadcast_if_small(
-        alert_keyed(a, "message", "send_time", "audience", "alert_platform").where(F.col("key").isNotNull())
+    credits = (alert_keyed(a, "message", "send_time", "audience", "alert_platform").where(F.col("key").isNotNull())
         .groupBy(*KEY).agg(F.count_distinct(
             F.struct("message", "send_time", "audience", "alert_platform")).alias("_credits")))
     per_key = hit_keyed(h, "hit_id").groupBy(*KEY).agg(F.count_distinct("hit_id").alias("_hits"))
@@ -162,8 +160,7 @@ def minutes_after_send(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUI
                        day_from: DateLike = "2024-03-15", day_to: DateLike = "2024-06-30") -> DataFrame:
     """Credited hits by whole minutes between send and hit, per platform, clamped to [-61, 240]."""
     h, a = _range(hits, alerts, suite, day_from, day_to)
-    sends = broadcast_if_small(
-        alert_keyed(a, send_time_hms("send_time").alias("hms"))
+    sends = (alert_keyed(a, send_time_hms("send_time").alias("hms"))
         .where(F.col("key").isNotNull() & F.col("hms").isNotNull())
         .groupBy(*KEY, "hms").agg(F.count(F.lit(1)).alias("_rows")))
     paired = hit_keyed(h.where(F.col("hit_ts").isNotNull()), "hit_id", "visitor_id", "hit_ts").join(sends, KEY)
@@ -186,7 +183,7 @@ def send_hour_profile(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUIT
     totals = sends.groupBy("send_hour", F.col("plat").alias("platform_key")).agg(
         F.count(F.lit(1)).alias("sends"), F.coalesce(F.sum("opens"), F.lit(0)).alias("opens"),
         F.coalesce(F.sum("deliveries"), F.lit(0)).alias("deliveries"))
-    hour_keys = broadcast_if_small(sends.where(F.col("key").isNotNull()).select("send_hour", *KEY).distinct())
+    hour_keys = sends.where(F.col("key").isNotNull()).select("send_hour", *KEY).distinct()
     visitors = hit_keyed(h, "visitor_id").where(F.col("visitor_id").isNotNull()).select(*KEY, "visitor_id").distinct()
     uniques = visitors.join(hour_keys, KEY).groupBy("send_hour", F.col("plat").alias("platform_key")).agg(
         F.count_distinct("visitor_id").alias("uniques"))
@@ -202,9 +199,8 @@ def next_day_spillover(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUI
     key_rows = alert_keyed(filter_date_range(alerts, "send_date", as_date(day_from) - dt.timedelta(days=1), day_to))
     key_rows = key_rows.where(F.col("key").isNotNull() & F.col("day").isNotNull()).distinct()
     h = hit_keyed(push_app_hits(hits, suite, day_from, day_to), "hit_id", "visitor_id")
-    same_day = broadcast_if_small(key_rows.withColumn("_credited", F.lit(True)))
-    prev_day = broadcast_if_small(
-        key_rows.select(F.date_add("day", 1).alias("day"), "key", "plat").withColumn("_prev", F.lit(True)))
+    same_day = key_rows.withColumn("_credited", F.lit(True))
+    prev_day = key_rows.select(F.date_add("day", 1).alias("day"), "key", "plat").withColumn("_prev", F.lit(True))
     flagged = h.join(same_day, KEY, "left").join(prev_day, KEY, "left")
     # Repeated deliveries of a hit are copies, so one row per (day, hit) carries its flags; only
     # the visitor count stays distinct.
@@ -556,7 +552,7 @@ def alert_send_history(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUI
         F.max("send_date").alias("last_send_date"),
         F.coalesce(F.sum("opens"), F.lit(0)).alias("opens"),
         F.coalesce(F.sum("deliveries"), F.lit(0)).alias("deliveries"))
-    message_keys = broadcast_if_small(sends.where(F.col("key").isNotNull()).select("message", *KEY).distinct())
+    message_keys = sends.where(F.col("key").isNotNull()).select("message", *KEY).distinct()
     people = hit_keyed(h, "visitor_id", "visit_id").where(F.col("key").isNotNull()).distinct()
     reached = people.join(message_keys, KEY).groupBy("message").agg(
         F.count_distinct("visitor_id").alias("visitors"), F.count_distinct("visit_id").alias("visits"))
@@ -600,7 +596,7 @@ def arena_week_consumption(hits: DataFrame, alerts: DataFrame, suite: str = MAIN
     totals = sends.groupBy("send_week", "category_arena").agg(
         F.count(F.lit(1)).alias("sends"), F.coalesce(F.sum("opens"), F.lit(0)).alias("opens"),
         F.coalesce(F.sum("deliveries"), F.lit(0)).alias("deliveries"))
-    groups = broadcast_if_small(sends.where(F.col("key").isNotNull())
+    groups = (sends.where(F.col("key").isNotNull())
                                 .select(*KEY, "send_week", "category_arena").distinct())
     credited = hit_keyed(h, "hit_id", "visitor_id", "visit_id",
                          F.coalesce(F.col("hit_type") == 0, F.lit(False)).alias("is_page_view")).join(groups, KEY)

@@ -72,9 +72,11 @@ def flag_page_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_hits(hits: DataFrame) -> DataFrame:
     """Number each visit's hits by time (NULL first), ties broken by hit id."""
+    hour = F.unix_date(F.to_date("hit_ts")) * 24 + F.hour("hit_ts")
     return number_within(
         hits.select("hit_id", "visit_id", "hit_ts"), "visit_id",
-        [F.col("hit_ts").asc_nulls_first(), F.col("hit_id").asc_nulls_first()], name="hit_rank",
+        [F.col("hit_ts").asc_nulls_first(), F.col("hit_id").asc_nulls_first()],
+        slices=F.coalesce(hour, F.lit(-(2**31))), name="hit_rank",
     ).select("hit_id", "visit_id", "hit_ts", "hit_rank")
 
 

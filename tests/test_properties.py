@@ -41,17 +41,22 @@ def test_alerts_before_first_hit_day_show_no_consumption(spark, sf01):
     assert early.where((F.col("uniques") != 0) | (F.col("page_views") != 0)).count() == 0
 
 
-def test_numbering_splits_a_hot_key_across_tasks(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_numbering_splits_a_hot_key_across_tasks(spark, reuse):
     # One made-up key holds a third of the rows; ties in the order are broken by id.
     hot = spark.range(0, 3000).select(F.lit("hot").alias("k"), (F.col("id") % 97).alias("t"), "id")
     cold = spark.range(3000, 9000).select((F.col("id") % 400).cast("string").alias("k"),
                                           (F.col("id") % 13).alias("t"), "id")
     df = hot.unionByName(cold)
     order = [F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first()]
-    got = number_within(df, "k", order, "n", num_partitions=16)
+    got = number_within(df, "k", order, F.floor(F.col("t") / 10), "n")
     from pyspark.sql import Window
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
-    assert spark_rows(got.select("k", "t", "id", "n")) == spark_rows(want.select("k", "t", "id", "n"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        assert spark_rows(got.select("k", "t", "id", "n")) == spark_rows(want.select("k", "t", "id", "n"))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_scan_rejects_missing_and_mistyped_columns(spark, sf001, tmp_path):
@@ -95,13 +100,25 @@ def test_latest_before_matches_brute_force(spark):
 def test_results_do_not_depend_on_the_broadcast_limit(spark, odd):
     from pushlens.operators.attribution import attribute_hits, consumption_report
     from pushlens.operators.filters import filter_date_range, push_app_hits
-    from pushlens.operators.joins import fits_broadcast
     from pushlens.plans.consumption import DAILY_ALERT_KEYS
 
     hits, alerts = load_tables(spark, odd, "hits", "alerts")
     h = push_app_hits(hits, "scorelineglobal", "2024-05-01", "2024-05-20")
     a = filter_date_range(alerts, "send_date", "2024-05-01", "2024-05-20")
-    assert not fits_broadcast(a, max_rows=1)
-    for build in (lambda n: consumption_report(a, h, DAILY_ALERT_KEYS, max_broadcast_rows=n),
-                  lambda n: attribute_hits(a, h, max_broadcast_rows=n)):
-        assert spark_rows(build(1)) == spark_rows(build(2_000_000))
+    builds = (lambda: consumption_report(a, h, DAILY_ALERT_KEYS), lambda: attribute_hits(a, h))
+    usual = [spark_rows(build()) for build in builds]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert [spark_rows(build()) for build in builds] == usual
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_open_rate_model_trains_with_hundreds_of_audiences(spark, sf001):
+    from pushlens.plans.models import open_rate_model
+
+    (alerts,) = load_tables(spark, sf001, "alerts")
+    # Made-up audience tags, more than the trees' default number of bins.
+    many = alerts.withColumn("audience", F.concat(F.lit("tag_"), F.pmod(F.xxhash64("message"), F.lit(300))))
+    assert open_rate_model(many).count() > 0
