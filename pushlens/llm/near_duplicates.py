@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushlens.llm.storage import stored
+from pushlens.llm.storage import discard, stored
 from pushlens.llm.text_arrays import Block, blocks, grouped_order, mix, shingle_hashes
 
 #: A pair at the limit of 80% shares a given band with probability 0.41, and none of the 24 in three cases of a million.
@@ -119,8 +119,11 @@ def connected(links: DataFrame) -> DataFrame:
     every node hangs on its root alone. Every step is a few shuffles of the links; each is stored.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    large = None
     while True:
         edges = stored(edges, "edges")
+        if large:
+            discard(large)
         ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above")).union(edges.select("b", F.lit(0)))
         chained = ends.groupBy("node").agg(F.sum("above").alias("above"), F.min("above").alias("least")).where("above > 1 OR above = 1 AND least = 0")
         if chained.isEmpty():
@@ -129,6 +132,7 @@ def connected(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = stored(large, "edges")
+        discard(edges)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m"))
         edges = small.where("a != b").distinct()
@@ -169,9 +173,10 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
         F.min(key).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     members = sets.select("set_id", "doc", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = stored(members.join(shared, ["band", "bucket"]), "buckets")
-    buckets = buckets.join(buckets.groupBy("set_id").agg(F.sum("n").alias("company")), "set_id")
+    crowded = stored(members.join(shared, ["band", "bucket"]), "buckets")
+    buckets = crowded.join(crowded.groupBy("set_id").agg(F.sum("n").alias("company")), "set_id")
     buckets = stored(buckets.withColumn("root", F.col("set_id")), "buckets")
+    discard(crowded)
 
     texts = docs.join(buckets.select(F.col("doc").alias(key)).distinct(), key, "left_semi")
     candidates = full_sets(texts, size).join(buckets.select("set_id").distinct(), "set_id", "left_semi")
@@ -185,16 +190,19 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
         # Stored, so that Spark knows how few the pairs of later rounds are and leaves the sets in place.
         pairs = stored(pairs.where(100 * small >= percent * large).select("a", "b").distinct(), "pairs")
         found = stored(confirmed(pairs, candidates, percent), "links")
+        discard(pairs)
         if draw and found.isEmpty():
             break
         ranks = [F.struct(F.xxhash64("root", "band", F.lit(i)), F.xxhash64("set_id", "band", F.lit(i))) for i in range(draw, draw + DRAWS)]
         draw += DRAWS
         # Links join whole groups, so that each round works on the groups that the last one left.
-        merged = connected(found)
+        merged, before = connected(found), buckets
         grouped, buckets = regrouped(grouped, merged), regrouped(buckets, merged)
         mixed = buckets.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         buckets = stored(buckets.join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi"), "buckets")
+        discard(before, found)
 
+    discard(buckets, candidates)
     grouped = stored(grouped, "groups")
     smallest = grouped.where("root IS NOT NULL").groupBy("root").agg(F.min(key).alias("component_id"))
     return grouped.join(smallest, "root", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))

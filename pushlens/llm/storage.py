@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Where `stored` wrote each table.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir; a temporary one is set only where none is named."""
@@ -32,4 +36,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The rows written as Parquet and read again: computed once, and safe from lost executors."""
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    rows = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _FOLDERS[rows] = folder
+    return rows
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that `stored` wrote in this run, once nothing reads them any more."""
+    for rows in tables:
+        spark = rows.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(rows))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
