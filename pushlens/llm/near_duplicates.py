@@ -8,7 +8,9 @@ Within a bucket, members are compared with hubs only, never all with all. The fi
 shares most buckets overall: copies edited from one original link to that original, not always to one
 another. Where a bucket still spans several groups, later rounds draw DRAWS groups of it and one hub of each,
 until a round finds no link. Drawing groups, not members, lets a lone text meet every member of a large group.
-Links are confirmed on the full shingle sets. Equal sets are handled as one.
+Links are confirmed on the full shingle sets. Before that, pairs go whose sets must differ too much: shingles are
+dealt over CELLS cells, and each cell that is odd in one set and even in the other holds a shingle that they do not
+share. This never loses a link. Equal sets are handled as one.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pushlens.llm.text_arrays import Block, blocks, grouped_order, mix, shingle_
 ROWS, BANDS = 4, 24
 BINS = ROWS * BANDS
 DRAWS = 3
+CELLS = 128
 LOAN_ORDERS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), 1)
 
 
@@ -72,6 +75,13 @@ def band_hashes(rows: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarra
     return total
 
 
+def odd_cells(rows: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
+    """CELLS bits for each text, as 64-bit numbers: whether its shingles in a cell are odd in number."""
+    cells = rows * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64)
+    odd = np.bincount(cells, minlength=n_texts * CELLS).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def set_ids(rows: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
     """16 bytes that name each text's shingle set; null where it is empty."""
     bounds = np.searchsorted(rows, np.arange(n_texts + 1))
@@ -81,7 +91,10 @@ def set_ids(rows: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
 
 
 def signatures(docs: DataFrame, key: str, size: int) -> DataFrame:
-    """`key`, n_shingles, set_id and bands of every text."""
+    """`key`, n_shingles, set_id, bands and odd cells of every text."""
+
+    def lists(values: np.ndarray, size: int) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, size, dtype=np.int32)), pa.array(values))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,10 +104,10 @@ def signatures(docs: DataFrame, key: str, size: int) -> DataFrame:
                 yield pa.record_batch([
                     batch.column(key).slice(start, end - start), pa.array(np.bincount(rows, minlength=len(block))),
                     set_ids(rows, hashes, len(block)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel())),
-                ], names=[key, "n_shingles", "set_id", "bands"])
+                    lists(bands.ravel(), BANDS), lists(odd_cells(rows, hashes, len(block)), CELLS // 64),
+                ], names=[key, "n_shingles", "set_id", "bands", "odd"])
 
-    schema = f"`{key}` {dict(docs.dtypes)[key]}, n_shingles bigint, set_id binary, bands array<bigint>"
+    schema = f"`{key}` {dict(docs.dtypes)[key]}, n_shingles bigint, set_id binary, bands array<bigint>, odd array<bigint>"
     return docs.select(key, "text").mapInArrow(sign, schema)
 
 
@@ -138,13 +151,19 @@ def connected(links: DataFrame) -> DataFrame:
         edges = small.where("a != b").distinct()
 
 
-def star_pairs(buckets: DataFrame, ranks: list[Column]) -> DataFrame:
-    """Pairs (a, b) of each bucket's members with its hubs, the members of least rank by each of `ranks`, if in another group."""
+def star_pairs(buckets: DataFrame, ranks: list[Column], percent: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's members with its hubs, the members of least rank by each of `ranks`.
+
+    Left out are pairs within a group and those whose sizes or odd cells rule out `percent`.
+    """
     hubs = buckets.groupBy("band", "bucket").agg(F.array_distinct(F.array(
-        *[F.min_by(F.struct("set_id", "root", "n_shingles"), rank) for rank in ranks])).alias("hubs"))
+        *[F.min_by(F.struct("set_id", "root", "n_shingles", "odd"), rank) for rank in ranks])).alias("hubs"))
     pairs = buckets.join(hubs, ["band", "bucket"]).withColumn("hub", F.explode("hubs")).where("root != hub.root")
     member, hub = F.struct("set_id", "root"), F.struct("hub.set_id", "hub.root")
-    return pairs.select(F.least(member, hub).alias("a"), F.greatest(member, hub).alias("b"), "n_shingles", F.col("hub.n_shingles").alias("n_hub"))
+    n, n_hub = F.col("n_shingles"), F.col("hub.n_shingles")
+    differing = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("hub.odd")[i])) for i in range(CELLS // 64))
+    possible = (100 * F.least(n, n_hub) >= percent * F.greatest(n, n_hub)) & ((100 + percent) * differing <= (100 - percent) * (n + n_hub))
+    return pairs.where(possible).select(F.least(member, hub).alias("a"), F.greatest(member, hub).alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -170,8 +189,8 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
     """
     signed = stored(signatures(docs, key, size), "signatures")
     sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(key).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    members = sets.select("set_id", "doc", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+        F.min(key).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("odd").alias("odd"))
+    members = sets.select("set_id", "doc", "n_shingles", "odd", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
     crowded = stored(members.join(shared, ["band", "bucket"]), "buckets")
     buckets = crowded.join(crowded.groupBy("set_id").agg(F.sum("n").alias("company")), "set_id")
@@ -185,10 +204,8 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
     grouped, draw = signed.select(key, "n_shingles", "set_id", F.col("set_id").alias("root")), 0
     ranks = [F.struct(-F.col("company"), "set_id")]
     while True:
-        pairs = star_pairs(buckets, ranks)
-        large, small = F.greatest("n_shingles", "n_hub"), F.least("n_shingles", "n_hub")
         # Stored, so that Spark knows how few the pairs of later rounds are and leaves the sets in place.
-        pairs = stored(pairs.where(100 * small >= percent * large).select("a", "b").distinct(), "pairs")
+        pairs = stored(star_pairs(buckets, ranks, percent), "pairs")
         found = stored(confirmed(pairs, candidates, percent), "links")
         discard(pairs)
         if draw and found.isEmpty():
