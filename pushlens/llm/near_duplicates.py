@@ -158,12 +158,16 @@ def star_pairs(buckets: DataFrame, ranks: list[Column], percent: int) -> DataFra
     """
     hubs = buckets.groupBy("band", "bucket").agg(F.array_distinct(F.array(
         *[F.min_by(F.struct("set_id", "root", "n_shingles", "odd"), rank) for rank in ranks])).alias("hubs"))
-    pairs = buckets.join(hubs, ["band", "bucket"]).withColumn("hub", F.explode("hubs")).where("root != hub.root")
+
+    def possible(hub: Column) -> Column:
+        n, n_hub = F.col("n_shingles"), hub["n_shingles"]
+        differing = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(hub["odd"][i])) for i in range(CELLS // 64))
+        return ((F.col("root") != hub["root"]) & (100 * F.least(n, n_hub) >= percent * F.greatest(n, n_hub))
+                & ((100 + percent) * differing <= (100 - percent) * (n + n_hub)))
+
+    pairs = buckets.join(hubs, ["band", "bucket"]).withColumn("hub", F.explode(F.filter("hubs", possible)))
     member, hub = F.struct("set_id", "root"), F.struct("hub.set_id", "hub.root")
-    n, n_hub = F.col("n_shingles"), F.col("hub.n_shingles")
-    differing = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("hub.odd")[i])) for i in range(CELLS // 64))
-    possible = (100 * F.least(n, n_hub) >= percent * F.greatest(n, n_hub)) & ((100 + percent) * differing <= (100 - percent) * (n + n_hub))
-    return pairs.where(possible).select(F.least(member, hub).alias("a"), F.greatest(member, hub).alias("b")).distinct()
+    return pairs.select(F.least(member, hub).alias("a"), F.greatest(member, hub).alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
