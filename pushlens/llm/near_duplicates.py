@@ -7,7 +7,9 @@ estimate unbiased (optimal densification). Sets that agree on a band of ROWS bin
 Within a bucket, members are compared with hubs only, never all with all. The first hub is the member that
 shares most buckets overall: copies edited from one original link to that original, not always to one
 another. Where a bucket still spans several groups, later rounds draw DRAWS groups of it and one hub of each,
-until a round finds no link. Drawing groups, not members, lets a lone text meet every member of a large group.
+until hardly any pair of a round is linked. Drawing groups, not members, lets a lone text meet every member of a large group.
+Sets that never met a hub they are linked to are found last, by an exact join on the rarest shingles of all sets
+whose buckets still hold several groups.
 Links are confirmed on the full shingle sets. Before that, pairs go whose sets must differ too much: shingles are
 dealt over CELLS cells, and each cell that is odd in one set and even in the other holds a shingle that they do not
 share. This never loses a link. Equal sets are handled as one.
@@ -151,6 +153,14 @@ def connected(links: DataFrame) -> DataFrame:
         edges = small.where("a != b").distinct()
 
 
+def may_be_linked(a: Column | dict[str, Column], b: Column | dict[str, Column], percent: int) -> Column:
+    """Whether two sets are in different groups and neither their sizes nor their odd cells rule out `percent`."""
+    differing = sum(F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(CELLS // 64))
+    n, m = a["n_shingles"], b["n_shingles"]
+    return ((a["root"] != b["root"]) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & ((100 + percent) * differing <= (100 - percent) * (n + m)))
+
+
 def star_pairs(buckets: DataFrame, ranks: list[Column], percent: int) -> DataFrame:
     """Pairs (a, b) of each bucket's members with its hubs, the members of least rank by each of `ranks`.
 
@@ -160,16 +170,48 @@ def star_pairs(buckets: DataFrame, ranks: list[Column], percent: int) -> DataFra
         *[F.min_by(F.struct("set_id", "root", "n_shingles", "odd"), rank) for rank in ranks])).alias("hubs"))
 
     def possible(hub: Column) -> Column:
-        n, n_hub = F.col("n_shingles"), hub["n_shingles"]
-        differing = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(hub["odd"][i])) for i in range(CELLS // 64))
-        return ((F.col("root") != hub["root"]) & (100 * F.least(n, n_hub) >= percent * F.greatest(n, n_hub))
-                & ((100 + percent) * differing <= (100 - percent) * (n + n_hub)))
+        return may_be_linked({c: F.col(c) for c in ("root", "n_shingles", "odd")}, hub, percent)
 
     pairs = buckets.join(hubs, ["band", "bucket"]).withColumn("hub", F.explode(F.filter("hubs", possible)))
     member, hub = F.struct("set_id", "root"), F.struct("hub.set_id", "hub.root")
     return pairs.select(F.least(member, hub).alias("a"), F.greatest(member, hub).alias("b")).distinct()
 
 
+def rare_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members in different groups, with every pair whose sets share `percent` of their union.
+
+    Two such sets also share one of their first shingles in any order common to all: of the larger set, those
+    before the last `percent` of it, and of the smaller one fewer still. In the order taken here, shingles of a
+    single group come first, as they make no pair, and the rarest of the others follow.
+    """
+    shingles = members.select("set_id", "root").join(sets, "set_id").select("set_id", "root", F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.max_by("root", F.struct("n", "root")).alias("largest"))
+    common = shingles.join(counts.where("groups > 1"), "shingle").groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle", "largest"))).alias("common"))
+    size = F.col("n_shingles")
+    first = size - F.ceil(size * percent / F.lit(100)) + 1
+    first_of_smaller = size - F.ceil(size * 2 * percent / F.lit(100 + percent)) + 1
+    alone = size - F.size("common")
+    ranked = members.join(common, "set_id").where(first > alone).select(
+        "set_id", "root", "n_shingles", "odd", (first_of_smaller - alone).alias("as_smaller"),
+        F.posexplode(F.slice("common", F.lit(1), (first - alone).cast("int"))).alias("at", "rare"))
+    ranked = stored(ranked.select("set_id", "root", "n_shingles", "odd", (F.col("at") < F.col("as_smaller")).alias("as_smaller"),
+                                  "rare.shingle", (F.col("root") == F.col("rare.largest")).alias("in_largest")), "rare-shingles")
+    # The largest group of a shingle meets the others only, so that its members are never paired among themselves.
+    a, b = ranked.where("NOT in_largest").alias("a"), ranked.alias("b")
+    smaller = F.struct("a.n_shingles", "a.set_id") < F.struct("b.n_shingles", "b.set_id")
+    met = (F.col("a.shingle") == F.col("b.shingle")) & F.when(smaller, F.col("a.as_smaller")).otherwise(F.col("b.as_smaller"))
+
+    def columns(side: str) -> dict[str, Column]:
+        return {c: F.col(f"{side}.{c}") for c in ("root", "n_shingles", "odd")}
+
+    once = F.col("b.in_largest") | (F.col("a.set_id") < F.col("b.set_id"))
+    pairs = a.join(b, met & once & may_be_linked(columns("a"), columns("b"), percent))
+    one, other = F.struct("a.set_id", "a.root"), F.struct("b.set_id", "b.root")
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The groups (a, b) of the pairs whose full shingle sets share `percent` of their union."""
     both = (pairs.join(sets.select(F.col("set_id").alias("id_a"), F.col("shingles").alias("of_a")), F.col("a.set_id") == F.col("id_a"))
@@ -211,9 +253,8 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
         # Stored, so that Spark knows how few the pairs of later rounds are and leaves the sets in place.
         pairs = stored(star_pairs(buckets, ranks, percent), "pairs")
         found = stored(confirmed(pairs, candidates, percent), "links")
+        few = 100 * found.count() <= pairs.count()
         discard(pairs)
-        if draw and found.isEmpty():
-            break
         ranks = [F.struct(F.xxhash64("root", "band", F.lit(i)), F.xxhash64("set_id", "band", F.lit(i))) for i in range(draw, draw + DRAWS)]
         draw += DRAWS
         # Links join whole groups, so that each round works on the groups that the last one left.
@@ -222,8 +263,16 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
         mixed = buckets.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         buckets = stored(buckets.join(mixed.select("band", "bucket"), ["band", "bucket"], "left_semi"), "buckets")
         discard(before, found)
+        if few and draw > DRAWS:
+            break
+
+    # The two sets of a bucket of two have met.
+    members = buckets.where("n > 2").select("set_id", "root", "n_shingles", "odd").dropDuplicates(["set_id"])
+    pairs = stored(rare_pairs(members, candidates, percent), "pairs")
+    links = stored(confirmed(pairs, candidates, percent), "links")
+    grouped = regrouped(grouped, connected(links))
 
-    discard(buckets, candidates)
+    discard(pairs, links, buckets, candidates)
     grouped = stored(grouped, "groups")
     smallest = grouped.where("root IS NOT NULL").groupBy("root").agg(F.min(key).alias("component_id"))
     return grouped.join(smallest, "root", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))

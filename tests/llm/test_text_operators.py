@@ -163,6 +163,15 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert kept.columns == docs.columns and kept.where("text = 'one two'").count() == 1
 
 
+def test_near_duplicates_are_found_among_many_that_share_a_template(spark):
+    template, texts = [f"t{i}" for i in range(150)], []
+    for pair in range(300):  # two pages of a pair agree to 85%, others to 79%
+        texts += [" ".join(template + [f"p{pair}-{i}" for i in range(6)] + [f"o{pair}-{own}-{i}" for i in range(14)]) for own in (0, 1)]
+    docs = spark.createDataFrame([(i, text, "en", "web", None) for i, text in enumerate(texts)], SCHEMA)
+    found = near_duplicates(docs, "doc_id", size=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_shared_passages_equal_a_search_of_every_window(docs, rows, empty):
     first: dict[bytes, int] = {}
     known = sorted((r for r in rows if r[0] is not None), key=lambda r: r[0])
