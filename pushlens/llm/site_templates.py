@@ -32,19 +32,24 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th dt dd figcaption".split())
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NOT_TEXT = frozenset("head nav footer aside form button dialog object menu".split())
-#: Words in a class, id or role that mark menus, notices, adverts, forms, comments and the like.
+#: Elements that hold the text itself, whatever their classes say about the layout.
+HOLDS_TEXT = frozenset("html body main article".split())
+#: Whole classes, ids or roles that mark menus, notices, adverts, forms, comments and the like.
 NOT_TEXT_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
     "footer form menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar".split())
+    "subscribe toolbar comment-list cookie-banner cookie-consent cookie-notice main-nav newsletter-signup related-posts share-buttons "
+    "site-footer site-nav social-links".split())
 
 
 def is_template_name(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether the element is never article text, going by its tag, class, id and role."""
     if tag in NOT_TEXT or tag == "header" and not in_article:
         return True
+    if tag in HOLDS_TEXT:
+        return False
     names = " ".join("".join(found) for found in NAMES.findall(attributes)) if attributes else ""
-    return bool(names) and not NOT_TEXT_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
+    return bool(names) and not NOT_TEXT_NAMES.isdisjoint(names.lower().replace("_", "-").split())
 
 
 class Page:

@@ -21,7 +21,7 @@ from pushlens.llm.near_duplicates import near_duplicates, one_of_each_group
 from pushlens.llm.outliers import quality_verdicts, without_outliers
 from pushlens.llm.packing import best_fit, pack_documents, pack_histogram
 from pushlens.llm.shared_passages import without_shared_passages
-from pushlens.llm.site_templates import main_texts
+from pushlens.llm.site_templates import Page, main_texts
 from pushlens.llm.token_counts import count_tokens
 from pushlens.llm.wavelet import WaveletMatrix, count_token, read_documents, write_token_shards
 
@@ -238,3 +238,10 @@ def test_pages_lose_their_site_template(spark):
     for i, body in enumerate(bodies):
         assert found[i].text.endswith(" ".join(body.split())) and "Made by us" not in found[i].text
     assert found[50].text == found[51].text == "" and found[0].n_chars == len(found[0].text)
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><p>The text</p></body>', '<body class="sidebar"><main class="with-sidebar"><p>The text</p></main></body>',
+    '<article class="post category-social"><p>The text</p></article>', '<div class="social-history"><p>The text</p></div><div class="cookie-notice">Accept</div>'])
+def test_layout_classes_do_not_delete_the_text(page):
+    assert Page(page).text() == "The text"
