@@ -23,7 +23,7 @@ MIN_TEXTS, MIN_SHARE = 5, 0.1
 SALTS = 32
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?!svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>)(script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -82,7 +82,7 @@ class Page:
                 depth = next((d for d in range(len(stack) - 1, -1, -1) if stack[d][0] == tag), None)
                 if depth is not None:
                     close(depth, at)
-            elif tag and tag not in VOID:
+            elif tag and tag not in VOID and not (tag == "svg" and token[4].endswith("/")):
                 depth = next((d for d in range(len(stack) - 1, -1, -1) if stack[d][0] not in INLINE), None)
                 if depth is not None and stack[depth][0] in CLOSED_BY_NEXT.get(tag, ()):
                     close(depth, token.start())

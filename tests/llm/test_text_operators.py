@@ -245,3 +245,8 @@ def test_pages_lose_their_site_template(spark):
     '<article class="post category-social"><p>The text</p></article>', '<div class="social-history"><p>The text</p></div><div class="cookie-notice">Accept</div>'])
 def test_layout_classes_do_not_delete_the_text(page):
     assert Page(page).text() == "The text"
+
+
+def test_icons_without_content_do_not_cut_the_text():
+    page = '<article><p>One <svg class="a>b" href="#i"/> two <svg/> three <svg><title>no</title></svg> four</p></article><div>Other</div>'
+    assert Page(page).text() == "One two three four"
