@@ -46,7 +46,7 @@ def in_many_documents(lines: DataFrame, column: str, min_documents: int) -> Data
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """doc_id, text_hash and the places of the lines whose template occurs in `min_documents` documents.
 
-    A template needs fixed words in half of its places at least, so that prose never counts as one.
+    A template needs fixed words in half of the places after the leading words, so that prose never counts as one.
     """
     busy = stored(in_many_documents(lines_of(docs), "leaf", min_documents), "leaves")
     lines = lines_of(docs).join(busy, "leaf", "left_semi")
@@ -58,7 +58,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     fixed = fixed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "words"))).alias("fixed"))
     template = F.transform("words", lambda w, i: F.when(F.array_contains(F.try_element_at("fixed", i), w), w).otherwise(FIELD))
     lines = lines.join(fixed, "leaf").withColumn("template", template)
-    lines = lines.where(2 * F.size(F.array_remove("template", FIELD)) >= F.size("template"))
+    for part in (F.col("template"), F.slice("template", F.lit(LEADING + 1), F.size("template"))):
+        lines = lines.where(2 * F.size(F.array_remove(part, FIELD)) >= F.size(part))
     lines = stored(lines.select("doc_id", "text_hash", "place", F.xxhash64("leaf", "template").alias("template")), "templates")
     dropped = lines.join(in_many_documents(lines, "template", min_documents), "template", "left_semi")
     return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))

@@ -228,6 +228,12 @@ def test_recurring_templates_go_and_copies_stay_whole(spark, empty):
     assert without_recurring_lines(empty).count() == 0
 
 
+def test_short_lines_that_only_begin_alike_stay(spark):
+    texts = [f"I do not {a} {b}\n{a} {b}" for a, b in zip(WORDS[:60], WORDS[7:67], strict=True)]
+    docs = spark.createDataFrame([(i, text, "en", "web", None) for i, text in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.text for r in without_recurring_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def test_pages_lose_their_site_template(spark):
     rng = random.Random(4)
     bodies = [prose(rng, 30).replace("<", "") for _ in range(12)]
