@@ -19,6 +19,10 @@ LEADING = 3
 MIN_SHARE = 0.05
 #: Documents that a template must occur in to be dropped.
 MIN_DOCUMENTS = 10
+#: Lines of so many words do not recur by chance: two documents that are no copies of each other are enough.
+LONG = 20
+#: Documents are copies of each other where the lines they share make up so many percent of the longer one.
+COPY_PERCENT = 80
 
 
 def words_of(line: Column) -> Column:
@@ -38,14 +42,44 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def in_many_documents(lines: DataFrame, column: str, min_documents: int) -> DataFrame:
-    """The column's values that occur in at least so many different documents."""
-    pairs = lines.select(column, F.xxhash64("doc_id", "text_hash").alias("document")).distinct()
-    return pairs.groupBy(column).count().where(F.col("count") >= min_documents).select(column)
+    """The column's values that occur in at least so many different documents, or in two if they are long lines; `count` tells in how many."""
+    pairs = lines.select(column, (F.size("words") >= LONG).alias("long"), document()).distinct()
+    return pairs.groupBy(column, "long").count().where((F.col("count") >= min_documents) | F.col("long") & (F.col("count") > 1)).drop("long")
+
+
+def document() -> Column:
+    return F.xxhash64("doc_id", "text_hash").alias("document")
+
+
+def copies(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of documents that are copies of each other; words with a digit count as equal."""
+    lines = F.array_distinct(F.split(F.regexp_replace("text", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD), "\n"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(document(), lines.alias("lines"))
+
+    def length(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(line))
+
+    of_a, of_b = (texts.select(F.col("document").alias(c), F.col("lines").alias(f"of_{c}")) for c in "ab")
+    both = pairs.join(of_a, "a").join(of_b, "b")
+    shared = length(F.array_intersect("of_a", "of_b"))
+    return both.where(100 * shared >= COPY_PERCENT * F.greatest(length(F.col("of_a")), length(F.col("of_b")))).select("a", "b").distinct()
+
+
+def only_in_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The templates of the lines whose documents are all copies of each other; for templates in few documents."""
+    few = lines.groupBy("template").agg(F.collect_set("document").alias("documents"))
+    few = few.withColumn("documents", F.sort_array("documents"))
+    pairs = few.select("template", F.explode("documents").alias("a"), "documents").select("template", "a", F.explode("documents").alias("b"))
+    pairs = stored(pairs.where("a < b"), "document-pairs")
+    found = copies(docs, pairs.select("a", "b").distinct()).withColumn("copy", F.lit(True))
+    return pairs.join(found, ["a", "b"], "left").groupBy("template").agg(F.count("copy").alias("n"), F.count("*").alias("all")).where("n = all").select("template")
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """doc_id, text_hash and the places of the lines whose template occurs in `min_documents` documents.
 
+    Long lines count from two documents on, unless all that hold them are copies of each other.
+
     A template needs fixed words in half of the places after the leading words, so that prose never counts as one.
     """
     busy = stored(in_many_documents(lines_of(docs), "leaf", min_documents), "leaves")
@@ -60,8 +94,11 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     lines = lines.join(fixed, "leaf").withColumn("template", template)
     for part in (F.col("template"), F.slice("template", F.lit(LEADING + 1), F.size("template"))):
         lines = lines.where(2 * F.size(F.array_remove(part, FIELD)) >= F.size(part))
-    lines = stored(lines.select("doc_id", "text_hash", "place", F.xxhash64("leaf", "template").alias("template")), "templates")
-    dropped = lines.join(in_many_documents(lines, "template", min_documents), "template", "left_semi")
+    lines = stored(lines.select("doc_id", "text_hash", "place", "words", F.xxhash64("leaf", "template").alias("template")), "templates")
+    dropped = lines.join(in_many_documents(lines, "template", min_documents), "template").select("doc_id", "text_hash", "place", "template", "count")
+    dropped = stored(dropped, "recurring-lines")
+    few = dropped.where(F.col("count") < min_documents).select("template", document())
+    dropped = dropped.join(only_in_copies(docs, few), "template", "left_anti")
     return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
 
 

@@ -234,6 +234,16 @@ def test_short_lines_that_only_begin_alike_stay(spark):
     assert {r.doc_id: r.text for r in without_recurring_lines(docs).collect()} == dict(enumerate(texts))
 
 
+def test_long_lines_go_from_two_documents_on_but_not_from_copies(spark):
+    rng = random.Random(6)
+    notice, *bodies = [" ".join(rng.choices(WORDS, k=n)) for n in (40, 60, 60, 30, 30, 30, 30, 30, 30)]
+    copy = "\n".join(bodies[2:])
+    texts = [f"{notice}\n{bodies[0]}", f"{bodies[1]}\n{notice}", f"{copy}\nfirst", f"{copy}\nsecond"]
+    docs = spark.createDataFrame([(i, text, "en", "web", None) for i, text in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.text for r in without_recurring_lines(docs).collect()}
+    assert found == dict(enumerate([*bodies[:2], *texts[2:]]))
+
+
 def test_pages_lose_their_site_template(spark):
     rng = random.Random(4)
     bodies = [prose(rng, 30).replace("<", "") for _ in range(12)]
