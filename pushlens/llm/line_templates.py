@@ -76,7 +76,7 @@ def only_in_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """doc_id, text_hash and the places of the lines whose template occurs in `min_documents` documents.
+    """doc_id, text_hash, place and template of the lines whose template occurs in `min_documents` documents.
 
     Long lines count from two documents on, unless all that hold them are copies of each other.
 
@@ -98,21 +98,31 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     dropped = lines.join(in_many_documents(lines, "template", min_documents), "template").select("doc_id", "text_hash", "place", "template", "count")
     dropped = stored(dropped, "recurring-lines")
     few = dropped.where(F.col("count") < min_documents).select("template", document())
-    dropped = dropped.join(only_in_copies(docs, few), "template", "left_anti")
-    return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+    return dropped.join(only_in_copies(docs, few), "template", "left_anti").drop("count")
+
+
+def copied(docs: DataFrame, mostly_recurring: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Those of the documents that are copies of another one; each is compared with the first and last to hold each of its lines."""
+    held = recurring.select("template", document())
+    ends = held.groupBy("template").agg(F.array(F.min("document"), F.max("document")).alias("ends"))
+    pairs = held.join(mostly_recurring, "document", "left_semi").join(ends, "template").select(F.col("document").alias("a"), F.explode("ends").alias("b"))
+    return copies(docs, stored(pairs.where("a != b").distinct(), "document-pairs")).select(F.col("a").alias("document")).distinct()
 
 
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents, in their columns, without the lines whose template recurs.
 
-    A document that would lose more than half of its text is a copy of others rather than a text with
-    boilerplate; it stays whole, for document-level deduplication to judge. A null text stays null.
+    A document whose lines all recur, or that is a copy of another but for some lines, stays whole, for
+    document-level deduplication to judge: else the text would be lost from all copies. A null text stays null.
     """
-    places = recurring_lines(docs, min_documents).select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"), "places")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    rows = rows.join(places, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_text")), "left")
+    recurring = stored(recurring_lines(docs, min_documents), "recurring-lines")
+    places = recurring.groupBy(document()).agg(F.collect_set("place").alias("places"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", F.xxhash64("text")).alias("document"))
     text = F.col("row.text")
     shorter = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("places", i)), "\n")
-    rows = rows.withColumn("shorter", F.when(F.col("places").isNotNull(), shorter))
-    text = F.when(2 * F.length("shorter") >= F.length(text), F.col("shorter")).otherwise(text)
+    cut = rows.join(places, "document").withColumn("shorter", shorter).where(words_of(F.col("shorter"))[0] != "")
+    mostly_recurring = cut.where(2 * F.length("shorter") < F.length(text)).select("document").distinct()
+    whole = copied(docs, mostly_recurring, recurring)
+    rows = rows.join(places.join(whole, "document", "left_anti"), "document", "left").withColumn("shorter", shorter)
+    text = F.when(words_of(F.col("shorter"))[0] != "", F.col("shorter")).otherwise(text)
     return rows.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

@@ -244,6 +244,14 @@ def test_long_lines_go_from_two_documents_on_but_not_from_copies(spark):
     assert found == dict(enumerate([*bodies[:2], *texts[2:]]))
 
 
+def test_short_texts_lose_boilerplate_longer_than_themselves(spark):
+    notice = "All rights to this page are held by us"
+    texts = [f"{notice}\n{a} {b} {a} {b}" for a, b in zip(WORDS[:12], WORDS[7:19], strict=True)]
+    docs = spark.createDataFrame([(i, text, "en", "web", None) for i, text in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.text for r in without_recurring_lines(docs).collect()}
+    assert found == {i: text.split("\n")[1] for i, text in enumerate(texts)}
+
+
 def test_pages_lose_their_site_template(spark):
     rng = random.Random(4)
     bodies = [prose(rng, 30).replace("<", "") for _ in range(12)]
