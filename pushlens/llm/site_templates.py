@@ -2,7 +2,7 @@
 
 Elements that by name, class or id are never article text go first. Of what they leave, each element's
 subtree is hashed, and Spark counts per host beside how many different texts it recurs; subtrees found
-beside many of a host's texts belong to the site's template and are deleted. Counting texts instead of
+beside several of a host's texts belong to the site's template and are deleted. Counting texts instead of
 pages keeps an article that the site serves under many addresses.
 """
 
@@ -17,10 +17,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is template from so many different texts of a host on, if they are this share of them at least.
-MIN_TEXTS, MIN_SHARE = 5, 0.1
-#: Tasks that a host's pages are spread over; its templates are sent to each.
-SALTS = 32
+from pushlens.llm.storage import stored
+
+#: A subtree is template from so many different texts of a host on.
+MIN_TEXTS = 5
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?!svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>)(script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -111,26 +111,25 @@ class Page:
 
 def with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    return pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
+    pages = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
+    return pages.withColumn("page", F.xxhash64("host", "html"))
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Each host's template subtrees: host, templates. A host has MIN_SHARE of a page's elements to the power -1 at most."""
+    """The template subtrees in each page that has any: page, templates."""
 
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [Page(html or "") for html in batch.column("html").to_pylist()]
             texts = [xxhash.xxh3_64_intdigest(page.text()) - (1 << 63) for page in found]
-            yield pa.record_batch([batch.column("host"), pa.array(texts, pa.int64()), pa.array([list(p.subtrees()) for p in found], pa.list_(pa.int64()))],
-                                  names=["host", "text", "subtrees"])
+            yield pa.record_batch([batch.column("host"), batch.column("page"), pa.array(texts, pa.int64()), pa.array([list(p.subtrees()) for p in found], pa.list_(pa.int64()))],
+                                  names=["host", "page", "text", "subtrees"])
 
-    hashed = with_host(pages).select("host", "html").mapInArrow(hash_subtrees, "host string, text bigint, subtrees array<bigint>")
-    # The null subtree stands for the page itself and counts the host's texts.
-    rows = hashed.select("host", "text", F.explode(F.array_append("subtrees", F.lit(None).cast("bigint"))).alias("subtree")).distinct()
-    counts = rows.groupBy("host", "subtree").count().where(F.col("count") >= MIN_TEXTS)
-    hosts = counts.groupBy("host").agg(F.max("count").alias("texts"))
-    common = counts.where("subtree IS NOT NULL").join(hosts, "host").where(F.col("count") >= MIN_SHARE * F.col("texts"))
-    return common.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    hashed = with_host(pages).select("host", "page", "html").mapInArrow(hash_subtrees, "host string, page bigint, text bigint, subtrees array<bigint>")
+    rows = stored(hashed, "subtrees").select("host", "page", "text", F.explode("subtrees").alias("subtree"))
+    common = rows.select("host", "subtree", "text").distinct().groupBy("host", "subtree").count().where(F.col("count") >= MIN_TEXTS)
+    found = rows.join(common, ["host", "subtree"], "left_semi")
+    return found.groupBy("page").agg(F.collect_set("subtree").alias("templates"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -148,6 +147,5 @@ def main_texts(pages: DataFrame) -> DataFrame:
                                   names=["page_id", "url", "text", "n_chars"])
 
     schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, text string, n_chars bigint"
-    salted = with_host(pages).withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
-    templates = site_templates(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(templates, ["host", "salt"], "left").select("page_id", "url", "html", "templates").mapInArrow(extract, schema)
+    found = with_host(pages).join(site_templates(pages), "page", "left")
+    return found.select("page_id", "url", "html", "templates").mapInArrow(extract, schema)

@@ -274,3 +274,9 @@ def test_layout_classes_do_not_delete_the_text(page):
 def test_icons_without_content_do_not_cut_the_text():
     page = '<article><p>One <svg class="a>b" href="#i"/> two <svg/> three <svg><title>no</title></svg> four</p></article><div>Other</div>'
     assert Page(page).text() == "One two three four"
+
+
+def test_notices_go_from_large_sites_too(spark):
+    rows = [(i, f"https://a.example/{i}", f"<body><p>Text {i}</p>{'<div>Made by us</div>' * (i < 6)}</body>") for i in range(100)]
+    found = main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(100)}
