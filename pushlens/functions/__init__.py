@@ -30,6 +30,7 @@ from pushlens.functions.text import (
     contains_in_order,
     has_non_ascii,
     letters_key,
+    repaired_key,
     strip_edge_space,
     utf8_hex,
 )
@@ -48,6 +49,7 @@ __all__ = [
     "category_arena", "category_kind", "contains_ignore_case", "contains_in_order", "day_text",
     "device_os", "event_ids_text", "event_seconds", "event_value", "has_event", "has_non_ascii",
     "is_page_event", "iso_week", "late_cutoff", "letters_key", "parse_whole_number", "platform_key",
+    "repaired_key",
     "qualifies_web_visit", "send_hour", "send_time_hms", "send_timestamp", "strip_edge_space",
     "tracking_arena", "utf8_hex", "value_class", "web_platform", "weekday_name",
 ]

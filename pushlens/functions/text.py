@@ -6,6 +6,9 @@ All of these are built-in JVM expressions (``regexp_replace``, ``rlike``,
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +51,23 @@ def letters_key(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c), NON_LETTER, ""))
 
 
+def _accented_letters() -> tuple[str, str]:
+    """Every character whose canonical decomposition holds an ASCII letter, and those letters."""
+    bases = {c: b for c in map(chr, range(0x80, sys.maxunicode + 1))
+             if (b := unicodedata.normalize("NFD", c)[0]) < "\x80" and b.isalpha()}
+    return "".join(bases), "".join(bases.values())
+
+
+ACCENTED, UNACCENTED = _accented_letters()
+# A line feed that the app or the vendor wrote out as a backslash and the letter n.
+WRITTEN_LINE_FEED = r"\\[nN]"
+
+
+def repaired_key(c: Column | str) -> Column:
+    """The letters key of a text without written-out line feeds and with accented letters as plain ones."""
+    return letters_key(F.translate(F.regexp_replace(_col(c), WRITTEN_LINE_FEED, ""), ACCENTED, UNACCENTED))
+
+
 def utf8_hex(c: Column | str) -> Column:
     """The UTF-8 bytes of a text as lower-case hexadecimal, two digits per byte."""
     return F.lower(F.hex(F.encode(_col(c), "UTF-8")))

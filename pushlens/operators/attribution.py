@@ -7,8 +7,8 @@ The join is many-to-many and every alert survives, with or without hits.
 Two plans are offered:
 
 * ``attribute_hits`` returns the pairs themselves.  Alerts are the small side:
-  they are broadcast (after a size check) into an inner join that streams the
-  hits without shuffling them, and alerts without any partner are added back
+  while they are small enough, Spark broadcasts them into an inner join that streams
+  the hits without shuffling them, and alerts without any partner are added back
   by an anti-join against the distinct hit keys.
 
 * ``consumption_report`` returns the per-alert consumption report without
@@ -60,7 +60,7 @@ def hitless_labels() -> dict:
             "alert_text_ascii": F.lit(None).cast("string"), "has_emojis": F.lit(False)}
 
 
-def _alert_keyed(alerts: DataFrame) -> DataFrame:
+def with_alert_key(alerts: DataFrame) -> DataFrame:
     return alerts.withColumns({"_a_key": letters_key("message"), "_a_plat": F.lower(F.col("alert_platform"))})
 
 
@@ -68,7 +68,7 @@ def _hit_keyed(hits: DataFrame, *cols: str) -> DataFrame:
     return hits.select(*cols, letters_key("alert_text").alias("_h_key"), platform_key("app_id").alias("_h_plat"))
 
 
-def _match(hits: DataFrame, alerts: DataFrame) -> Column:
+def same_key(hits: DataFrame, alerts: DataFrame) -> Column:
     return (
         (hits["_h_key"] == alerts["_a_key"])
         & (hits["hit_date"] == alerts["send_date"])
@@ -78,11 +78,11 @@ def _match(hits: DataFrame, alerts: DataFrame) -> Column:
 
 def attribute_hits(alerts: DataFrame, hits: DataFrame) -> DataFrame:
     """Every alert row with each hit it is credited with; alerts without hits keep NULL hit columns."""
-    a = _alert_keyed(alerts.select(*ALERT_COLUMNS))
+    a = with_alert_key(alerts.select(*ALERT_COLUMNS))
     h = _hit_keyed(hits, *PAIR_HIT_COLUMNS)
-    pairs = h.join(a, _match(h, a), "inner").select(*ALERT_COLUMNS, *PAIR_HIT_COLUMNS)
+    pairs = h.join(a, same_key(h, a), "inner").select(*ALERT_COLUMNS, *PAIR_HIT_COLUMNS)
     hit_keys = h.select("_h_key", "hit_date", "_h_plat").distinct()
-    lonely = a.join(hit_keys, _match(hit_keys, a), "left_anti")
+    lonely = a.join(hit_keys, same_key(hit_keys, a), "left_anti")
     hit_types = {f.name: f.dataType for f in hits.schema.fields}
     lonely = lonely.select(*ALERT_COLUMNS, *[F.lit(None).cast(hit_types[c]).alias(c) for c in PAIR_HIT_COLUMNS])
     return pairs.unionByName(lonely)
@@ -101,7 +101,7 @@ def group_alerts(alerts: DataFrame, alert_keys: list[str]) -> DataFrame:
     ``send_timestamp`` of the group's matched rows.
     """
     group = list(dict.fromkeys([*alert_keys, "send_time_hms"]))
-    return _alert_keyed(
+    return with_alert_key(
         alerts.withColumns(alert_report_columns())
         .groupBy(*group)
         .agg(*alert_counters(), F.count(F.lit(1)).alias("alert_rows"))
@@ -111,18 +111,18 @@ def group_alerts(alerts: DataFrame, alert_keys: list[str]) -> DataFrame:
 HIT_TOTAL_KEYS = ["_h_key", "hit_date", "_h_plat"]
 
 
-def attributable_hit_rows(hits: DataFrame, grouped_alerts: DataFrame) -> DataFrame:
-    """Hits whose attribution key some alert carries, with their labels and event values.
+def attributable_hit_rows(hits: DataFrame, grouped_alerts: DataFrame, *carried: str) -> DataFrame:
+    """Hits whose attribution key some alert carries, with their labels, event values and ``carried`` columns.
 
     The key test runs first, as a semi-join (a broadcast one while the keys are few), so the text
     and event parsing only touch hits that can be credited.
     """
     keyed = _hit_keyed(hits, "hit_date", "visitor_id", "visit_id", "hit_type", "app_id", "tracking_code",
-                       "alert_text", "event_list")
+                       "alert_text", "event_list", *carried)
     alert_key_set = grouped_alerts.select("_a_key", "send_date", "_a_plat").distinct()
-    keyed = keyed.join(alert_key_set, _match(keyed, alert_key_set), "left_semi")
+    keyed = keyed.join(alert_key_set, same_key(keyed, alert_key_set), "left_semi")
     return keyed.select(
-        *HIT_TOTAL_KEYS, "visitor_id", "visit_id",
+        *HIT_TOTAL_KEYS, "visitor_id", "visit_id", *carried,
         device_os("app_id").alias("device_os"),
         tracking_arena("tracking_code").alias("tracking_arena"),
         ascii_text("alert_text").alias("alert_text_ascii"),
@@ -167,7 +167,7 @@ def combine_report(grouped_alerts: DataFrame, totals: DataFrame, alert_keys: lis
     in send time merge, with their counters' maxima.  Hits are scanned once,
     and the join and regrouping work on aggregates, not on hits.
     """
-    joined = grouped_alerts.join(totals, _match(totals, grouped_alerts), "left")
+    joined = grouped_alerts.join(totals, same_key(totals, grouped_alerts), "left")
     hit = F.col("_h_key").isNotNull()
     n = F.col("alert_rows")
     labels = hitless_labels()

@@ -15,6 +15,7 @@ def latest_before(
     window: Column,
     left_id: str,
     right_fields: list[str],
+    carried: list[str] = [],
 ) -> DataFrame:
     """As-of join: for each left row, the right row with equal ``on`` keys and the latest time in the window.
 
@@ -23,6 +24,7 @@ def latest_before(
     all history meets only the right rows of its own days.  The latest candidate per ``left_id`` is a
     ``max`` over a struct led by the time, a mergeable aggregate, so no left key is sorted whole.
     Ties on time go to the largest remaining fields.  Left rows without a candidate are dropped.
+    ``carried`` left columns, constant per ``left_id``, come along, so the left side need not be read again.
     """
     days = F.sequence(F.to_date(right_time), F.to_date(F.col(right_time) + window))
     small = right.select(*on, right_time, *right_fields, F.explode(days).alias("_day"))
@@ -30,8 +32,8 @@ def latest_before(
     for c in on:
         cond = cond & (left[c] == small[c])
     cond = cond & (small[right_time] <= left[left_time]) & (left[left_time] < small[right_time] + window)
-    candidates = left.select(left_id, *on, left_time).join(small, cond, "inner").select(
-        left[left_id].alias(left_id), F.struct(small[right_time].alias(right_time),
+    candidates = left.select(left_id, *on, left_time, *carried).join(small, cond, "inner").select(
+        left[left_id].alias(left_id), *[left[c].alias(c) for c in carried], F.struct(small[right_time].alias(right_time),
                                                *[small[f].alias(f) for f in right_fields]).alias("_m"))
-    best = candidates.groupBy(left_id).agg(F.max("_m").alias("_m"))
-    return best.select(left_id, *[F.col(f"_m.{f}").alias(f) for f in [right_time, *right_fields]])
+    best = candidates.groupBy(left_id).agg(F.max("_m").alias("_m"), *[F.max(c).alias(c) for c in carried])
+    return best.select(left_id, *carried, *[F.col(f"_m.{f}").alias(f) for f in [right_time, *right_fields]])

@@ -45,3 +45,34 @@ def first_by_order(df: DataFrame, key: str, order: list[str], payload: list[str]
     fields += [F.col(c).alias(c) for c in payload]
     best = df.groupBy(key).agg(F.min(F.struct(*fields)).alias("_first"))
     return best.select(key, *[F.col(f"_first.{c}").alias(c) for c in payload])
+
+
+def successors(df: DataFrame, key: str, order: list[str], slices: Column, value: str) -> DataFrame:
+    """Each step from one row's ``value`` to the next within a key: ``key``, ``from_value``, ``to_value``.
+
+    Rows are in ``order`` (ascending, NULL first; together unique within a key).  A key's first row is
+    reached from NULL and its last row leads to NULL, so n rows give n + 1 steps.  As in
+    ``number_within``, keys are cut into ``slices``: rows meet their successors inside a slice, and
+    slices are linked through their first and last rows alone.
+    """
+    at = F.struct(*[f.alias(f"_{i}") for i, f in enumerate(
+        f for c in order for f in (F.col(c).isNotNull(), F.col(c)))])
+    rows = df.select(key, slices.alias("_slice"), at.alias("_at"), F.struct(F.col(value).alias("v")).alias("_value"))
+    following = F.lead("_value").over(Window.partitionBy(key, "_slice").orderBy("_at"))
+    inside = rows.select(key, F.col("_value.v").alias("from_value"), following.alias("_next")).where(
+        F.col("_next").isNotNull()).select(key, "from_value", F.col("_next.v").alias("to_value"))
+    ends = rows.groupBy(key, "_slice").agg(F.min(F.struct("_at", "_value")).alias("_first"),
+                                           F.max(F.struct("_at", "_value")).alias("_last"))
+    by_slice = Window.partitionBy(key).orderBy("_slice")
+    linked = ends.withColumns({"_before": F.lag("_last._value.v").over(by_slice),
+                               "_ended": F.lead("_slice").over(by_slice).isNull()})
+    none = F.lit(None).cast(df.schema[value].dataType)
+    entered = F.struct(F.col("_before").alias("from_value"), F.col("_first._value.v").alias("to_value"))
+    left = F.when(F.col("_ended"), F.struct(F.col("_last._value.v").alias("from_value"), none.alias("to_value")))
+    between = linked.select(key, F.explode(F.array(entered, left)).alias("_step")).where(F.col("_step").isNotNull())
+    return inside.unionByName(between.select(key, "_step.from_value", "_step.to_value"))
+
+
+def hour_of(time: str) -> Column:
+    """The hours from 1970 to ``time``, to slice keys that are ordered by it; NULL times come first."""
+    return F.coalesce(F.unix_date(F.to_date(time)) * 24 + F.hour(time), F.lit(-(2**31)))

@@ -9,7 +9,7 @@ from pushlens.functions import duckdb_sql as q
 from pushlens.operators.attribution import ALERT_COLUMNS, attribute_hits
 from pushlens.operators.enrich import alert_label_columns, flag_page_event, hit_event_columns, hit_label_columns
 from pushlens.operators.filters import filter_country, push_app_hits, segment_allowlist
-from pushlens.operators.windows import number_within
+from pushlens.operators.windows import hour_of, number_within
 from pushlens.plans.consumption import MAIN_SUITE
 from pushlens.sources import load_tables, scan_alerts, scan_hits, table_path
 
@@ -72,11 +72,10 @@ def flag_page_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_hits(hits: DataFrame) -> DataFrame:
     """Number each visit's hits by time (NULL first), ties broken by hit id."""
-    hour = F.unix_date(F.to_date("hit_ts")) * 24 + F.hour("hit_ts")
     return number_within(
         hits.select("hit_id", "visit_id", "hit_ts"), "visit_id",
         [F.col("hit_ts").asc_nulls_first(), F.col("hit_id").asc_nulls_first()],
-        slices=F.coalesce(hour, F.lit(-(2**31))), name="hit_rank",
+        slices=hour_of("hit_ts"), name="hit_rank",
     ).select("hit_id", "visit_id", "hit_ts", "hit_rank")
 
 

@@ -19,15 +19,14 @@ gives the same table.  One writer per table is assumed.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushlens.operators.filters import DateLike, as_date
 from pushlens.session import fresh_work_dir
+from pushlens.sinks.partitions import empty_day, overwrite_days
 from pushlens.sources import METRICS_COLUMNS, METRICS_SCHEMA, scan_metrics
 
 PARTITION = "send_date"
@@ -67,33 +66,9 @@ def append_metrics(df: DataFrame, table: str) -> None:
     df.select(*DATA_COLUMNS, PARTITION).write.insertInto(table)
 
 
-def _empty_day_view(spark: SparkSession) -> str:
-    name = f"pushlens_no_metrics_rows_{uuid.uuid4().hex[:12]}"
-    spark.createDataFrame([], METRICS_SCHEMA).select(*DATA_COLUMNS).createOrReplaceTempView(name)
-    return name
-
-
 def delete_day(spark: SparkSession, table: str, day: DateLike) -> None:
     """Remove one day's partition and keep every other day; deleting twice equals deleting once."""
-    view = _empty_day_view(spark)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION} = DATE '{as_date(day).isoformat()}') "
-            f"SELECT * FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
-
-
-@contextlib.contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    empty_day(spark, table, PARTITION, as_date(day))
 
 
 def stage(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
@@ -117,21 +92,7 @@ def replace_days(spark: SparkSession, df: DataFrame, table: str, days: list[Date
     strays = staged.where(~F.coalesce(F.col(PARTITION).isin(wanted), F.lit(False))).limit(1).count()
     if strays:
         raise ForeignDayError(f"rows dated outside {wanted[0]}..{wanted[-1]}; table left unchanged")
-    filled = {r[0] for r in staged.select(PARTITION).distinct().collect()}
-    if filled:
-        view = f"pushlens_staged_metrics_rows_{uuid.uuid4().hex[:12]}"
-        staged.createOrReplaceTempView(view)
-        try:
-            with _dynamic_overwrite(spark):
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION}) "
-                    f"SELECT {', '.join(DATA_COLUMNS)}, {PARTITION} FROM {view}"
-                )
-        finally:
-            spark.catalog.dropTempView(view)
-    for day in wanted:
-        if day not in filled:
-            delete_day(spark, table, day)
+    overwrite_days(spark, staged, table, PARTITION, wanted)
 
 
 def refresh_day(spark: SparkSession, df: DataFrame, table: str, day: DateLike) -> None:
