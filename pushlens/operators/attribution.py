@@ -109,18 +109,26 @@ def group_alerts(alerts: DataFrame, alert_keys: list[str]) -> DataFrame:
 
 
 HIT_TOTAL_KEYS = ["_h_key", "hit_date", "_h_plat"]
+ROW_COLUMNS = ["hit_date", "visitor_id", "visit_id", "hit_type", "app_id", "tracking_code", "alert_text", "event_list"]
+
+
+def hit_report_rows(hits: DataFrame, *carried: str) -> DataFrame:
+    """Hits with their attribution key, labels, event values and ``carried`` columns."""
+    return _labelled(_hit_keyed(hits, *ROW_COLUMNS, *carried), *carried)
 
 
 def attributable_hit_rows(hits: DataFrame, grouped_alerts: DataFrame, *carried: str) -> DataFrame:
-    """Hits whose attribution key some alert carries, with their labels, event values and ``carried`` columns.
+    """Those rows of ``hit_report_rows`` whose attribution key some alert carries.
 
     The key test runs first, as a semi-join (a broadcast one while the keys are few), so the text
     and event parsing only touch hits that can be credited.
     """
-    keyed = _hit_keyed(hits, "hit_date", "visitor_id", "visit_id", "hit_type", "app_id", "tracking_code",
-                       "alert_text", "event_list", *carried)
+    keyed = _hit_keyed(hits, *ROW_COLUMNS, *carried)
     alert_key_set = grouped_alerts.select("_a_key", "send_date", "_a_plat").distinct()
-    keyed = keyed.join(alert_key_set, same_key(keyed, alert_key_set), "left_semi")
+    return _labelled(keyed.join(alert_key_set, same_key(keyed, alert_key_set), "left_semi"), *carried)
+
+
+def _labelled(keyed: DataFrame, *carried: str) -> DataFrame:
     return keyed.select(
         *HIT_TOTAL_KEYS, "visitor_id", "visit_id", *carried,
         device_os("app_id").alias("device_os"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pushlens.operators.filters import DateLike, as_date
 from pushlens.session import fresh_work_dir
 from pushlens.sinks.partitions import overwrite_days
-from pushlens.sources import HITS_SCHEMA, load_tables, scan_hits
+from pushlens.sources import HITS_SCHEMA, conform, load_tables
 
 DAY = "hit_date"
 COLUMNS = [f.name for f in HITS_SCHEMA.fields]
@@ -42,7 +42,7 @@ def open_hit_store(spark: SparkSession, table: str, location: str) -> None:
 
 def read_hit_store(spark: SparkSession, table: str) -> DataFrame:
     """The stored hits with the declared hit schema; filters on ``hit_date`` skip other days' files."""
-    return scan_hits(spark, table)
+    return conform(spark.table(table), HITS_SCHEMA, "hit store")
 
 
 def load_dates(hits: DataFrame) -> list[dt.date]:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pushlens.operators.filters import DateLike, as_date
 from pushlens.session import fresh_work_dir
 from pushlens.sinks.partitions import empty_day, overwrite_days
-from pushlens.sources import METRICS_COLUMNS, METRICS_SCHEMA, scan_metrics
+from pushlens.sources import METRICS_COLUMNS, METRICS_SCHEMA, conform
 
 PARTITION = "send_date"
 DATA_COLUMNS = [c for c in METRICS_COLUMNS if c != PARTITION]
@@ -58,7 +58,7 @@ def create_metrics_table(spark: SparkSession, table: str, location: str, rows: D
 
 def read_metrics(spark: SparkSession, table: str) -> DataFrame:
     """The metrics table in its declared column order."""
-    return scan_metrics(spark, table)
+    return conform(spark.table(table), METRICS_SCHEMA, "metrics")
 
 
 def append_metrics(df: DataFrame, table: str) -> None:
@@ -79,7 +79,7 @@ def stage(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     """
     path = fresh_work_dir(spark, purpose)
     df.select(*METRICS_COLUMNS).write.parquet(path)
-    return scan_metrics(spark, path)
+    return spark.read.schema(METRICS_SCHEMA).parquet(path)
 
 
 def replace_days(spark: SparkSession, df: DataFrame, table: str, days: list[DateLike]) -> None:

@@ -11,6 +11,7 @@ from pushlens.sources.schemas import (
 )
 from pushlens.sources.tables import (
     SchemaMismatch,
+    check_files,
     conform,
     load_tables,
     scan_alerts,
@@ -21,6 +22,6 @@ from pushlens.sources.tables import (
 
 __all__ = [
     "ALERTS_SCHEMA", "COUNTER_COLUMNS", "HITS_SCHEMA", "MEASURE_COLUMNS", "METRICS_COLUMNS",
-    "METRICS_KEYS", "METRICS_SCHEMA", "SchemaMismatch", "conform", "load_tables", "scan_alerts",
+    "METRICS_KEYS", "METRICS_SCHEMA", "SchemaMismatch", "check_files", "conform", "load_tables", "scan_alerts",
     "scan_hits", "scan_metrics", "table_path",
 ]

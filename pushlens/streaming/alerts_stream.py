@@ -21,6 +21,7 @@ from pushlens.streaming.common import (
     fold_days,
     read_staged,
     stage_batch,
+    start,
     write_partitions,
 )
 
@@ -57,10 +58,8 @@ def alert_counters(spark: SparkSession, landing_dir: str, state_dir: str, files_
         write_partitions(sends, result, ["send_date"])
         fold_days(spark, partials, "send_date", days, batch_id, lambda df: df.distinct(), fold_after)
 
-    writer = (alert_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(handle)
-              .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(alert_stream(spark, landing_dir, files_per_batch), handle, f"{state_dir}/checkpoint",
+                 available_now, landing_dir, ALERTS_SCHEMA)
 
 
 def alert_counters_result(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from helpers import assert_matches_sql
 from pushlens.plans import (
     alert_reports,
+    audience,
     audits,
     consumption,
     diagnostics,
@@ -20,7 +21,9 @@ from pushlens.plans import (
     hit_reports,
     hit_views,
     metrics_reports,
+    send_reports,
 )
+from pushlens.sinks import hit_store
 
 CASES = {
     "consumption_backfill": (consumption.consumption_backfill_job, consumption.CONSUMPTION_BACKFILL_SQL),
@@ -77,6 +80,16 @@ CASES = {
     "alert_send_history": (diagnostics.alert_send_history_job, diagnostics.ALERT_SEND_HISTORY_SQL),
     "arena_week_consumption": (diagnostics.arena_week_consumption_job, diagnostics.ARENA_WEEK_CONSUMPTION_SQL),
     "visit_window_sweep": (diagnostics.visit_window_sweep_job, diagnostics.VISIT_WINDOW_SWEEP_SQL),
+    "alert_scorecard": (send_reports.alert_scorecard_job, send_reports.ALERT_SCORECARD_SQL),
+    "window_attribution": (lambda sp, d: send_reports.window_attribution(*_hits_alerts(sp, d)),
+                           send_reports.WINDOW_ATTRIBUTION_SQL),
+    "resend_lift": (send_reports.resend_lift_job, send_reports.RESEND_LIFT_SQL),
+    "lost_match_recovery": (send_reports.lost_match_recovery_job, send_reports.LOST_MATCH_RECOVERY_SQL),
+    "push_active_visitors": (audience.push_active_visitors_job, audience.PUSH_ACTIVE_VISITORS_SQL),
+    "push_retention": (audience.push_retention_job, audience.PUSH_RETENTION_SQL),
+    "push_visit_paths": (audience.push_visit_paths_job, audience.PUSH_VISIT_PATHS_SQL),
+    "hit_store_load": (hit_store.hit_store_load_job, hit_store.HIT_STORE_LOAD_SQL),
+    "inactive_visitor_purge": (hit_store.inactive_visitor_purge_job, hit_store.INACTIVE_VISITOR_PURGE_SQL),
     "weekly_consumption": (metrics_reports.weekly_consumption_job, metrics_reports.WEEKLY_CONSUMPTION_SQL),
     "weekday_profile": (metrics_reports.weekday_profile_job, metrics_reports.WEEKDAY_PROFILE_SQL),
     "resum_metrics": (metrics_reports.resum_metrics_job, metrics_reports.RESUM_METRICS_SQL),
