@@ -124,13 +124,16 @@ def whitened(rows: DataFrame, key: str, vector: str, components: int) -> DataFra
     Entries are rounded down to 1/256. Every distinct vector is fitted once, however often it occurs, so copies
     don't bend the axes. Components are numbered from 1 by falling variance; those without variance are left out,
     so a table of equal vectors, or an empty one, has no rows. Rows whose vector is null or holds a null, NaN or
-    infinite entry are left out; shorter vectors count as ending in zeros, and are fitted beside equal longer ones. Rows with a null or repeated key stay.
+    infinite entry are left out; shorter vectors count as ending in zeros. Rows with a null or repeated key stay.
     `deviation` is null where 64 bits do not hold it. `identity_error` measures the fit: the largest entry by which
     the whitened vectors' covariance differs from the identity.
     """
     entry_ok = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
     whole = F.transform(vector, lambda c: F.floor(c.cast("double") * STEPS))
     sound = rows.where(F.col(vector).isNotNull() & entry_ok).select(F.col(key).alias("key"), whole.alias("x"))
+    # Without zeros at their end, vectors of different lengths are equal where they mean the same.
+    last = F.array_position(F.transform(F.reverse("x"), lambda c: c != 0), True)
+    sound = sound.withColumn("x", F.slice("x", 1, F.when(last == 0, 0).otherwise(F.size("x") + 1 - last).cast("int")))
     distinct = stored(sound.select("x").distinct(), "vectors")
     model = fit(distinct)
     types = f"key {dict(rows.dtypes)[key]}, component int, n long, deviation long, whitened double, explained double"
