@@ -1,13 +1,19 @@
 """Recurring lines by template: headers, licences and notices that differ only in variable fields.
 
-Lines go through a parse tree of fixed depth: the number of their words, then their first LEADING words,
-with words that hold a digit taken as fields. Within a leaf, a word is fixed where a MIN_SHARE of the
-leaf's lines have it at that place, else it is a field too. What remains is the line's template.
-Everything is built-in column functions; only lines in leaves that recur are compared word by word.
+Lines go through a parse tree of fixed depth: the number of their words, then their first LEADING words, with
+words that hold a digit taken as fields. The words after those are dealt to four classes by their place, and a
+line's templates leave one or two classes open, so that lines agree on a template wherever one or two of their
+fields vary. A template depends on its line alone. Other lines can only add documents to those that share it, so a
+growing corpus never brings back what was dropped from a smaller one.
+
+Everything is built-in column functions. Texts are read once to hash their lines, and once more to drop lines;
+what lies between works on hashes.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +22,14 @@ from pushlens.llm.storage import stored
 SPACES = r"[\x20\x09-\x0D]+"
 FIELD = "<*>"
 LEADING = 3
-MIN_SHARE = 0.05
+CLASSES = 4
+#: Lines with so many words after the leading ones may have a class open, and with twice as many, two.
+OPEN_FROM = 4
 #: Documents that a template must occur in to be dropped.
 MIN_DOCUMENTS = 10
 #: Lines of so many words do not recur by chance: two documents that are no copies of each other are enough.
 LONG = 20
-#: Documents are copies of each other where the lines they share make up so many percent of the longer one.
+#: A document is a copy where so many percent of it, recurring lines of other origin aside, lie in one other document.
 COPY_PERCENT = 80
 
 
@@ -29,100 +37,96 @@ def words_of(line: Column) -> Column:
     return F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), SPACES)
 
 
-def masked(words: Column) -> Column:
-    return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
-
-
-def lines_of(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its document's id and text_hash, place, words and leaf."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.select("doc_id", "text_hash", "place", words_of(F.col("line")).alias("words")).where("words[0] != ''")
-    leaf = F.xxhash64(F.size("words"), masked(F.slice("words", 1, LEADING)))
-    return lines.withColumn("leaf", leaf)
+def document() -> Column:
+    return F.xxhash64("doc_id", F.xxhash64("text"))
 
 
-def in_many_documents(lines: DataFrame, column: str, min_documents: int) -> DataFrame:
-    """The column's values that occur in at least so many different documents, or in two if they are long lines; `count` tells in how many."""
-    pairs = lines.select(column, (F.size("words") >= LONG).alias("long"), document()).distinct()
-    return pairs.groupBy(column, "long").count().where((F.col("count") >= min_documents) | F.col("long") & (F.col("count") > 1)).drop("long")
+def words_of_class(k: int) -> Column:
+    """A hash of every fourth word after the leading ones."""
+    return F.xxhash64(F.filter("words", lambda _, i: (i >= LEADING) & (i % CLASSES == k)))
 
 
-def document() -> Column:
-    return F.xxhash64("doc_id", "text_hash").alias("document")
+def templates(leaf: Column, classes: Column, rest: Column) -> Column:
+    """The hashes of a line's templates: its leaf with all classes of words, or with one or two left open."""
+    def fixed(*kept: int) -> Column:
+        return F.xxhash64(leaf, F.lit(str(kept)), *[classes[k] for k in kept])
 
+    def leaving(n: int) -> Column:
+        return F.array(*[fixed(*kept) for kept in combinations(range(CLASSES), CLASSES - n)])
 
-def copies(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of documents that are copies of each other; words with a digit count as equal."""
-    lines = F.array_distinct(F.split(F.regexp_replace("text", r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD), "\n"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(document(), lines.alias("lines"))
+    return F.when(rest < OPEN_FROM, leaving(0)).when(rest < 2 * OPEN_FROM, leaving(1)).otherwise(leaving(2))
 
-    def length(lines: Column) -> Column:
-        return F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(line))
 
-    of_a, of_b = (texts.select(F.col("document").alias(c), F.col("lines").alias(f"of_{c}")) for c in "ab")
-    both = pairs.join(of_a, "a").join(of_b, "b")
-    shared = length(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * shared >= COPY_PERCENT * F.greatest(length(F.col("of_a")), length(F.col("of_b")))).select("a", "b").distinct()
+def parsed_lines(docs: DataFrame) -> DataFrame:
+    """`document`, `place`, `length`, `long`, `leaf` and `templates` of every line with a word.
 
-
-def only_in_copies(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The templates of the lines whose documents are all copies of each other; for templates in few documents."""
-    few = lines.groupBy("template").agg(F.collect_set("document").alias("documents"))
-    few = few.withColumn("documents", F.sort_array("documents"))
-    pairs = few.select("template", F.explode("documents").alias("a"), "documents").select("template", "a", F.explode("documents").alias("b"))
-    pairs = stored(pairs.where("a < b"), "document-pairs")
-    found = copies(docs, pairs.select("a", "b").distinct()).withColumn("copy", F.lit(True))
-    return pairs.join(found, ["a", "b"], "left").groupBy("template").agg(F.count("copy").alias("n"), F.count("*").alias("all")).where("n = all").select("template")
+    Lines in which fields outnumber the other words have no templates, so that tables of figures never count as equal.
+    """
+    lines = docs.select(document().alias("document"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    masked = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
+    words = lines.withColumn("words", words_of(F.col("line"))).where("words[0] != ''").withColumn(
+        "words", F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.col("words")))
+    size = F.size("words")
+    later = F.slice("words", LEADING + 1, F.greatest(size - LEADING, F.lit(0)))
+    sound = F.lit(True)
+    for part in (F.col("words"), later):
+        sound = sound & (2 * F.size(F.array_remove(part, FIELD)) >= F.size(part))
+    hashed = words.select("document", "place", F.length("line").alias("length"), (size >= LONG).alias("long"), (size - LEADING).alias("rest"),
+                          F.when(sound, F.xxhash64(size, F.slice("words", 1, LEADING))).alias("leaf"), F.array(*map(words_of_class, range(CLASSES))).alias("classes"))
+    return hashed.select("document", "place", "length", "long", "leaf", F.when(
+        F.col("leaf").isNotNull(), templates(F.col("leaf"), F.col("classes"), F.col("rest"))).alias("templates"))
+
+
+def shared(lines: DataFrame, column: str) -> DataFrame:
+    """The column's values found in several documents, with the `first` and the `last` of these by hash."""
+    ends = lines.groupBy(column).agg(F.min("document").alias("first"), F.max("document").alias("last"))
+    return ends.where("first < last")
+
+
+def copies(lines: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The documents that are copies of another one but for some lines.
+
+    Copies of one text share nearly all lines with the first and with the last of them, whatever their number, so each
+    line is held against these two alone.
+    """
+    lengths = lines.groupBy("document").agg(F.sum("length").alias("length"))
+    held = recurring.groupBy("document", "place").agg(F.max("length").alias("length"), F.array_distinct(F.flatten(
+        F.collect_set(F.array("first", "last")))).alias("others"))
+    held_in_all = held.groupBy("document").agg(F.sum("length").alias("held"))
+    common = held.select("document", "length", F.explode("others").alias("other")).where("other != document").groupBy(
+        "document", "other").agg(F.sum("length").alias("common"))
+    pairs = common.join(lengths, "document").join(held_in_all, "document").where(
+        100 * F.col("common") >= COPY_PERCENT * (F.col("length") - F.col("held") + F.col("common")))
+    other = lengths.select(F.col("document").alias("other"), F.col("length").alias("other_length"))
+    return pairs.join(other, "other").where(2 * F.col("common") > F.col("other_length")).select("document").distinct()
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """doc_id, text_hash, place and template of the lines whose template occurs in `min_documents` documents.
-
-    Long lines count from two documents on, unless all that hold them are copies of each other.
+    """`document` and `places` of the lines with a template that `min_documents` documents share.
 
-    A template needs fixed words in half of the places after the leading words, so that prose never counts as one.
+    Long lines count from two documents on. Copies neither count nor lose lines.
     """
-    busy = stored(in_many_documents(lines_of(docs), "leaf", min_documents), "leaves")
-    lines = lines_of(docs).join(busy, "leaf", "left_semi")
-    lines = stored(lines.select("doc_id", "text_hash", "place", "leaf", masked(F.col("words")).alias("words")), "lines")
-    sizes = lines.groupBy("leaf").agg(F.count("*").alias("lines"))
-    words = lines.select("leaf", F.posexplode("words").alias("at", "word")).where(F.col("word") != FIELD)
-    fixed = words.groupBy("leaf", "at", "word").agg(F.count("*").alias("n")).join(sizes, "leaf").where(F.col("n") >= MIN_SHARE * F.col("lines"))
-    fixed = fixed.groupBy("leaf", "at").agg(F.collect_list("word").alias("words"))  # at most 1 / MIN_SHARE
-    fixed = fixed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "words"))).alias("fixed"))
-    template = F.transform("words", lambda w, i: F.when(F.array_contains(F.try_element_at("fixed", i), w), w).otherwise(FIELD))
-    lines = lines.join(fixed, "leaf").withColumn("template", template)
-    for part in (F.col("template"), F.slice("template", F.lit(LEADING + 1), F.size("template"))):
-        lines = lines.where(2 * F.size(F.array_remove(part, FIELD)) >= F.size(part))
-    lines = stored(lines.select("doc_id", "text_hash", "place", "words", F.xxhash64("leaf", "template").alias("template")), "templates")
-    dropped = lines.join(in_many_documents(lines, "template", min_documents), "template").select("doc_id", "text_hash", "place", "template", "count")
-    dropped = stored(dropped, "recurring-lines")
-    few = dropped.where(F.col("count") < min_documents).select("template", document())
-    return dropped.join(only_in_copies(docs, few), "template", "left_anti").drop("count")
-
-
-def copied(docs: DataFrame, mostly_recurring: DataFrame, recurring: DataFrame) -> DataFrame:
-    """Those of the documents that are copies of another one; each is compared with the first and last to hold each of its lines."""
-    held = recurring.select("template", document())
-    ends = held.groupBy("template").agg(F.array(F.min("document"), F.max("document")).alias("ends"))
-    pairs = held.join(mostly_recurring, "document", "left_semi").join(ends, "template").select(F.col("document").alias("a"), F.explode("ends").alias("b"))
-    return copies(docs, stored(pairs.where("a != b").distinct(), "document-pairs")).select(F.col("a").alias("document")).distinct()
+    lines = stored(parsed_lines(docs), "lines")
+    known = lines.where(F.col("leaf").isNotNull())
+    each = known.join(shared(known, "leaf").select("leaf"), "leaf", "left_semi").select(
+        "document", "place", "length", "long", F.explode("templates").alias("template"))
+    recurring = stored(each.join(shared(each, "template"), "template"), "shared-lines")
+    own = recurring.join(copies(lines, recurring), "document", "left_anti")
+    counts = own.groupBy("template", "long").agg(F.count_distinct("document").alias("documents"))
+    dropped = counts.where((F.col("documents") >= min_documents) | F.col("long") & (F.col("documents") > 1)).select("template")
+    return own.join(dropped, "template", "left_semi").groupBy("document").agg(F.collect_set("place").alias("places"))
 
 
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents, in their columns, without the lines whose template recurs.
 
     A document whose lines all recur, or that is a copy of another but for some lines, stays whole, for
-    document-level deduplication to judge: else the text would be lost from all copies. A null text stays null.
+    document-level deduplication to judge: else the text would be lost from all copies. Repeated rows count as one
+    document and stay repeated. A null text stays null, and an empty or blank one as it is. An empty table gives none.
     """
-    recurring = stored(recurring_lines(docs, min_documents), "recurring-lines")
-    places = recurring.groupBy(document()).agg(F.collect_set("place").alias("places"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", F.xxhash64("text")).alias("document"))
-    text = F.col("row.text")
-    shorter = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("places", i)), "\n")
-    cut = rows.join(places, "document").withColumn("shorter", shorter).where(words_of(F.col("shorter"))[0] != "")
-    mostly_recurring = cut.where(2 * F.length("shorter") < F.length(text)).select("document").distinct()
-    whole = copied(docs, mostly_recurring, recurring)
-    rows = rows.join(places.join(whole, "document", "left_anti"), "document", "left").withColumn("shorter", shorter)
-    text = F.when(words_of(F.col("shorter"))[0] != "", F.col("shorter")).otherwise(text)
+    places = recurring_lines(docs, min_documents)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), document().alias("document")).join(places, "document", "left")
+    shorter = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("places", i)), "\n")
+    rows = rows.withColumn("shorter", F.when(F.col("places").isNotNull(), shorter))
+    text = F.when(F.col("shorter").rlike(r"[^\x20\x09-\x0D]"), F.col("shorter")).otherwise(F.col("row.text"))
     return rows.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

@@ -244,6 +244,26 @@ def test_long_lines_go_from_two_documents_on_but_not_from_copies(spark):
     assert found == dict(enumerate([*bodies[:2], *texts[2:]]))
 
 
+@pytest.mark.parametrize("others", [0, 400])
+def test_other_lines_of_a_leaf_change_nothing(spark, others):
+    rng = random.Random(8)
+    names = rng.sample(WORDS, 24)
+    # Made-up notices with two fields of letters and one of digits.
+    notices = [f"This page was last changed by {a} on day {i} in the office of {b} and may be out of date" for i, (a, b) in
+               enumerate(zip(names[:12], names[12:], strict=True))]
+    bodies = [" ".join(rng.choices(WORDS, k=40)) for _ in notices]
+    texts = [f"{notice}\n{body}" for notice, body in zip(notices, bodies, strict=True)]
+    more = ["This page was " + " ".join(rng.choices(WORDS, k=17)) for _ in range(others)]
+    docs = spark.createDataFrame([(i, text, "en", "web", None) for i, text in enumerate(texts + more)], SCHEMA)
+    assert {r.doc_id: r.text for r in without_recurring_lines(docs).collect()} == dict(enumerate(bodies + more))
+
+
+def test_tables_of_figures_stay(spark):
+    texts = ["\n".join(f"Sum {i + k} {i * k} {k} net {i - k}" for k in range(5)) + f"\n{a} {b}" for i, (a, b) in enumerate(zip(WORDS[:15], WORDS[7:22]))]
+    docs = spark.createDataFrame([(i, text, "en", "web", None) for i, text in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.text for r in without_recurring_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def test_short_texts_lose_boilerplate_longer_than_themselves(spark):
     notice = "All rights to this page are held by us"
     texts = [f"{notice}\n{a} {b} {a} {b}" for a, b in zip(WORDS[:12], WORDS[7:19], strict=True)]
