@@ -1,8 +1,8 @@
 """The main text of web pages, without the templates that their sites put around it.
 
 Elements that by name, class or id are never article text go first. Of what they leave, each element's
-subtree is hashed, and Spark counts per host beside how many different texts it recurs; subtrees found
-beside several of a host's texts belong to the site's template and are deleted. Counting texts instead of
+subtree is hashed, if it is a mere container, and Spark counts per host beside how many different texts it
+recurs; subtrees found beside several of a host's texts belong to the site's template and are deleted. Counting texts instead of
 pages keeps an article that the site serves under many addresses.
 """
 
@@ -22,16 +22,19 @@ from pushlens.llm.storage import stored
 #: A subtree is template from so many different texts of a host on.
 MIN_TEXTS = 5
 
+#: A tag's attributes as browsers read them: a quote counts only where a value begins. Nothing is read twice.
+ATTRIBUTES = r"""((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+)*+)(?:>|\Z)"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?!svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>)(script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|select)(?=[\s/>])" + ATTRIBUTES + r".*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)" + ATTRIBUTES + r"|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th dt dd figcaption".split())
+#: Elements that can be template because they recur; paragraphs, headings, lists and tables recur in articles too.
+CONTAINERS = frozenset("div section header center address details".split())
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-NOT_TEXT = frozenset("head nav footer aside form button dialog object menu".split())
+NOT_TEXT = frozenset("head svg nav footer aside form button dialog object menu".split())
 #: Elements that hold the text itself, whatever their classes say about the layout.
 HOLDS_TEXT = frozenset("html body main article".split())
 #: Whole classes, ids or roles that mark menus, notices, adverts, forms, comments and the like.
@@ -57,7 +60,7 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.html = html
-        self.texts: list[tuple[int, str, bool]] = []  # place in the page, text, whether in an article
+        self.texts: list[tuple[int, str]] = []  # place in the page, text
         self.elements: list[tuple[int, int]] = []
         stack: list[tuple[str, int, bool]] = []  # tag, start, whether it is deleted
         deleted = articles = at = 0
@@ -68,30 +71,30 @@ class Page:
                 tag, start, gone = stack.pop()
                 deleted -= gone
                 articles -= tag in ("article", "main")
-                if not deleted and not gone and tag not in INLINE and not (articles and tag in TEXT_BLOCKS):
+                if not deleted and not gone and tag in CONTAINERS:
                     self.elements.append((start, end))
 
         for token in TOKEN.finditer(html):
             if not deleted and token.start() > at:
-                self.texts.append((at, html[at : token.start()], articles > 0))
+                self.texts.append((at, html[at : token.start()]))
             at = token.end()
-            tag = (token[3] or "").lower()
+            tag = (token[4] or "").lower()
             if tag not in INLINE:
-                self.texts.append((at, " ", articles > 0))
-            if token[2]:
+                self.texts.append((at, " "))
+            if token[3]:
                 depth = next((d for d in range(len(stack) - 1, -1, -1) if stack[d][0] == tag), None)
                 if depth is not None:
                     close(depth, at)
-            elif tag and tag not in VOID and not (tag == "svg" and token[4].endswith("/")):
+            elif tag and tag not in VOID and not (tag == "svg" and token[5].endswith("/")):
                 depth = next((d for d in range(len(stack) - 1, -1, -1) if stack[d][0] not in INLINE), None)
                 if depth is not None and stack[depth][0] in CLOSED_BY_NEXT.get(tag, ()):
                     close(depth, token.start())
-                gone = is_template_name(tag, token[4], articles > 0)
+                gone = is_template_name(tag, token[5], articles > 0)
                 stack.append((tag, token.start(), gone))
                 deleted += gone
                 articles += tag in ("article", "main")
         if not deleted and at < len(html):
-            self.texts.append((at, html[at:], articles > 0))
+            self.texts.append((at, html[at:]))
         close(0, len(html))
 
     def subtrees(self) -> dict[int, tuple[int, int]]:
@@ -99,14 +102,11 @@ class Page:
         return {xxhash.xxh3_64_intdigest(self.html[a:b]) - (1 << 63): (a, b) for a, b in self.elements}
 
     def text(self, templates: set[int] | None = None) -> str:
-        """The articles' text, or the whole page's where it has none, without the given subtrees."""
+        """The page's text without the given subtrees."""
         gone = [] if not templates else [
             (a, b) for a, b in self.elements if xxhash.xxh3_64_intdigest(self.html[a:b]) - (1 << 63) in templates]
-        texts = [t for t in self.texts if not any(a <= t[0] < b for a, b in gone)]
-        for parts in ("".join(text for _, text, inside in texts if inside), "".join(text for _, text, _ in texts)):
-            if text := " ".join(unescape(parts).split()):
-                return text
-        return ""
+        parts = "".join(text for at, text in self.texts if not any(a <= at < b for a, b in gone))
+        return " ".join(unescape(parts).split())
 
 
 def with_host(pages: DataFrame) -> DataFrame:

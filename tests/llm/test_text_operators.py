@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -293,7 +294,35 @@ def test_layout_classes_do_not_delete_the_text(page):
 
 def test_icons_without_content_do_not_cut_the_text():
     page = '<article><p>One <svg class="a>b" href="#i"/> two <svg/> three <svg><title>no</title></svg> four</p></article><div>Other</div>'
-    assert Page(page).text() == "One two three four"
+    assert Page(page).text() == "One two three four Other"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div><p>The story</p></div><article>Teaser</article>", "The story Teaser"),
+    ("<p title=don't>One</p><p>It's two</p><p>three</p>", "One It's two three"),
+    ('<p title="a>b" x=\'c>d\' y = e>One</p>< 3 <br/>4<p =x"y>5', "One < 3 4 5"),
+    ('<p title="never closed>One</p>', ""), ("One <!-- never closed", "One"), ("One <p class", "One"),
+])
+def test_markup_is_read_as_browsers_read_it(page, text):
+    assert Page(page).text() == text
+
+
+@pytest.mark.parametrize("piece", ['<p a="', "<p a='b", "<!", "</", '<svg x="', "<script", "<p title=don't", "<b =\""])
+def test_broken_markup_takes_linear_time(piece):
+    start = time.perf_counter()
+    Page(piece * (1_000_000 // len(piece))).text()
+    assert time.perf_counter() - start < 20
+
+
+def test_what_articles_have_in_common_stays(spark):
+    page = ("<h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>Salt</li><li>{0} eggs</li></ul><table><tr><td>Year</td><td>2019</td></tr>"
+            "<tr><td>Serves</td><td>{0}</td></tr></table><p>Mix well.</p><div>Made by us</div>")
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(6)]
+    rows += [(10 + i, f"https://b.example/{i}", f"<article>{page.format(i)}</article>") for i in range(6)]
+    found = main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        k + i: f"Dish {i} Ingredients Salt {i} eggs Year 2019 Serves {i} Mix well." for k in (0, 10) for i in range(6)}
+    assert main_texts(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
 
 
 def test_notices_go_from_large_sites_too(spark):
