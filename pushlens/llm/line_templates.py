@@ -1,9 +1,8 @@
 """Recurring lines by template: headers, licences and notices that differ only in variable fields.
 
 Lines go through a parse tree of fixed depth: the number of their words, then their first LEADING words, with
-words that hold a digit taken as fields. The words after those are dealt to four classes by their place, and a
-line's templates leave one or two classes open, so that lines agree on a template wherever one or two of their
-fields vary. A template depends on its line alone. Other lines can only add documents to those that share it, so a
+words that hold a digit taken as fields. The words after those fall into four quarters, and a line's templates
+leave one or two quarters open, so that lines agree on a template wherever one or two of their fields vary. A template depends on its line alone. Other lines can only add documents to those that share it, so a
 growing corpus never brings back what was dropped from a smaller one.
 
 Everything is built-in column functions. Texts are read once to hash their lines, and once more to drop lines;
@@ -22,8 +21,8 @@ from pushlens.llm.storage import stored
 SPACES = r"[\x20\x09-\x0D]+"
 FIELD = "<*>"
 LEADING = 3
-CLASSES = 4
-#: Lines with so many words after the leading ones may have a class open, and with twice as many, two.
+QUARTERS = 4
+#: Lines with so many words after the leading ones may have a quarter open, and with twice as many, two.
 OPEN_FROM = 4
 #: Documents that a template must occur in to be dropped.
 MIN_DOCUMENTS = 10
@@ -41,18 +40,20 @@ def document() -> Column:
     return F.xxhash64("doc_id", F.xxhash64("text"))
 
 
-def words_of_class(k: int) -> Column:
-    """A hash of every fourth word after the leading ones."""
-    return F.xxhash64(F.filter("words", lambda _, i: (i >= LEADING) & (i % CLASSES == k)))
+def quarter(words: Column, k: int) -> Column:
+    """A hash of the words in one quarter of those after the leading ones."""
+    rest = F.greatest(F.size(words) - LEADING, F.lit(0))
+    start, end = (F.floor(i * rest / QUARTERS).cast("int") for i in (k, k + 1))
+    return F.xxhash64(F.slice(words, start + (LEADING + 1), end - start))
 
 
-def templates(leaf: Column, classes: Column, rest: Column) -> Column:
-    """The hashes of a line's templates: its leaf with all classes of words, or with one or two left open."""
+def templates(leaf: Column, quarters: Column, rest: Column) -> Column:
+    """The hashes of a line's templates: its leaf with all quarters, or with one or two left open."""
     def fixed(*kept: int) -> Column:
-        return F.xxhash64(leaf, F.lit(str(kept)), *[classes[k] for k in kept])
+        return F.xxhash64(leaf, F.lit(str(kept)), *[quarters[k] for k in kept])
 
     def leaving(n: int) -> Column:
-        return F.array(*[fixed(*kept) for kept in combinations(range(CLASSES), CLASSES - n)])
+        return F.array(*[fixed(*kept) for kept in combinations(range(QUARTERS), QUARTERS - n)])
 
     return F.when(rest < OPEN_FROM, leaving(0)).when(rest < 2 * OPEN_FROM, leaving(1)).otherwise(leaving(2))
 
@@ -72,9 +73,9 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     for part in (F.col("words"), later):
         sound = sound & (2 * F.size(F.array_remove(part, FIELD)) >= F.size(part))
     hashed = words.select("document", "place", F.length("line").alias("length"), (size >= LONG).alias("long"), (size - LEADING).alias("rest"),
-                          F.when(sound, F.xxhash64(size, F.slice("words", 1, LEADING))).alias("leaf"), F.array(*map(words_of_class, range(CLASSES))).alias("classes"))
+                          F.when(sound, F.xxhash64(size, F.slice("words", 1, LEADING))).alias("leaf"), F.array(*[quarter(F.col("words"), k) for k in range(QUARTERS)]).alias("quarters"))
     return hashed.select("document", "place", "length", "long", "leaf", F.when(
-        F.col("leaf").isNotNull(), templates(F.col("leaf"), F.col("classes"), F.col("rest"))).alias("templates"))
+        F.col("leaf").isNotNull(), templates(F.col("leaf"), F.col("quarters"), F.col("rest"))).alias("templates"))
 
 
 def shared(lines: DataFrame, column: str) -> DataFrame:
