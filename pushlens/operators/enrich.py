@@ -23,7 +23,6 @@ from pushlens.functions import (
     letters_key,
     platform_key,
     send_time_hms,
-    send_timestamp,
     tracking_arena,
     weekday_name,
 )
@@ -87,67 +86,3 @@ def flag_page_event(hits: DataFrame) -> DataFrame:
 def tag_segment(df: DataFrame, columns: list[str], **labels: str) -> DataFrame:
     """Narrow to ``columns`` and add constant labels such as brand, platform or project."""
     return df.select(*columns, *[F.lit(v).alias(k) for k, v in labels.items()])
-
-
-# --- One enrichment per column, by the names analysts use for them ------------------------------
-
-def with_device_os(hits: DataFrame) -> DataFrame:
-    """``device_os``: 'iOS', 'Android' or 'Other' by case-sensitive substring of the app id."""
-    return hits.withColumn("device_os", device_os("app_id"))
-
-
-def with_platform_key(hits: DataFrame) -> DataFrame:
-    """``platform_key``: the join key 'ios', 'android' or 'other', ignoring case."""
-    return hits.withColumn("platform_key", platform_key("app_id"))
-
-
-def with_ascii_text(df: DataFrame, col: str, name: str = "alert_text_ascii") -> DataFrame:
-    """Non-ASCII characters deleted, then white space trimmed."""
-    return df.withColumn(name, ascii_text(col))
-
-
-def with_emoji_flag(df: DataFrame, col: str, name: str = "has_emojis") -> DataFrame:
-    """Any character above U+007F; false for NULL."""
-    return df.withColumn(name, has_non_ascii(col))
-
-
-def with_ascii_key(df: DataFrame, col: str, name: str = "ascii_key") -> DataFrame:
-    """The strict match key."""
-    return df.withColumn(name, ascii_key(col))
-
-
-def with_letters_key(df: DataFrame, col: str, name: str = "letters_key") -> DataFrame:
-    """The loose match key."""
-    return df.withColumn(name, letters_key(col))
-
-
-def with_tracking_arena(hits: DataFrame) -> DataFrame:
-    return hits.withColumn("tracking_arena", tracking_arena("tracking_code"))
-
-
-def with_category_arena(alerts: DataFrame) -> DataFrame:
-    return alerts.withColumn("category_arena", category_arena("category"))
-
-
-def with_send_time(alerts: DataFrame) -> DataFrame:
-    """``send_time_hms``: 'HH:mm:ss' text, NULL when malformed."""
-    return alerts.withColumn("send_time_hms", send_time_hms("send_time"))
-
-
-def with_send_timestamp(joined: DataFrame) -> DataFrame:
-    """The hit's date, a space and the standard send time; NULL if either is NULL."""
-    return joined.withColumn("send_timestamp", send_timestamp("hit_date", send_time_hms("send_time")))
-
-
-def with_weekday(df: DataFrame, col: str, name: str = "send_weekday") -> DataFrame:
-    return df.withColumn(name, weekday_name(col))
-
-
-def with_event_ids(hits: DataFrame) -> DataFrame:
-    """``event_ids_text``: the ids rendered as '[a, b]'."""
-    return hits.withColumn("event_ids_text", event_ids_text("event_list"))
-
-
-def with_event_value(hits: DataFrame, code: str, name: str | None = None) -> DataFrame:
-    """The value of event ``code`` as a whole number; missing or malformed gives 0."""
-    return hits.withColumn(name or f"event_{code}", event_seconds("event_list", code))

@@ -32,7 +32,7 @@ def latest_before(
     for c in on:
         cond = cond & (left[c] == small[c])
     cond = cond & (small[right_time] <= left[left_time]) & (left[left_time] < small[right_time] + window)
-    candidates = left.select(left_id, *on, left_time, *carried).join(small, cond, "inner").select(
+    candidates = left.select(*dict.fromkeys([left_id, *on, left_time, *carried])).join(small, cond, "inner").select(
         left[left_id].alias(left_id), *[left[c].alias(c) for c in carried], F.struct(small[right_time].alias(right_time),
                                                *[small[f].alias(f) for f in right_fields]).alias("_m"))
     best = candidates.groupBy(left_id).agg(F.max("_m").alias("_m"), *[F.max(c).alias(c) for c in carried])

@@ -17,11 +17,6 @@ def group_metrics(df: DataFrame, keys: list[str | Column], measures: list[Column
     return df.groupBy(*keys).agg(*measures)
 
 
-def dedupe_report(report: DataFrame) -> DataFrame:
-    """Group by every output column; after a grouping on the report key this changes nothing."""
-    return report.distinct()
-
-
 def filter_report(report: DataFrame, predicate: Column) -> DataFrame:
     """A filter applied after aggregation, as SQL's HAVING."""
     return report.where(predicate)

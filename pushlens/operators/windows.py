@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def number_within(df: DataFrame, key: str, order: list[Column], slices: Column, name: str = "row_num") -> DataFrame:
-    """Add ``name``: 1, 2, 3 ... within each non-NULL ``key`` in ``order`` (a total order).
+    """Add ``name``: 1, 2, 3 ... within each ``key`` in ``order`` (a total order); NULL keys are one group.
 
     ``order`` holds sort expressions such as ``F.col('ts').asc_nulls_first()``.  ``slices`` is never
     NULL and never falls along that order.  The rows are shuffled once, by key and slice; the counts
@@ -23,12 +23,12 @@ def number_within(df: DataFrame, key: str, order: list[Column], slices: Column,
     sliced = df.withColumn("_slice", slices)
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size")).select(
-        key, "_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+        F.col(key).alias("_key"), F.col("_slice").alias("_of"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order)))
     return (
-        local.join(offsets, [key, "_slice"], "left")
-        .withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
-        .drop("_slice", "_local", "_offset")
+        local.join(offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_of")))
+        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+        .drop("_slice", "_local", "_offset", "_key", "_of")
     )
 
 

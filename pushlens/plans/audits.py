@@ -19,7 +19,7 @@ from pushlens.operators.filters import (
     search_ordered_terms,
     segment_app,
 )
-from pushlens.operators.reports import distinct_rows, join_on_text
+from pushlens.operators.reports import distinct_rows, join_on_text, limit_rows
 from pushlens.plans.consumption import MAIN_SUITE
 from pushlens.sources import load_tables
 
@@ -42,8 +42,7 @@ def match_audit(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUITE, wor
 def encoding_audit(hits: DataFrame, suite: str = MAIN_SUITE, word: str = "final",
                    run_date: DateLike = "2024-05-16") -> DataFrame:
     """Distinct hit texts with their UTF-8 bytes, hex form and ASCII-only form."""
-    distinct = _keyword_hits(hits, suite, word, run_date).select(
-        "hit_date", "app_id", "tracking_code", "alert_text").distinct()
+    distinct = distinct_rows(_keyword_hits(hits, suite, word, run_date), ["hit_date", "app_id", "tracking_code", "alert_text"])
     return distinct.select(
         "*", F.encode("alert_text", "UTF-8").alias("text_bytes"), utf8_hex("alert_text").alias("text_hex"),
         ascii_text("alert_text").alias("sans_ascii"))
@@ -60,7 +59,7 @@ def hit_drilldown(hits: DataFrame, suite: str = MAIN_SUITE, word: str = "final",
 
 def alert_sample(alerts: DataFrame, word: str = "final", run_date: DateLike = "2024-05-16", n: int = 100) -> DataFrame:
     """Up to ``n`` of yesterday's alerts whose message holds ``word``; which ones is open."""
-    return search_keyword(filter_previous_day(alerts, "send_date", run_date), "message", word).limit(n)
+    return limit_rows(search_keyword(filter_previous_day(alerts, "send_date", run_date), "message", word), n)
 
 
 def alert_encoding_audit(alerts: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def top_alerts(alerts: DataFrame, run_date: DateLike = "2024-05-16", n: int = 10
     """Yesterday's alert rows ranked by direct opens; the first ``n`` with their rank."""
     order = [F.col("opens").desc_nulls_last(), F.col("deliveries").desc_nulls_last(),
              *[F.col(c).asc_nulls_first() for c in TOP_ALERT_TIEBREAK]]
-    top = filter_previous_day(alerts, "send_date", run_date).orderBy(*order).limit(n)
+    top = limit_rows(filter_previous_day(alerts, "send_date", run_date), n, order)
     # The window runs over at most n rows, already in one partition after the limit.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(*ALERT_COLUMNS, "rank")
 

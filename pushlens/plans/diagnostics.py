@@ -430,12 +430,12 @@ def visit_window_attribution(hits: DataFrame, alerts: DataFrame, suite: str = MA
     visits = opened_visits(hits, suite, day_from, as_date(day_to) + dt.timedelta(days=1))
     sends = timed_sends(alerts, day_from, day_to)
     credited = latest_before(visits, sends, ["key", "plat"], "open_ts", "send_ts",
-                             F.make_dt_interval(F.lit(0), F.lit(window_hours)), "visit_id", SEND_FIELDS)
-    per_send = credited.join(visits.select("visit_id", "visitor_id", "hits", "page_views", "secs"), "visit_id") \
-        .groupBy(*SEND_FIELDS).agg(
-            F.count(F.lit(1)).alias("credited_visits"), F.count_distinct("visitor_id").alias("visitors"),
-            F.sum("hits").cast("long").alias("hits"), F.sum("page_views").cast("long").alias("page_views"),
-            (F.sum("secs") / 60.0).alias("video_mins"))
+                             F.make_dt_interval(F.lit(0), F.lit(window_hours)), "visit_id", SEND_FIELDS,
+                             ["visitor_id", "hits", "page_views", "secs"])
+    per_send = credited.groupBy(*SEND_FIELDS).agg(
+        F.count(F.lit(1)).alias("credited_visits"), F.count_distinct("visitor_id").alias("visitors"),
+        F.sum("hits").cast("long").alias("hits"), F.sum("page_views").cast("long").alias("page_views"),
+        (F.sum("secs") / 60.0).alias("video_mins"))
     all_sends = alert_counters_latest(filter_date_range(alerts, "send_date", day_from, day_to))
     on = None
     for c in SEND_FIELDS:
@@ -468,8 +468,9 @@ def visit_window_sweep(hits: DataFrame, alerts: DataFrame, suite: str = MAIN_SUI
     visits = opened_visits(hits, suite, day_from, as_date(day_to) + dt.timedelta(days=widest // 24 + 1))
     sends = timed_sends(alerts, day_from, day_to)
     credited = latest_before(visits, sends, ["key", "plat"], "open_ts", "send_ts",
-                             F.make_dt_interval(F.lit(0), F.lit(widest)), "visit_id", ["alert_platform"])
-    gaps = credited.join(visits.select("visit_id", "visitor_id", "open_ts"), "visit_id").select(
+                             F.make_dt_interval(F.lit(0), F.lit(widest)), "visit_id", ["alert_platform"],
+                             ["visitor_id", "open_ts"])
+    gaps = credited.select(
         "visitor_id", F.lower("alert_platform").alias("platform_key"),
         F.timestamp_diff("MICROSECOND", F.col("send_ts"), F.col("open_ts")).alias("_gap"))
     per_window = gaps.withColumn("window_hours", F.explode(F.array(*[F.lit(w) for w in windows]))).where(

@@ -13,6 +13,7 @@ import pytest
 from helpers import assert_matches_sql
 from pushlens.plans import (
     alert_reports,
+    alert_timing,
     audience,
     audits,
     consumption,
@@ -22,6 +23,7 @@ from pushlens.plans import (
     hit_views,
     metrics_reports,
     send_reports,
+    visit_reports,
 )
 from pushlens.sinks import hit_store
 
@@ -88,6 +90,12 @@ CASES = {
     "push_active_visitors": (audience.push_active_visitors_job, audience.PUSH_ACTIVE_VISITORS_SQL),
     "push_retention": (audience.push_retention_job, audience.PUSH_RETENTION_SQL),
     "push_visit_paths": (audience.push_visit_paths_job, audience.PUSH_VISIT_PATHS_SQL),
+    "channel_engagement": (visit_reports.channel_engagement_job, visit_reports.CHANNEL_ENGAGEMENT_SQL),
+    "push_cell_test": (visit_reports.push_cell_test_job, visit_reports.PUSH_CELL_TEST_SQL),
+    "shared_visitor_ids": (visit_reports.shared_visitor_ids_job, visit_reports.SHARED_VISITOR_IDS_SQL),
+    "visitor_push_profile": (visit_reports.visitor_push_profile_job, visit_reports.VISITOR_PUSH_PROFILE_SQL),
+    "alert_fatigue": (alert_timing.alert_fatigue_job, alert_timing.ALERT_FATIGUE_SQL),
+    "alert_traffic_lift": (alert_timing.alert_traffic_lift_job, alert_timing.ALERT_TRAFFIC_LIFT_SQL),
     "hit_store_load": (hit_store.hit_store_load_job, hit_store.HIT_STORE_LOAD_SQL),
     "inactive_visitor_purge": (hit_store.inactive_visitor_purge_job, hit_store.INACTIVE_VISITOR_PURGE_SQL),
     "weekly_consumption": (metrics_reports.weekly_consumption_job, metrics_reports.WEEKLY_CONSUMPTION_SQL),
