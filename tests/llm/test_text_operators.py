@@ -203,6 +203,49 @@ def test_each_source_comes_within_half_a_document_of_its_target(docs, rows, empt
     assert mix_sources(empty, ["doc_id"]).count() == 0
 
 
+def shared_out(sizes: dict, weights: dict) -> dict:
+    """Targets that share all sizes by weight, none above three times its source."""
+    targets: dict = {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(w for s, w in weights.items() if s not in targets)
+        above = {s: 3.0 * sizes[s] for s, w in weights.items() if s not in targets and level * w > 3 * sizes[s]}
+        if not above:
+            return targets | {s: level * w for s, w in weights.items() if s not in targets}
+        targets |= above
+
+
+def test_targets_and_places_follow_the_weights(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(["w"] * rng.randint(1, 30)), "en", source, None) for i, source in
+            enumerate(rng.choices(["a", "b", "c", "d", None], [1, 30, 30, 30, 3], k=600))]
+    found = mix_sources(spark.createDataFrame(rows, SCHEMA), ["doc_id", "source"]).collect()
+    sizes = {s: sum(len(t.split()) for _, t, _, other, _ in rows if other == s) for s in ("a", "b", "c", "d", None)}
+    want = shared_out(sizes, dict(zip(sizes, [5, 2, 1, 5, 2], strict=True)))
+    assert want["a"] == 3 * sizes["a"] and want["d"] < 3 * sizes["d"]
+    tilts = dict(zip(sizes, [0.5, 0, -0.5, 0.5, 0], strict=True))
+    for source, target in want.items():
+        own = sorted((r for r in found if r.row.source == source and r.copies), key=lambda r: r.position)
+        assert {r.source_size for r in own} == {sizes[source]} and all(r.target == pytest.approx(target) for r in own)
+        # By the progress at which a document is due, its source has delivered its weight's share up to then.
+        delivered = 0
+        for r in own:
+            share = (1 + tilts[source]) * r.position - tilts[source] * r.position**2
+            assert share * target == pytest.approx(delivered + r.size / 2)
+            delivered += r.size
+
+
+def test_outliers_of_their_language_and_source_go(spark):
+    rng = random.Random(3)
+    usual = [" ".join(rng.choices(WORDS, k=rng.randint(60, 200))) for _ in range(300)]
+    odd = [" ".join(w + "###$$$" for w in rng.choices(WORDS, k=100)) for _ in range(5)] + [" ".join("y" * 60 + str(k) for k in range(40))]
+    # The same marks are usual in another source, which is judged by itself.
+    marked = [" ".join(w + "###$$$" for w in rng.choices(WORDS, k=rng.randint(60, 200))) for _ in range(100)]
+    rows = [(i, text, "en", "web", None) for i, text in enumerate(usual + odd)] + [(1000 + i, text, "en", "code", None) for i, text in enumerate(marked)]
+    found = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if not r.kept} == set(range(300, 306))
+
+
 def test_statistics_count_whole_texts_and_clean_prose_stays(docs, rows, empty):
     found = quality_verdicts(docs).collect()
     want = []
