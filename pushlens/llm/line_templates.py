@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from pushlens.llm.storage import stored
 
-SPACES = r"[\x20\x09-\x0D]+"
+#: White space within a line, besides the space itself.
+RARE_SPACES = "\t\x0b\x0c\r"
 FIELD = "<*>"
 LEADING = 3
 QUARTERS = 4
@@ -33,7 +34,9 @@ COPY_PERCENT = 80
 
 
 def words_of(line: Column) -> Column:
-    return F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), SPACES)
+    """The line's words; splitting at a plain space spares most lines a regular expression."""
+    spaced = F.when(line.rlike(f"[{RARE_SPACES}]"), F.translate(line, RARE_SPACES, " " * len(RARE_SPACES))).otherwise(line)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def document() -> Column:
@@ -65,7 +68,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     """
     lines = docs.select(document().alias("document"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     masked = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
-    words = lines.withColumn("words", words_of(F.col("line"))).where("words[0] != ''").withColumn(
+    words = lines.withColumn("words", words_of(F.col("line"))).where(F.size("words") > 0).withColumn(
         "words", F.when(F.col("line").rlike("[0-9]"), masked).otherwise(F.col("words")))
     size = F.size("words")
     later = F.slice("words", LEADING + 1, F.greatest(size - LEADING, F.lit(0)))
