@@ -35,7 +35,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     Documents whose lines all recur and copies of other documents stay whole; null and empty texts stay as they are.
     """
-    return without_recurring_lines(docs).withColumn("n_chars", F.length("text"))
+    return without_recurring_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
