@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pushlens.operators.filters import DateLike, as_date
@@ -28,6 +28,8 @@ STORED = [*(c for c in COLUMNS if c != DAY), DAY]
 PURGE_COLUMNS = "kept string, days array<date>, finished boolean"
 # So many nightly loads are merged in one pass when catching up on a long history.
 LOADS_AT_ONCE = 31
+# A day's hits of one load are written to one more file for every so many.
+HITS_A_FILE = 500_000
 
 
 def open_hit_store(spark: SparkSession, table: str, location: str) -> None:
@@ -50,18 +52,30 @@ def load_dates(hits: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in hits.select(F.to_date("loaded_at")).distinct().collect())
 
 
+def missing_hits(landed: DataFrame, stored: DataFrame, counts: dict[dt.date, int]) -> DataFrame:
+    """Each landed hit that is not stored yet, once; ``counts`` has the landed rows of each day.
+
+    Whole rows are shuffled once: where the copies of a hit meet, a day's rows also lie together for writing.
+    They meet in few files, and a busy day is split over several tasks.
+    """
+    ids = stored.select(DAY, "hit_id", F.lit(True).alias("_stored"))
+    rows = landed.select(*STORED, F.lit(False).alias("_stored")).unionByName(ids, allowMissingColumns=True)
+    parts = F.create_map(*[F.lit(x) for day, n in counts.items() if day for x in (day, n // HITS_A_FILE + 1)])
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("hit_id"), F.coalesce(parts[F.col(DAY)], F.lit(1)))).repartition(DAY, "_part")
+    copies = Window.partitionBy(DAY, "_part", "hit_id").orderBy(F.desc("_stored"))
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1 AND NOT _stored").select(*STORED)
+
+
 def load_hits(spark: SparkSession, hits: DataFrame, table: str, first_load: DateLike, last_load: DateLike) -> None:
     """Add the hits that landed from ``first_load`` to ``last_load`` and are not stored yet."""
     finish_purges(spark, table)
     landed = hits.where((F.col("loaded_at") >= F.lit(as_date(first_load)))
                         & (F.col("loaded_at") < F.lit(as_date(last_load) + dt.timedelta(days=1))))
-    days = [r[0] for r in landed.select(DAY).distinct().collect()]
-    if not days:
+    counts = {day: n for day, n in landed.groupBy(DAY).count().collect()}
+    if not counts:
         return
-    stored = read_hit_store(spark, table).where(F.col(DAY).isin(days)).select(DAY, "hit_id")
-    fresh = landed.dropDuplicates([DAY, "hit_id"]).join(stored, [DAY, "hit_id"], "left_anti")
-    # A day's rows meet in few files, and a busy day is split over several tasks.
-    fresh.select(*STORED).hint("rebalance", DAY).write.insertInto(table)
+    stored = read_hit_store(spark, table).where(F.col(DAY).isin(list(counts)))
+    missing_hits(landed, stored, counts).write.insertInto(table)
 
 
 def catch_up(spark: SparkSession, hits: DataFrame, table: str, at_once: int = LOADS_AT_ONCE) -> None:

@@ -60,6 +60,13 @@ def test_a_load_that_stopped_half_way_is_finished_by_the_next(spark, store):
     assert spark_rows(hit_store.read_hit_store(spark, store)) == spark_rows(hits.distinct())
 
 
+def test_a_load_shuffles_whole_rows_once(spark, store):
+    hits = made_up_hits(spark).localCheckpoint()
+    missing = hit_store.missing_hits(hits, hit_store.read_hit_store(spark, store), {day: 1 for day in DAYS})
+    assert spark_rows(missing.select(*hits.columns)) == spark_rows(hits.distinct())
+    assert missing._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def _seen_last(hits):
     """Visitors v0 to v4 are seen on the first day only."""
     early = F.col("visitor_id").isin(*[f"v{i}" for i in range(5)])
