@@ -1,26 +1,24 @@
 """Window credits kept current as hits land: each visit belongs to the latest matching send before it opened.
 
 A hit that lands late can turn out to be the one that opened its visit, which then moves, with all its
-hits, from one send to another.  The stream therefore keeps every visit's opening hit and totals as state
-and passes on only how they change: what the visit counted for under its old opening is withdrawn, and
-what it counts for now is added.  These changes add up in any order, and repeated deliveries are dropped
-by hit id before they reach a visit.
-
-Changes are staged by the day on which their visit opened.  After each micro-batch, the sends of those
-days and the days before are credited anew from the visits that opened then.  The state holds one entry
-per hit id and per visit; choose Spark's RocksDB state store for it on a cluster.
+hits, from one send to another.  The stream therefore keeps every visit's opening hit and totals as state,
+and each micro-batch passes on the visits that it changed, as they are now.  Repeated deliveries are
+dropped by hit id before they reach a visit.
+
+A changed visit is staged under every day that it has hits on, since any of them may have been its
+opening day before; only under its present one does it count.  Of a visit's staged rows on a day, the one
+with the most hits is the latest.  After each micro-batch, the sends of those days and the days before are
+credited anew from the visits that opened then.  The state holds one entry per hit id and per visit;
+choose Spark's RocksDB state store for it on a cluster.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pushlens.operators.filters import DateLike, as_date, push_app_hits
 from pushlens.plans.consumption import MAIN_SUITE
@@ -38,41 +36,26 @@ from pushlens.streaming.common import (
 )
 from pushlens.streaming.hits_streams import hit_stream
 
-# A visit's opening hit.  Times are text as Spark writes them, which sorts as the times do.
-OPENING = ["open_at", "hit_id", "platform_key", "letters_key", "pushed"]
-VISIT_STATE = ("open_at string, hit_id long, platform_key string, letters_key string, pushed boolean, "
-               "hits long, page_views long, video_seconds long")
-VISIT = ["visit_id", "visitor_id", "open_at", "platform_key", "letters_key"]
-CHANGE = ("visit_id string, visitor_id string, open_at string, platform_key string, letters_key string, "
-          "visits long, hits long, page_views long, video_seconds long")
-COUNTED = ["visits", *VISIT_TOTALS]
-STAGED = f"{CHANGE}, open_date date"
-
-
-def revise_visit(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new hits to a visit and return the change in what it counts for, under its old and its new opening."""
-    before = state.get if state.exists else None
-    opening, totals = (before[:5], before[5:]) if before else (None, (0, 0, 0))
-    visitor = None
-    for part in parts:
-        visitor = part["visitor_id"].iloc[0]
-        totals = (totals[0] + len(part), totals[1] + int(part["is_page_view"].sum()), totals[2] + int(part["video_seconds"].sum()))
-        timed = part[part["open_at"].notna()]
-        if len(timed):
-            found = min(timed[OPENING].itertuples(index=False, name=None), key=lambda hit: hit[:2])
-            opening = found if opening is None or opening[0] is None else min(opening, found, key=lambda hit: hit[:2])
-    opening = tuple(opening) if opening else (None, None, None, None, False)
-    state.update((*opening, *totals))
-
-    changes = []
-    if before and before[4]:
-        changes.append((before[0], before[2], before[3], -1, *[-n for n in before[5:]]))
-    if opening[4]:
-        changes.append((opening[0], opening[2], opening[3], 1, *totals))
-    if len(changes) == 2 and changes[0][:3] == changes[1][:3]:
-        changes = [(*changes[0][:3], *[a + b for a, b in zip(changes[0][3:], changes[1][3:])])]
-    if changes:
-        yield pd.DataFrame([(key[0], visitor, *c) for c in changes], columns=[*VISIT, *COUNTED])
+VISIT = ["visitor_id", "open_ts", "platform_key", "letters_key", "page_views", "video_seconds"]
+STAGED = ("visit_id string, hits bigint, counts boolean, visitor_id string, open_ts timestamp_ntz, platform_key string, "
+          "letters_key string, page_views bigint, video_seconds bigint, day date")
+
+
+def changed_visits(hits: DataFrame) -> DataFrame:
+    """The visits that a micro-batch changed, under each day of their hits; ``counts`` marks a push-opened visit's first."""
+    opening = F.min(F.when(F.col("hit_ts").isNotNull(), F.struct("hit_ts", "hit_id", "platform_key", "letters_key", "pushed")))
+    visits = hits.groupBy("visit_id").agg(
+        opening.alias("_open"), F.collect_set(F.to_date("hit_ts")).alias("_days"), F.max("visitor_id").alias("visitor_id"),
+        F.count(F.lit(1)).alias("hits"), F.count_if("is_page_view").alias("page_views"), F.sum("video_seconds").alias("video_seconds"))
+    return visits.withColumn("day", F.explode("_days")).select(
+        "visit_id", "hits", (F.col("_open.pushed") & (F.col("day") == F.to_date("_open.hit_ts"))).alias("counts"), "visitor_id",
+        F.col("_open.hit_ts").alias("open_ts"), "_open.platform_key", "_open.letters_key", "page_views", "video_seconds", "day")
+
+
+def latest_visits(staged: DataFrame) -> DataFrame:
+    """Each visit's latest row of each day."""
+    latest = staged.groupBy("day", "visit_id").agg(F.max(F.struct("hits", "counts", *VISIT)).alias("_visit"))
+    return latest.select("visit_id", "_visit.*", "day")
 
 
 def window_credits_stream(spark: SparkSession, landing_dir: str, alerts: DataFrame, state_dir: str, day_from: DateLike,
@@ -88,9 +71,7 @@ def window_credits_stream(spark: SparkSession, landing_dir: str, alerts: DataFra
     def revise(sends: DataFrame, days: list[dt.date]) -> None:
         """Credit the sends of ``days`` from the visits that opened on those days and within the window after."""
         opened_on = sorted({d + dt.timedelta(days=n) for d in days for n in reach})
-        opened = staged_or_empty(spark, visits, "open_date", opened_on, STAGED).groupBy(*VISIT).agg(
-            *[F.sum(c).alias(c) for c in COUNTED]).where("visits > 0")
-        opened = opened.withColumn("open_ts", F.col("open_at").cast("timestamp_ntz"))
+        opened = latest_visits(staged_or_empty(spark, visits, "day", opened_on, STAGED)).where("counts")
         credits = credited_to_sends(opened, sends, "visit_id", ["visitor_id", *VISIT_TOTALS], window_hours)
         totals = credits.where(F.col("send_date").isin(days)).groupBy(*SEND).agg(
             F.count(F.lit(1)).alias("visits"), F.count_distinct("visitor_id").alias("visitors"),
@@ -100,22 +81,19 @@ def window_credits_stream(spark: SparkSession, landing_dir: str, alerts: DataFra
     sends = follow_changes(spark, window_sends(alerts), f"{state_dir}/sends", "send_date", revise)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("open_date", F.col("open_at").cast("timestamp_ntz").cast("date")).persist()
+        changes = batch.persist()
         try:
-            days = batch_days(changes, "open_date")
+            days = batch_days(changes, "day")
             if days:
-                stage_batch(changes, visits, batch_id, "open_date")
+                stage_batch(changes, visits, batch_id, "day")
                 revise(sends, sorted({d - dt.timedelta(days=n) for d in days for n in reach}))
-                fold_days(spark, visits, "open_date", days, batch_id, lambda df: df.groupBy("open_date", *VISIT).agg(
-                    *[F.sum(c).alias(c) for c in COUNTED]).where("visits != 0"), fold_after)
+                fold_days(spark, visits, "day", days, batch_id, latest_visits, fold_after)
         finally:
             changes.unpersist()
 
     hits = visit_hits(push_app_hits(hit_stream(spark, landing_dir, files_per_batch), suite, as_date(day_from), as_date(day_to)))
-    once = hits.dropDuplicates(["hit_id"]).withColumn("open_at", F.col("hit_ts").cast("string"))
-    changes = once.drop("hit_ts").groupBy("visit_id").applyInPandasWithState(
-        revise_visit, CHANGE, VISIT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return start(changes, handle, f"{state_dir}/checkpoint", available_now, landing_dir, HITS_SCHEMA)
+    return start(changed_visits(hits.dropDuplicates(["hit_id"])), handle, f"{state_dir}/checkpoint", available_now, landing_dir,
+                 HITS_SCHEMA, "update")
 
 
 def window_credits_result(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from pushlens.functions import repaired_key
-from pushlens.plans.send_reports import alert_scorecard, lost_match_recovery, resend_lift, window_attribution
+from pushlens.plans.send_reports import alert_scorecard, lost_match_recovery, resend_lift, visit_hits, window_attribution
 from pushlens.session import fresh_work_dir
 from pushlens.sources import ALERTS_SCHEMA, HITS_SCHEMA
 from pushlens.streaming.common import run_until_caught_up
-from pushlens.streaming.credits_stream import window_credits_result, window_credits_stream
+from pushlens.streaming.credits_stream import changed_visits, window_credits_result, window_credits_stream
 
 DAY = dt.date(2024, 5, 1)
 RANGE = {"suite": "main", "date_from": "2024-05-01", "date_to": "2024-05-03"}
@@ -78,6 +78,20 @@ def test_late_opening_hit_moves_its_visit_in_the_stream(spark, make):
         ("2024-05-01", "09:00"): (1, 1, 2), ("2024-05-01", "12:00"): (1, 1, 2), ("2024-05-01", "12:35"): (1, 1, 1)}
 
 
+def test_a_visit_moves_to_the_day_before_in_the_stream(spark, make):
+    eve, morning = _at("23:50"), _at("00:20", DAY + dt.timedelta(days=1))
+    hits, alerts = make([_hit(1, "s1", morning)], [_alert("23:40"), _alert("00:10", day=DAY + dt.timedelta(days=1))])
+    more, _ = make([_hit(2, "s1", eve)], [_alert("23:40")])
+    changed = changed_visits(visit_hits(hits.unionByName(more)))
+    assert {(str(r.day), r.counts, r.hits) for r in changed.collect()} == {("2024-05-01", True, 2), ("2024-05-02", False, 2)}
+    landing, state = fresh_work_dir(spark, "t-landing"), fresh_work_dir(spark, "t-credits")
+    for rows, want in ((hits, (0, 1)), (more, (2, 0))):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        run_until_caught_up(window_credits_stream(spark, landing, alerts, state, RANGE["date_from"], RANGE["date_to"], "main"))
+        found = _visits(window_credits_result(spark, state))
+        assert (found["2024-05-01", "23:40"][2], found["2024-05-02", "00:10"][2]) == want
+
+
 def test_resends_add_only_visitors_that_the_first_send_did_not_bring(make):
     hits, alerts = make(
         [_hit(1, "s1", _at("09:10"), "v1"), _hit(2, "s2", _at("12:10"), "v1"), _hit(3, "s3", _at("12:20"), "v2"),
