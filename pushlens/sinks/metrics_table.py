@@ -75,10 +75,11 @@ def stage(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
     This cuts the lineage: the computation has finished, and survived, before
-    anything downstream touches a table.
+    anything downstream touches a table.  A day's rows meet in few files, so that few tasks write to its
+    partition later.
     """
     path = fresh_work_dir(spark, purpose)
-    df.select(*METRICS_COLUMNS).write.parquet(path)
+    df.select(*METRICS_COLUMNS).hint("rebalance", PARTITION).write.parquet(path)
     return spark.read.schema(METRICS_SCHEMA).parquet(path)
 
 

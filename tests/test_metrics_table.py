@@ -19,6 +19,7 @@ from pushlens.sinks.metrics_table import (
     delete_day,
     read_metrics,
     refresh_day,
+    stage,
     stored_days,
 )
 from pushlens.sources import METRICS_SCHEMA
@@ -85,3 +86,10 @@ def test_row_for_another_day_is_rejected(spark, table):
     with pytest.raises(ForeignDayError):
         refresh_day(spark, _rows(spark, _row(A, "stray", 5), _row(B, "b4", 4)), table, B)
     assert _content(spark, table) == before
+
+
+def test_a_day_is_staged_as_one_file_however_many_tasks_made_it(spark):
+    columns = [(F.lit(dt.date(2024, 5, 1)) if f.name == "send_date" else F.lit(None)).cast(f.dataType).alias(f.name)
+               for f in METRICS_SCHEMA.fields]
+    staged = stage(spark.range(0, 64, 1, 16).select(*columns), spark, "t-staged")
+    assert (staged.count(), len(staged.inputFiles())) == (64, 1)
