@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from weakref import WeakKeyDictionary
 
@@ -47,3 +48,14 @@ def discard(*tables: DataFrame) -> None:
         spark = rows.sparkSession
         path = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(rows))
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now, for use between steps that shuffle about as much as their input.
+
+    Spark deletes them once the JVM has collected a job's plan. Left to itself that may take so long that the files of all
+    steps lie on disk together. Some of a plan's parts are held by others and go with a later collection only.
+    """
+    for _ in range(3):
+        spark._jvm.System.gc()
+        time.sleep(0.1)

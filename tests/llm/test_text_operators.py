@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pushlens.llm import shared_passages
 from pushlens.llm.byte_pairs import encoder
 from pushlens.llm.curriculum import mix_sources, training_order
 from pushlens.llm.exact_copies import exact_copies
@@ -23,6 +24,7 @@ from pushlens.llm.outliers import quality_verdicts, without_outliers
 from pushlens.llm.packing import best_fit, pack_documents, pack_histogram
 from pushlens.llm.shared_passages import without_shared_passages
 from pushlens.llm.site_templates import Page, main_texts
+from pushlens.llm.storage import stored
 from pushlens.llm.token_counts import count_tokens
 from pushlens.llm.wavelet import WaveletMatrix, count_token, read_documents, write_token_shards
 
@@ -192,6 +194,21 @@ def test_shared_passages_equal_a_search_of_every_window(docs, rows, empty):
     assert without_shared_passages(empty).count() == 0
 
 
+def test_shared_passages_store_far_fewer_rows_than_there_are_shared_bytes(spark, monkeypatch):
+    rng, rows = random.Random(8), []
+    passages = [prose(rng, 60) for _ in range(20)]
+    docs = spark.createDataFrame([(i, "".join(rng.sample(passages, 5)), "en", "web", None) for i in range(200)], SCHEMA)
+
+    def counted(df, purpose):
+        kept = stored(df, purpose)
+        rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(shared_passages, "stored", counted)
+    removed = without_shared_passages(docs).agg(F.sum("n_removed")).first()[0]
+    assert removed > 10 * sum(map(len, passages)) / 2 and sum(rows) < removed / 5
+
+
 def test_each_source_comes_within_half_a_document_of_its_target(docs, rows, empty):
     found = mix_sources(docs, ["doc_id", "source"]).collect()
     assert len(found) == len(rows)
