@@ -52,6 +52,12 @@ def load_dates(hits: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in hits.select(F.to_date("loaded_at")).distinct().collect())
 
 
+def dealt_by_day(rows: DataFrame, key: str, counts: dict[dt.date, int]) -> DataFrame:
+    """The rows shuffled by day and ``_part``, which splits busy days by ``key``; ``counts`` has the rows of each day."""
+    parts = F.create_map(*[F.lit(x) for day, n in counts.items() if day for x in (day, n // HITS_A_FILE + 1)])
+    return rows.withColumn("_part", F.pmod(F.xxhash64(key), F.coalesce(parts[F.col(DAY)], F.lit(1)))).repartition(DAY, "_part")
+
+
 def missing_hits(landed: DataFrame, stored: DataFrame, counts: dict[dt.date, int]) -> DataFrame:
     """Each landed hit that is not stored yet, once; ``counts`` has the landed rows of each day.
 
@@ -60,12 +66,23 @@ def missing_hits(landed: DataFrame, stored: DataFrame, counts: dict[dt.date, int
     """
     ids = stored.select(DAY, "hit_id", F.lit(True).alias("_stored"))
     rows = landed.select(*STORED, F.lit(False).alias("_stored")).unionByName(ids, allowMissingColumns=True)
-    parts = F.create_map(*[F.lit(x) for day, n in counts.items() if day for x in (day, n // HITS_A_FILE + 1)])
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64("hit_id"), F.coalesce(parts[F.col(DAY)], F.lit(1)))).repartition(DAY, "_part")
+    rows = dealt_by_day(rows, "hit_id", counts)
     copies = Window.partitionBy(DAY, "_part", "hit_id").orderBy(F.desc("_stored"))
     return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1 AND NOT _stored").select(*STORED)
 
 
+def remaining_hits(hits: DataFrame, gone: DataFrame) -> DataFrame:
+    """The hits but those of the visitors that ``gone`` names for their day.
+
+    Whole rows are shuffled once: where a visitor's hits meet their mark, a day's rows also lie together for writing.
+    """
+    counts = {day: n for day, n in hits.groupBy(DAY).count().collect()}
+    rows = hits.select(*STORED, F.lit(False).alias("_gone")).unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+    visitor = Window.partitionBy(DAY, "_part", "visitor_id").orderBy(F.desc("_gone")).rowsBetween(Window.unboundedPreceding, 0)
+    rows = dealt_by_day(rows, "visitor_id", counts)
+    return rows.withColumn("_gone", F.first("_gone").over(visitor)).where("NOT _gone").select(*STORED)
+
+
 def load_hits(spark: SparkSession, hits: DataFrame, table: str, first_load: DateLike, last_load: DateLike) -> None:
     """Add the hits that landed from ``first_load`` to ``last_load`` and are not stored yet."""
     finish_purges(spark, table)
@@ -98,11 +115,14 @@ def purge_inactive_visitors(spark: SparkSession, table: str, run_date: DateLike,
     inactive = last_seen.where(F.col("_last") < F.lit(oldest)).select("visitor_id")
     # Inactive visitors have no hits from `oldest` on, so only earlier days are searched for them.
     old = store.where(F.col(DAY) < F.lit(oldest))
-    touched = sorted(r[0] for r in old.join(inactive, "visitor_id", "left_semi").select(DAY).distinct().collect())
+    gone = fresh_work_dir(spark, "purged-visitors")
+    old.join(inactive, "visitor_id", "left_semi").select(DAY, "visitor_id").distinct().write.parquet(gone)
+    gone = spark.read.schema(f"{DAY} date, visitor_id string").parquet(gone)
+    touched = sorted(r[0] for r in gone.select(DAY).distinct().collect())
     if not touched:
         return
     kept = fresh_work_dir(spark, "purge")
-    old.where(F.col(DAY).isin(touched)).join(inactive, "visitor_id", "left_anti").hint("rebalance", DAY).write.parquet(kept)
+    remaining_hits(old.where(F.col(DAY).isin(touched)), gone).write.parquet(kept)
     _note(spark, table, kept, touched, finished=False)
     finish_purges(spark, table)
 
