@@ -108,3 +108,15 @@ def test_a_stopped_purge_is_finished_by_the_next_load(spark, store, monkeypatch)
     hit_store.load_hits(spark, hits.limit(0), store, DAYS[0], DAYS[0])
     active = hits.where(~F.col("visitor_id").isin(*[f"v{i}" for i in range(5)]))
     assert spark_rows(hit_store.read_hit_store(spark, store)) == spark_rows(active)
+
+
+def test_a_purge_shuffles_whole_hits_once_and_keeps_hits_without_a_visitor(spark):
+    hits = made_up_hits(spark)
+    unknown = hits.limit(1).withColumn("visitor_id", F.lit(None).cast("string"))
+    visitor = hits.where("visitor_id IS NOT NULL").first()["visitor_id"]
+    gone = hits.where(F.col("visitor_id") == visitor).select("hit_date", "visitor_id").distinct().localCheckpoint()
+    hits = hits.union(unknown).localCheckpoint()
+    left = hit_store.remaining_hits(hits, gone)
+    assert left._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    want = hits.where(F.col("visitor_id").isNull() | (F.col("visitor_id") != visitor))
+    assert spark_rows(left.select(*hits.columns)) == spark_rows(want)
