@@ -11,8 +11,9 @@ until hardly any pair of a round is linked. Drawing groups, not members, lets a
 Sets that never met a hub they are linked to are found last, by an exact join on the rarest shingles of all sets
 whose buckets still hold several groups.
 Links are confirmed on the full shingle sets. Before that, pairs go whose sets must differ too much: shingles are
-dealt over CELLS cells, and each cell that is odd in one set and even in the other holds a shingle that they do not
-share. This never loses a link. Equal sets are handled as one.
+dealt over cells, and each cell that is odd in one set and even in the other holds a shingle that they do not
+share. This never loses a link. Buckets carry a few COARSE cells; pairs are then sifted by the FINE ones, which still
+tell long texts apart. Equal sets are handled as one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushlens.llm.sifting import perhaps_among
 from pushlens.llm.storage import discard, stored
 from pushlens.llm.text_arrays import Block, blocks, grouped_order, mix, shingle_hashes
 
@@ -31,7 +33,7 @@ from pushlens.llm.text_arrays import Block, blocks, grouped_order, mix, shingle_
 ROWS, BANDS = 4, 24
 BINS = ROWS * BANDS
 DRAWS = 3
-CELLS = 128
+COARSE, FINE = 128, 1024
 LOAN_ORDERS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), 1)
 
 
@@ -77,11 +79,16 @@ def band_hashes(rows: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarra
     return total
 
 
-def odd_cells(rows: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
-    """CELLS bits for each text, as 64-bit numbers: whether its shingles in a cell are odd in number."""
-    cells = rows * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64)
-    odd = np.bincount(cells, minlength=n_texts * CELLS).astype(np.uint8) & 1
-    return np.packbits(odd).view(np.int64)
+def odd_cells(rows: np.ndarray, hashes: np.ndarray, n_texts: int, n_cells: int) -> pa.Array:
+    """A bit for each cell of each text, in lists of 64-bit numbers: whether its shingles in the cell are odd in number."""
+    cells = rows * n_cells + (hashes % np.uint64(n_cells)).astype(np.int64)
+    odd = np.bincount(cells, minlength=n_texts * n_cells).astype(np.uint8) & 1
+    return lists(np.packbits(odd).view(np.int64), n_cells // 64)
+
+
+def lists(values: np.ndarray, size: int) -> pa.Array:
+    """The values in lists of `size`."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, size, dtype=np.int32)), pa.array(values))
 
 
 def set_ids(rows: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
@@ -93,10 +100,7 @@ def set_ids(rows: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
 
 
 def signatures(docs: DataFrame, key: str, size: int) -> DataFrame:
-    """`key`, n_shingles, set_id, bands and odd cells of every text."""
-
-    def lists(values: np.ndarray, size: int) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.arange(0, values.size + 1, size, dtype=np.int32)), pa.array(values))
+    """`key`, n_shingles, set_id, bands and odd COARSE cells of every text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +110,7 @@ def signatures(docs: DataFrame, key: str, size: int) -> DataFrame:
                 yield pa.record_batch([
                     batch.column(key).slice(start, end - start), pa.array(np.bincount(rows, minlength=len(block))),
                     set_ids(rows, hashes, len(block)),
-                    lists(bands.ravel(), BANDS), lists(odd_cells(rows, hashes, len(block)), CELLS // 64),
+                    lists(bands.ravel(), BANDS), odd_cells(rows, hashes, len(block), COARSE),
                 ], names=[key, "n_shingles", "set_id", "bands", "odd"])
 
     schema = f"`{key}` {dict(docs.dtypes)[key]}, n_shingles bigint, set_id binary, bands array<bigint>, odd array<bigint>"
@@ -114,17 +118,19 @@ def signatures(docs: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """set_id and the sorted shingles of every text."""
+    """set_id, n_shingles, odd FINE cells and the sorted shingles of every text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, block in blocks(batch):
                 rows, hashes = shingle_sets(block, size)
                 bounds = np.searchsorted(rows, np.arange(len(block) + 1)).astype(np.int32)
-                yield pa.record_batch([set_ids(rows, hashes, len(block)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes.view(np.int64)))],
-                                      names=["set_id", "shingles"])
+                yield pa.record_batch([
+                    set_ids(rows, hashes, len(block)), pa.array(np.diff(bounds).astype(np.int64)), odd_cells(rows, hashes, len(block), FINE),
+                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes.view(np.int64))),
+                ], names=["set_id", "n_shingles", "odd", "shingles"])
 
-    return docs.select("text").mapInArrow(collect, "set_id binary, shingles array<bigint>")
+    return docs.select("text").mapInArrow(collect, "set_id binary, n_shingles bigint, odd array<bigint>, shingles array<bigint>")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -153,9 +159,9 @@ def connected(links: DataFrame) -> DataFrame:
         edges = small.where("a != b").distinct()
 
 
-def may_be_linked(a: Column | dict[str, Column], b: Column | dict[str, Column], percent: int) -> Column:
+def may_be_linked(a: Column | dict[str, Column], b: Column | dict[str, Column], percent: int, n_cells: int) -> Column:
     """Whether two sets are in different groups and neither their sizes nor their odd cells rule out `percent`."""
-    differing = sum(F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(CELLS // 64))
+    differing = sum(F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(n_cells // 64))
     n, m = a["n_shingles"], b["n_shingles"]
     return ((a["root"] != b["root"]) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
             & ((100 + percent) * differing <= (100 - percent) * (n + m)))
@@ -170,50 +176,60 @@ def star_pairs(buckets: DataFrame, ranks: list[Column], percent: int) -> DataFra
         *[F.min_by(F.struct("set_id", "root", "n_shingles", "odd"), rank) for rank in ranks])).alias("hubs"))
 
     def possible(hub: Column) -> Column:
-        return may_be_linked({c: F.col(c) for c in ("root", "n_shingles", "odd")}, hub, percent)
+        return may_be_linked({c: F.col(c) for c in ("root", "n_shingles", "odd")}, hub, percent, COARSE)
 
     pairs = buckets.join(hubs, ["band", "bucket"]).withColumn("hub", F.explode(F.filter("hubs", possible)))
     member, hub = F.struct("set_id", "root"), F.struct("hub.set_id", "hub.root")
     return pairs.select(F.least(member, hub).alias("a"), F.greatest(member, hub).alias("b")).distinct()
 
 
+def sifted(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose odd FINE cells rule out `percent`."""
+    def of(side: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(f"id_{side}"), F.struct("n_shingles", "odd").alias(f"of_{side}"))
+
+    both = pairs.join(of("a"), F.col("a.set_id") == F.col("id_a")).join(of("b"), F.col("b.set_id") == F.col("id_b"))
+    a, b = ({"root": F.col(f"{side}.root")} | {c: F.col(f"of_{side}.{c}") for c in ("n_shingles", "odd")} for side in "ab")
+    return both.where(may_be_linked(a, b, percent, FINE)).select("a", "b")
+
+
 def rare_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of members in different groups, with every pair whose sets share `percent` of their union.
 
-    Two such sets also share one of their first shingles in any order common to all: of the larger set, those
-    before the last `percent` of it, and of the smaller one fewer still. In the order taken here, shingles of a
-    single group come first, as they make no pair, and the rarest of the others follow.
+    Two such sets also share one of their first shingles in any order common to all. At the first that they share,
+    what is left of either set, this shingle included, must still suffice for the link. In the order taken here,
+    shingles of a single group come first, as they make no pair, and the rarest of the others follow.
     """
-    shingles = members.select("set_id", "root").join(sets, "set_id").select("set_id", "root", F.explode("shingles").alias("shingle"))
+    members = members.select("set_id", "root").join(perhaps_among(sets, ["set_id"], members), "set_id")
+    shingles = members.select("set_id", "root", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.count("*").alias("groups"), F.sum("n").alias("n"), F.max_by("root", F.struct("n", "root")).alias("largest"))
     common = shingles.join(counts.where("groups > 1"), "shingle").groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle", "largest"))).alias("common"))
     size = F.col("n_shingles")
     first = size - F.ceil(size * percent / F.lit(100)) + 1
-    first_of_smaller = size - F.ceil(size * 2 * percent / F.lit(100 + percent)) + 1
     alone = size - F.size("common")
-    ranked = members.join(common, "set_id").where(first > alone).select(
-        "set_id", "root", "n_shingles", "odd", (first_of_smaller - alone).alias("as_smaller"),
+    ranked = members.drop("shingles").join(common, "set_id").where(first > alone).select(
+        "set_id", "root", "n_shingles", "odd", F.size("common").alias("n_common"),
         F.posexplode(F.slice("common", F.lit(1), (first - alone).cast("int"))).alias("at", "rare"))
-    ranked = stored(ranked.select("set_id", "root", "n_shingles", "odd", (F.col("at") < F.col("as_smaller")).alias("as_smaller"),
+    ranked = stored(ranked.select("set_id", "root", "n_shingles", "odd", (F.col("n_common") - F.col("at")).alias("left"),
                                   "rare.shingle", (F.col("root") == F.col("rare.largest")).alias("in_largest")), "rare-shingles")
     # The largest group of a shingle meets the others only, so that its members are never paired among themselves.
     a, b = ranked.where("NOT in_largest").alias("a"), ranked.alias("b")
-    smaller = F.struct("a.n_shingles", "a.set_id") < F.struct("b.n_shingles", "b.set_id")
-    met = (F.col("a.shingle") == F.col("b.shingle")) & F.when(smaller, F.col("a.as_smaller")).otherwise(F.col("b.as_smaller"))
+    suffice = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
     def columns(side: str) -> dict[str, Column]:
         return {c: F.col(f"{side}.{c}") for c in ("root", "n_shingles", "odd")}
 
     once = F.col("b.in_largest") | (F.col("a.set_id") < F.col("b.set_id"))
-    pairs = a.join(b, met & once & may_be_linked(columns("a"), columns("b"), percent))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & once & suffice & may_be_linked(columns("a"), columns("b"), percent, FINE))
     one, other = F.struct("a.set_id", "a.root"), F.struct("b.set_id", "b.root")
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The groups (a, b) of the pairs whose full shingle sets share `percent` of their union."""
+    sets = perhaps_among(sets, ["set_id"], pairs.select("a.set_id").union(pairs.select("b.set_id")))
     both = (pairs.join(sets.select(F.col("set_id").alias("id_a"), F.col("shingles").alias("of_a")), F.col("a.set_id") == F.col("id_a"))
             .join(sets.select(F.col("set_id").alias("id_b"), F.col("shingles").alias("of_b")), F.col("b.set_id") == F.col("id_b")))
     sizes = both.select(F.col("a.root").alias("a"), F.col("b.root").alias("b"), F.size(F.array_intersect("of_a", "of_b")).alias("common"),
@@ -234,27 +250,29 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
     without words, has no shingles and stands alone; an empty table gives no rows.
     """
     signed = stored(signatures(docs, key, size), "signatures")
-    sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(key).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("odd").alias("odd"))
-    members = sets.select("set_id", "doc", "n_shingles", "odd", F.posexplode("bands").alias("band", "bucket"))
-    shared = members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = stored(members.join(shared, ["band", "bucket"]), "buckets")
-    buckets = crowded.join(crowded.groupBy("set_id").agg(F.sum("n").alias("company")), "set_id")
-    buckets = stored(buckets.withColumn("root", F.col("set_id")), "buckets")
-    discard(crowded)
-
-    texts = docs.join(buckets.select(F.col("doc").alias(key)).distinct(), key, "left_semi")
-    candidates = full_sets(texts, size).join(buckets.select("set_id").distinct(), "set_id", "left_semi")
+    sets = signed.where("set_id IS NOT NULL").groupBy("set_id")
+    members = sets.agg(F.first("bands").alias("bands")).select("set_id", F.posexplode("bands").alias("band", "bucket"))
+    shared = stored(members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+    crowded = stored(perhaps_among(members, ["band", "bucket"], shared).join(shared, ["band", "bucket"]), "buckets")
+    facts = sets.agg(F.min(key).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("odd").alias("odd"))
+    facts = facts.join(crowded.groupBy("set_id").agg(F.sum("n").alias("company")), "set_id")
+    facts = stored(facts.withColumn("root", F.col("set_id")), "sets")
+    buckets = stored(crowded.join(facts.drop("doc"), "set_id"), "buckets")
+
+    texts = perhaps_among(docs, [key], facts.select(F.col("doc").alias(key)))
+    candidates = perhaps_among(full_sets(texts, size), ["set_id"], facts).join(facts.select("set_id"), "set_id", "left_semi")
     candidates = stored(candidates.dropDuplicates(["set_id"]), "shingle-sets")
+    discard(shared, crowded, facts)
 
     grouped, draw = signed.select(key, "n_shingles", "set_id", F.col("set_id").alias("root")), 0
     ranks = [F.struct(-F.col("company"), "set_id")]
     while True:
         # Stored, so that Spark knows how few the pairs of later rounds are and leaves the sets in place.
         pairs = stored(star_pairs(buckets, ranks, percent), "pairs")
-        found = stored(confirmed(pairs, candidates, percent), "links")
+        close = stored(sifted(pairs, candidates, percent), "pairs")
+        found = stored(confirmed(close, candidates, percent), "links")
         few = 100 * found.count() <= pairs.count()
-        discard(pairs)
+        discard(pairs, close)
         ranks = [F.struct(F.xxhash64("root", "band", F.lit(i)), F.xxhash64("set_id", "band", F.lit(i))) for i in range(draw, draw + DRAWS)]
         draw += DRAWS
         # Links join whole groups, so that each round works on the groups that the last one left.
@@ -267,7 +285,7 @@ def near_duplicates(docs: DataFrame, key: str, size: int = 5, percent: int = 80)
             break
 
     # The two sets of a bucket of two have met.
-    members = buckets.where("n > 2").select("set_id", "root", "n_shingles", "odd").dropDuplicates(["set_id"])
+    members = buckets.where("n > 2").select("set_id", "root").distinct()
     pairs = stored(rare_pairs(members, candidates, percent), "pairs")
     links = stored(confirmed(pairs, candidates, percent), "links")
     grouped = regrouped(grouped, connected(links))

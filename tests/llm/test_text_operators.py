@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pushlens.llm import near_duplicates as near
 from pushlens.llm import shared_passages
 from pushlens.llm.byte_pairs import encoder
 from pushlens.llm.curriculum import mix_sources, training_order
@@ -23,6 +24,7 @@ from pushlens.llm.near_duplicates import near_duplicates, one_of_each_group
 from pushlens.llm.outliers import quality_verdicts, without_outliers
 from pushlens.llm.packing import best_fit, pack_documents, pack_histogram
 from pushlens.llm.shared_passages import without_shared_passages
+from pushlens.llm.sifting import perhaps_among, surely_not_among
 from pushlens.llm.site_templates import Page, main_texts
 from pushlens.llm.storage import stored
 from pushlens.llm.token_counts import count_tokens
@@ -175,6 +177,28 @@ def test_near_duplicates_are_found_among_many_that_share_a_template(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_texts_too_far_apart_are_not_compared_in_full(spark, monkeypatch):
+    template, compared, confirmed = [f"t{i}" for i in range(250)], [], near.confirmed
+    texts = [" ".join(template + [f"o{text}-{i}" for i in range(50)]) for text in range(150)]  # any two agree to 71%
+    docs = spark.createDataFrame([(i, text, "en", "web", None) for i, text in enumerate(texts)], SCHEMA)
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(near, "confirmed", counted)
+    assert all(r.doc_id == r.component_id for r in near_duplicates(docs, "doc_id", size=1).collect())
+    assert sum(compared) < len(texts)
+
+
+def test_sifting_by_key_loses_no_match(spark):
+    rows = spark.createDataFrame([(i if i % 10 else None, str(i % 3)) for i in range(1000)], "a bigint, b string")
+    keys = rows.where("a % 7 = 0 OR a IS NULL")
+    among, others = perhaps_among(rows, ["a", "b"], keys).collect(), surely_not_among(rows, ["a", "b"], keys).collect()
+    assert ordered(among + others) == ordered(rows.collect())
+    assert set(keys.collect()) <= set(among) and len(among) < keys.count() + 10
+
+
 def test_shared_passages_equal_a_search_of_every_window(docs, rows, empty):
     first: dict[bytes, int] = {}
     known = sorted((r for r in rows if r[0] is not None), key=lambda r: r[0])
