@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pushlens.llm.sifting import perhaps_among
+from pushlens.llm.sifting import perhaps_among, surely_not_among
 from pushlens.llm.storage import discard, stored
 from pushlens.llm.text_arrays import Block, blocks, grouped_order, mix, shingle_hashes
 
@@ -302,6 +302,9 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Of rows that share id and text, one stays. Documents without words are all kept.
     """
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("key"), "text", F.struct(*docs.columns).alias("row"))
-    groups = near_duplicates(keyed, "key", size, percent)
-    kept = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
-    return keyed.select("key", "row").join(kept, "key").dropDuplicates(["key"]).select("row.*")
+    groups = near_duplicates(keyed, "key", size, percent).select("key", (F.col("key") == F.col("component_id")).alias("kept"))
+    keys = stored(groups.groupBy("key").agg(F.count("*").alias("n"), F.first("kept").alias("kept")), "keys")
+    # Most documents stay, each in its one row: they are not shuffled.
+    others, rows = keys.where("n > 1 OR NOT kept"), keyed.select("key", "row")
+    chosen = perhaps_among(rows, ["key"], others).join(keys.where("kept").select("key"), "key").dropDuplicates(["key"])
+    return surely_not_among(rows, ["key"], others).union(chosen).select("row.*")

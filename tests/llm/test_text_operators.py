@@ -191,6 +191,12 @@ def test_texts_too_far_apart_are_not_compared_in_full(spark, monkeypatch):
     assert sum(compared) < len(texts)
 
 
+def test_documents_without_near_duplicates_are_not_shuffled(spark):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, prose(rng, 40), "en", "web", None) for i in range(100)], SCHEMA)
+    assert one_of_each_group(docs).collect() == docs.collect()
+
+
 def test_sifting_by_key_loses_no_match(spark):
     rows = spark.createDataFrame([(i if i % 10 else None, str(i % 3)) for i in range(1000)], "a bigint, b string")
     keys = rows.where("a % 7 = 0 OR a IS NULL")
