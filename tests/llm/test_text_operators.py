@@ -193,8 +193,8 @@ def test_texts_too_far_apart_are_not_compared_in_full(spark, monkeypatch):
 
 def test_documents_without_near_duplicates_are_not_shuffled(spark):
     rng = random.Random(9)
-    docs = spark.createDataFrame([(i, prose(rng, 40), "en", "web", None) for i in range(100)], SCHEMA)
-    assert one_of_each_group(docs).collect() == docs.collect()
+    docs = spark.createDataFrame([(i * 37 % 100, prose(rng, 40), "en", "web", None) for i in range(100)], SCHEMA)
+    assert one_of_each_group(docs).collect() == docs.collect()  # in the same order
 
 
 def test_sifting_by_key_loses_no_match(spark):
